@@ -19,5 +19,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    fragments = {"parsed_counts", "swiss_gazetteer", "flagship_cleaned", "tweet_rows", "harvest_rows"}
+    fragments = {"parsed_counts", "swiss_gazetteer", "flagship_cleaned", "tweet_rows", "harvest_rows", "fr_de_posts", "multinomial_model", "bernoulli_model", "filtered_tokens"}
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem not in fragments)

@@ -27,11 +27,20 @@ def with_file_dates(df: DataFrame, file_col: str = "file_name") -> DataFrame:
     return df.withColumns({k: f[k] for k in ("month_num", "month", "day", "file_part")})
 
 
-def tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+POST_KEY = ["pf", "pr"]
+
+
+def tweets(spark: SparkSession, tables_dir: str, keyed: bool = False) -> DataFrame:
     """Tweets flattened to ``_id, file_name, source_location, lang, main, sentiment`` plus the
-    date fields of the file name. A null ``_source`` gives null fields; repeats are kept."""
+    date fields of the file name. A null ``_source`` gives null fields; repeats are kept.
+
+    With ``keyed``, each row also gets a deterministic identity ``(pf, pr)``: a hash of the
+    Parquet file it was read from and its row index in that file. Repeated rows stay distinct
+    posts, and the key is the same on every recomputation, so jobs may join on it.
+    """
+    key = [F.xxhash64(F.col("_metadata.file_path")).alias("pf"), F.col("_metadata.row_index").alias("pr")]
     df = read_table(spark, tables_dir, "tweet_harvest").select(
-        "_id", "file_name",
+        *(key if keyed else []), "_id", "file_name",
         F.col("_source.source_location").alias("source_location"),
         F.col("_source.lang").alias("lang"),
         F.col("_source.main").alias("main"),
