@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from stimmung.operators.features import KEY, gram_frequencies
 from stimmung.operators.naive_bayes import LABELS, decide
 from stimmung.operators.ranking import ordinal
-from stimmung.operators.small import broadcast_if_small
 from stimmung.session import cut_lineage
 
 ALPHAS = (1.0, 0.1, 0.01, 0.001)
@@ -107,8 +106,7 @@ class ModelSearch:
 
         Grams missing from the setting's vocabulary are dropped before normalising."""
         from pyspark.sql import Window
-        d = broadcast_if_small(self.doc_freq)
-        j = rows.join(d, ["lang", "fold_out", "n", "gram"])
+        j = rows.join(self.doc_freq, ["lang", "fold_out", "n", "gram"])
         raw = F.col("tf") * F.when(F.col("use_idf"), F.col("idf")).otherwise(F.lit(1.0))
         j = j.withColumn("raw", raw)
         norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*key_cols, *SETTING[1:])))
@@ -160,7 +158,7 @@ class ModelSearch:
                 sums.append(F.sum(F.col("w") * F.ln(F.col(f"S_{x}") + F.lit(a))).alias(f"lp_{x}_{i}"))
         agg = j.groupBy(*key_cols, *SETTING).agg(*sums)
         scored = base.join(agg, [*key_cols, *SETTING], "left").fillna(0.0).join(
-            broadcast_if_small(self.class_stats), SETTING)
+            F.broadcast(self.class_stats), SETTING)
         cols = {}
         for i, a in enumerate(ALPHAS):
             score = {x: F.col(f"prior_{x}") + F.col(f"lp_{x}_{i}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stimmung.functions.places import address_country, city_key, city_key_dotted
-from stimmung.operators.small import broadcast_if_small, collect_parameter
+from stimmung.operators.small import collect_parameter
 
 POLAR = ("POSITIVE", "NEGATIVE")
 SWISS = "Suisse"
@@ -101,11 +101,12 @@ def swiss_coordinates(gazetteer: DataFrame, country: str = SWISS) -> DataFrame:
 
 
 def attach_coordinates(df: DataFrame, coords: DataFrame, how: str = "inner") -> DataFrame:
-    """Equi-join on the city key. ``coords`` has one row per key; it is broadcast when small."""
-    return df.join(broadcast_if_small(coords), "city", how)
+    """Equi-join on the city key. ``coords`` has one row per key; Spark broadcasts it when its
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge joins otherwise."""
+    return df.join(coords, "city", how)
 
 
 def geocode(keys: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Left join of distinct city keys to their chosen gazetteer row; unknown keys keep nulls."""
     chosen = chosen_gazetteer_rows(gazetteer).select("city", "place_id", "latitude", "longitude", "country")
-    return keys.join(broadcast_if_small(chosen), "city", "left")
+    return keys.join(chosen, "city", "left")

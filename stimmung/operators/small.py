@@ -1,25 +1,13 @@
-"""Guards for small side inputs: broadcast or collect only what is proven small."""
+"""Guard for small parameter tables: collect only what is proven small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side table (rows) the jobs will broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 # Largest parameter list (rows) the jobs will inline into an expression.
 PARAMETER_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when it has at most ``max_rows`` rows.
-
-    Larger sides are left to the optimizer, which then shuffles both sides on the join key.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collect_parameter(df: DataFrame, max_rows: int = PARAMETER_MAX_ROWS) -> list:
     """Collect a small parameter table (stop words, suffix rules, country names) to the driver.
 

@@ -52,23 +52,34 @@ def filter_tokens(df: DataFrame, words: Sequence[str], text: str = "main", out:
     return df.withColumn(out, kept_tokens(F.col(text), words))
 
 
+def stem_word(t: Column, lang: Column, rules: Sequence[tuple[str, str, str, int]]) -> Column:
+    """Longest applicable suffix rule of ``lang`` applied to the lower-cased word ``t``.
+
+    One flat ``CASE`` per language with its rules longest suffix first: the first rule whose
+    suffix ends the word and leaves ``min_stem`` characters wins.
+    """
+    n = F.length(t)
+    out = None
+    for language in sorted({r[0] for r in rules}):
+        chain = None
+        for _, suffix, replacement, min_stem in [r for r in rules if r[0] == language]:
+            k = len(suffix)
+            fits = t.endswith(F.lit(suffix)) & (n - k >= min_stem)
+            stemmed = F.concat(F.substring(t, F.lit(1), n - k), F.lit(replacement))
+            chain = F.when(fits, stemmed) if chain is None else chain.when(fits, stemmed)
+        chain = chain.otherwise(t)
+        out = F.when(lang == language, chain) if out is None else out.when(lang == language, chain)
+    return t if out is None else out.otherwise(t)
+
+
 def stem_column(tokens: Column, lang: Column, rules: Sequence[tuple[str, str, str, int]]) -> Column:
-    """Strip ``#``, lower-case and apply the longest suffix rule of ``lang`` to each token."""
-    rule_array = F.array(*[
-        F.struct(F.lit(l).alias("lang"), F.lit(s).alias("suffix"), F.lit(r).alias("replacement"),
-                 F.lit(m).alias("min_stem"))
-        for l, s, r, m in rules]) if rules else F.array().cast(
-            "array<struct<lang:string,suffix:string,replacement:string,min_stem:int>>")
-
-    def stem(tok: Column) -> Column:
-        t = F.lower(F.replace(tok, F.lit("#"), F.lit("")))
-        hits = F.filter(rule_array, lambda r: (r["lang"] == lang) & t.endswith(r["suffix"])
-                        & (F.length(t) - F.length(r["suffix"]) >= r["min_stem"]))
-        best = F.try_element_at(hits, F.lit(1))
-        stemmed = F.concat(F.substring(t, F.lit(1), F.length(t) - F.length(best["suffix"])), best["replacement"])
-        return F.when(best.isNull(), t).otherwise(stemmed)
-
-    return F.filter(F.transform(tokens, stem), lambda t: t != "")
+    """Strip ``#``, lower-case and stem each token; tokens left empty are dropped.
+
+    Lower-casing is its own pass so the stemmer refers to a bound lambda variable instead of
+    recomputing the lowered token in every branch.
+    """
+    lowered = F.transform(tokens, lambda tok: F.lower(F.replace(tok, F.lit("#"), F.lit(""))))
+    return F.filter(F.transform(lowered, lambda t: stem_word(t, lang, rules)), lambda t: t != "")
 
 
 def stem_tokens(df: DataFrame, rules: Sequence[tuple[str, str, str, int]], tokens: str = "tokens",

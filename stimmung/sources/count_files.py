@@ -24,60 +24,60 @@ GIVEN_LINE_PATTERN = r'^"((?:[^"\\]|\\.)*)","((?:[^"\\]|\\.)*)","?(\d+)"?$'
 # bayes: each text field either quoted (quote doubled inside) or bare without comma or quote.
 BAYES_LINE_PATTERN = r'^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),"?(\d+)"?$'
 NULL_TEXT = "None"
-
-
-def _null_if_none(c: Column) -> Column:
-    return F.when(c != NULL_TEXT, c)
-
-
-def _given_field(line: Column, group: int) -> Column:
-    raw = F.regexp_extract(line, GIVEN_LINE_PATTERN, group)
-    return _null_if_none(F.regexp_replace(raw, r"\\(.)", "$1"))
-
-
-def _bayes_field(line: Column, group: int) -> Column:
-    raw = F.regexp_extract(line, BAYES_LINE_PATTERN, group)
-    quoted = F.startswith(raw, F.lit('"'))
-    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return _null_if_none(F.when(quoted, inner).otherwise(raw))
+# One field of each dialect, found left to right by a single pass over the line. A valid line
+# has exactly three fields; a trailing empty match at the end of a bayes line is ignored.
+GIVEN_FIELD = r'"((?:[^"\\]|\\.)*)"'
+BAYES_FIELD = r'("(?:[^"]|"")*"|[^,"]*)(?:,|$)'
 
 
 def count_file_fields(file_name: str | Column) -> dict[str, Column]:
     """``method``, ``lang``, ``month`` and ``month_num`` from a count file path."""
     base = base_name(F.col(file_name) if isinstance(file_name, str) else file_name)
-    month = F.regexp_extract(base, COUNT_FILE_PATTERN, 3)
+    valid = base.rlike(COUNT_FILE_PATTERN)
+    stem = F.substring_index(base, ".", 1)
+    month = F.when(valid, F.split_part(stem, F.lit("_"), F.lit(5)))
     return {
-        "method": F.regexp_extract(base, COUNT_FILE_PATTERN, 1),
-        "lang": F.regexp_extract(base, COUNT_FILE_PATTERN, 2),
+        "method": F.when(valid, F.split_part(stem, F.lit("_"), F.lit(3))),
+        "lang": F.when(valid, F.split_part(stem, F.lit("_"), F.lit(4))),
         "month": month,
         "month_num": month_number(month),
     }
 
 
+def _unquote_bayes(raw: Column) -> Column:
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(F.startswith(raw, F.lit('"')), inner).otherwise(raw)
+
+
+def _unescape_given(raw: Column) -> Column:
+    return F.regexp_replace(raw, r"\\(.)", "$1")
+
+
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """Parse raw count-file lines ``(file_name, line_no, line)`` into one row per data line.
 
     Line 1 of a ``bayes`` file is its header and is dropped. Repeated locations across files or
     batches stay separate rows. A line that matches neither dialect keeps null fields.
+
+    Each line is matched once for validity and scanned once for its fields; the raw fields pass
+    through a one-row ``inline`` so later filters reuse them instead of re-running the patterns.
     """
     f = count_file_fields("file_name")
-    df = lines.withColumns({"method": f["method"], "lang": f["lang"], "month": f["month"],
-                            "month_num": f["month_num"]})
+    df = lines.select("file_name", "line_no", "line", *[f[k].alias(k) for k in ("method", "lang", "month", "month_num")])
     is_bayes = F.col("method") == "bayes"
     df = df.where(~(is_bayes & (F.col("line_no") == 1)))
     line = F.col("line")
-    given_ok = line.rlike(GIVEN_LINE_PATTERN)
-    bayes_ok = line.rlike(BAYES_LINE_PATTERN)
-    location = F.when(is_bayes, F.when(bayes_ok, _bayes_field(line, 1))).otherwise(
-        F.when(given_ok, _given_field(line, 1)))
-    sentiment = F.when(is_bayes, F.when(bayes_ok, _bayes_field(line, 2))).otherwise(
-        F.when(given_ok, _given_field(line, 2)))
-    count = F.when(is_bayes, F.when(bayes_ok, F.regexp_extract(line, BAYES_LINE_PATTERN, 3))).otherwise(
-        F.when(given_ok, F.regexp_extract(line, GIVEN_LINE_PATTERN, 3)))
+    ok = F.when(is_bayes, line.rlike(BAYES_LINE_PATTERN)).otherwise(line.rlike(GIVEN_LINE_PATTERN))
+    raw = F.when(is_bayes, F.regexp_extract_all(line, F.lit(BAYES_FIELD), 1)).otherwise(
+        F.regexp_extract_all(line, F.lit(GIVEN_FIELD), 1))
+    raw = F.slice(raw, 1, 3)
+    fields = F.when(is_bayes, F.transform(raw, _unquote_bayes)).otherwise(F.transform(raw, _unescape_given))
+    keep = ["file_name", "line_no", "method", "lang", "month", "month_num"]
+    df = df.select(*keep, F.inline(F.array(F.struct(F.when(ok, fields).alias("_fields")))))
+    text = [F.when(F.col("_fields")[i] != NULL_TEXT, F.col("_fields")[i]) for i in range(2)]
     return df.select(
-        "file_name", "line_no", "method", "lang", "month", "month_num",
-        location.alias("source_location"), sentiment.alias("sentiment"),
-        count.cast("long").alias("count"),
+        *keep, text[0].alias("source_location"), text[1].alias("sentiment"),
+        F.col("_fields")[2].cast("long").alias("count"),
     )
 
 
