@@ -23,23 +23,33 @@ def with_terms(posts: DataFrame, text: str = "main", out: str = "terms") -> Data
     return posts.withColumn(out, terms(text))
 
 
+def _colocated(posts: DataFrame, key: Sequence[str], colocate: bool) -> DataFrame:
+    """Hash-partition posts by their key unless the caller says they already are."""
+    return posts.repartition(*key) if colocate else posts
+
+
 def term_frequencies(posts: DataFrame, keep: Sequence[str], terms_col: str = "terms",
-                     key: Sequence[str] = KEY) -> DataFrame:
+                     key: Sequence[str] = KEY, colocate: bool = True) -> DataFrame:
     """``key, keep..., term, tf``: occurrences of each distinct term in each post."""
-    exploded = posts.repartition(*key).select(*key, *keep, F.explode(terms_col).alias("term"))
+    exploded = _colocated(posts, key, colocate).select(*key, *keep, F.explode(terms_col).alias("term"))
     return exploded.groupBy(*key, *keep, "term").agg(F.count("*").alias("tf"))
 
 
-def gram_frequencies(posts: DataFrame, keep: Sequence[str], max_n: int, terms_col: str = "terms",
-                     key: Sequence[str] = KEY) -> DataFrame:
-    """``key, keep..., n, gram, tf`` for all word n-grams with ``1 <= n <= max_n``."""
+def gram_rows(posts: DataFrame, keep: Sequence[str], max_n: int, terms_col: str = "terms",
+              key: Sequence[str] = KEY) -> DataFrame:
+    """``key, keep..., n, gram``: one row per n-gram occurrence, ``1 <= n <= max_n``."""
     def tagged(n: int):
         return F.transform(ngrams(terms_col, n), lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
 
     grams = F.flatten(F.array(*[tagged(n) for n in range(1, max_n + 1)]))
-    exploded = posts.repartition(*key).select(*key, *keep, F.explode(grams).alias("g"))
-    return (exploded.groupBy(*key, *keep, F.col("g.n").alias("n"), F.col("g.gram").alias("gram"))
-                    .agg(F.count("*").alias("tf")))
+    return posts.select(*key, *keep, F.explode(grams).alias("g")).select(*key, *keep, "g.n", "g.gram")
+
+
+def gram_frequencies(posts: DataFrame, keep: Sequence[str], max_n: int, terms_col: str = "terms",
+                     key: Sequence[str] = KEY, colocate: bool = True) -> DataFrame:
+    """``key, keep..., n, gram, tf`` for all word n-grams with ``1 <= n <= max_n``."""
+    rows = gram_rows(_colocated(posts, key, colocate), keep, max_n, terms_col, key)
+    return rows.groupBy(*key, *keep, "n", "gram").agg(F.count("*").alias("tf"))
 
 
 def l2_normalise(rows: DataFrame, value: str, out: str = "w", key: Sequence[str] = KEY) -> DataFrame:

@@ -211,7 +211,9 @@ class Relabeller:
     def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 42):
         self.spark = spark
         words, rules = _params(spark, tables_dir)
-        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS))
+        # Spread the text work over the cluster and keep posts hash-partitioned by their key,
+        # so scoring the NEUTRAL posts later needs no further shuffle of them.
+        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS)).repartition(*KEY)
         cleaned = TX.clean_posts(p, words, rules).withColumn("clean_terms", terms("text"))
         self.cleaned = cut_lineage(cleaned.drop("tokens", "stems"))
         balanced = balanced_rows(self.cleaned).withColumn("is_test", held_out_flag(F.col("_id"), seed))
@@ -223,7 +225,7 @@ class Relabeller:
     def neutral_predictions(self) -> DataFrame:
         neutral = self.cleaned.where(F.col("sentiment") == "NEUTRAL").select(
             *KEY, "_id", "file_name", "lang", F.col("clean_terms").alias("terms"))
-        pred = self.search.predict(neutral)
+        pred = self.search.predict(neutral, colocated=True)
         relabel = F.when(F.col("known"), F.col("predicted")).otherwise(F.lit("NEUTRAL"))
         return cut_lineage(pred.withColumn("sentiment", relabel).select(*KEY, "_id", "file_name", "lang", "known",
                                                                          "sentiment"))
