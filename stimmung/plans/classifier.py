@@ -23,7 +23,7 @@ from stimmung.operators.counting import count_location_sentiment
 from stimmung.operators.model_search import ModelSearch, held_out_flag
 from stimmung.operators.ranking import ordinal
 from stimmung.schemas import LOCATION_COUNT
-from stimmung.session import cut_lineage, scratch_path
+from stimmung.session import cut_lineage, scratch_path, spread
 from stimmung.sources import sinks
 from stimmung.sources.tables import POST_KEY, read_table, tweets
 
@@ -34,8 +34,8 @@ LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """French and German tweets with their post key."""
-    return tweets(spark, tables_dir, keyed=True).where(F.col("lang").isin(*LANGS))
+    """French and German tweets with their post key, spread over the cores for the text work."""
+    return spread(tweets(spark, tables_dir, keyed=True).where(F.col("lang").isin(*LANGS)))
 
 
 def _params(spark: SparkSession, tables_dir: str):
@@ -211,9 +211,7 @@ class Relabeller:
     def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 42):
         self.spark = spark
         words, rules = _params(spark, tables_dir)
-        # Spread the text work over the cluster and keep posts hash-partitioned by their key,
-        # so scoring the NEUTRAL posts later needs no further shuffle of them.
-        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS)).repartition(*KEY)
+        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS))
         cleaned = TX.clean_posts(p, words, rules).withColumn("clean_terms", terms("text"))
         self.cleaned = cut_lineage(cleaned.drop("tokens", "stems"))
         balanced = balanced_rows(self.cleaned).withColumn("is_test", held_out_flag(F.col("_id"), seed))
@@ -225,7 +223,7 @@ class Relabeller:
     def neutral_predictions(self) -> DataFrame:
         neutral = self.cleaned.where(F.col("sentiment") == "NEUTRAL").select(
             *KEY, "_id", "file_name", "lang", F.col("clean_terms").alias("terms"))
-        pred = self.search.predict(neutral, colocated=True)
+        pred = self.search.predict(neutral)
         relabel = F.when(F.col("known"), F.col("predicted")).otherwise(F.lit("NEUTRAL"))
         return cut_lineage(pred.withColumn("sentiment", relabel).select(*KEY, "_id", "file_name", "lang", "known",
                                                                          "sentiment"))
