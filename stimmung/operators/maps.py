@@ -41,6 +41,11 @@ def monthly_markers(winners: DataFrame) -> DataFrame:
                  F.first("longitude").alias("longitude")))
 
 
+def slice_month(markers: DataFrame, month_num: int) -> DataFrame:
+    """The markers of one month (1 to 10 on the map's slider)."""
+    return markers.where(F.col("month_num") == month_num)
+
+
 def cell_columns(zoom: Column, latitude: Column, longitude: Column, cell_px: int = CELL_PX) -> dict[str, Column]:
     """Web-Mercator grid cell of ``cell_px`` screen pixels at ``zoom``."""
     k = F.lit(float(TILE_PX)) * F.pow(F.lit(2.0), zoom.cast("double")) / F.lit(float(cell_px))

@@ -31,6 +31,8 @@ FOLDS = 5
 REFIT = -1
 SETTING = ["lang", "fold_out", "max_n", "use_idf"]
 NO_PRIOR = -1e300
+# Hash chunks per language and label when dealing folds; each chunk is ranked by one task.
+FOLD_CHUNKS = 1 << 16
 
 
 def held_out_flag(id_col: Column, seed: int = 42, share: int = 10) -> Column:
@@ -44,7 +46,7 @@ def assign_folds(train: DataFrame, folds: int = FOLDS, seed: int = 42) -> DataFr
     """Stratified folds: within each language and label, rows are ordered by a seeded hash and
     dealt round-robin, so fold sizes per class differ by at most one."""
     h = F.xxhash64(F.lit(seed), F.col("_id"), F.col("file_name"), *[F.col(k) for k in KEY])
-    df = train.withColumns({"_h": h, "_bucket": F.pmod(h, F.lit(4096))})
+    df = train.withColumns({"_h": h, "_bucket": F.pmod(h, F.lit(FOLD_CHUNKS))})
     df = ordinal(df, ["lang", "label"], ["_bucket"], ["_h", *KEY], out="_ord")
     return df.withColumn("fold", F.pmod(F.col("_ord") - 1, F.lit(folds)).cast("int")).drop("_h", "_bucket", "_ord")
 

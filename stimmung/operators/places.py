@@ -100,6 +100,15 @@ def swiss_coordinates(gazetteer: DataFrame, country: str = SWISS) -> DataFrame:
         "city", "place_id", "latitude", "longitude", "country")
 
 
+def union_coordinates(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Pool two coordinate tables ``(city, latitude, longitude)`` into one row per city; a city
+    in both keeps the row of ``first``."""
+    cols = ["city", "latitude", "longitude"]
+    a = first.select(*cols).dropDuplicates(["city"])
+    b = second.select(*cols).dropDuplicates(["city"]).join(a.select("city"), "city", "left_anti")
+    return a.unionByName(b)
+
+
 def attach_coordinates(df: DataFrame, coords: DataFrame, how: str = "inner") -> DataFrame:
     """Equi-join on the city key. ``coords`` has one row per key; Spark broadcasts it when its
     size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge joins otherwise."""

@@ -33,6 +33,25 @@ def discover_fields(df: DataFrame) -> DataFrame:
     return stacked.select("source", "f.field", "f.present").where(F.col("present") > 0)
 
 
+def flatten_envelope(df: DataFrame) -> DataFrame:
+    """One column per ``_source`` field, ``_id`` renamed ``id``; list fields are joined with
+    single spaces into ``{field}_text`` (null elements skipped, a null list stays null). Every
+    column but ``id`` is null when ``_source`` is null; repeats are kept."""
+    cols = [F.col("_id").alias("id")]
+    for field in df.schema["_source"].dataType.fields:
+        c = F.col(f"_source.{field.name}")
+        if isinstance(field.dataType, T.ArrayType):
+            cols.append(F.array_join(c, " ").alias(f"{field.name}_text"))
+        else:
+            cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a take-ordered plan; no full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
 def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Frequency of each non-null value of ``fields`` (``_source`` sub-fields), per source."""
     pairs = F.explode(F.array(*[

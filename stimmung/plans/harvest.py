@@ -30,7 +30,7 @@ def given_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     language and month (null written as ``None``) and returned as read back."""
     counts = given_counts_frame(spark, tables_dir)
     path = scratch_path(spark, "given-counts")
-    sinks.write_quoted_csv(counts.drop("month"), path, partition_by=("lang", "month_num"))
+    sinks.write_quoted_csv(counts.drop("month"), path, partition_by=("lang", "month_num"), single_file=True)
     back = sinks.read_quoted_csv(spark, path, LOCATION_COUNT)
     from stimmung.functions.calendar import month_name
     return back.select("lang", F.col("month_num").cast("int"), month_name("month_num").alias("month"),
@@ -131,12 +131,7 @@ def class_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News records with one column per field and the tag list joined into text."""
-    df = read_table(spark, tables_dir, "news_harvest")
-    s = "_source"
-    return df.select(
-        F.col("_id").alias("id"), F.col(f"{s}.lang").alias("lang"), F.col(f"{s}.title").alias("title"),
-        F.col(f"{s}.extract").alias("extract"), F.col(f"{s}.sentiment").alias("sentiment"),
-        F.array_join(F.col(f"{s}.tags"), " ").alias("tags_text"), F.col(f"{s}.publisher").alias("publisher"))
+    return PR.flatten_envelope(read_table(spark, tables_dir, "news_harvest"))
 
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +160,9 @@ def write_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_non_en_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-English tweets written as one headerless, all-quoted message file per month and read
-    back with an explicit schema, for the classifier."""
+    """Non-English tweets written as headerless, all-quoted message files, one folder per month,
+    and read back with an explicit schema, for the classifier. A month is written by many tasks
+    (part files of its folder), never funnelled through one."""
     from stimmung.schemas import MESSAGE
     t = tweets(spark, tables_dir).where(F.col("lang").isNotNull() & (F.col("lang") != "en"))
     msgs = t.select(F.col("month_num").cast("int"), "source_location", "lang", "main", "sentiment")

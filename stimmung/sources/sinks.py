@@ -16,16 +16,18 @@ NULL_TEXT = "None"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
     """Headerless CSV with every field quoted, ``\\`` escapes and null written as ``None``.
 
     This is the message-file format the classifier reads. With ``partition_by``, each value
-    combination is written as one file in its own folder.
+    combination gets its own folder. ``single_file`` moves each combination to one task so it
+    is written as one file; use it only for aggregates, whose size is bounded. Row-level data
+    (a month of messages) is written by many tasks as part files of the month's folder.
     """
     data_cols = [c for c in df.columns if c not in partition_by]
     out = df.select(*partition_by,
                     *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)).alias(c) for c in data_cols])
-    if partition_by:
+    if partition_by and single_file:
         out = out.repartition(*partition_by)
     (out.write.mode("overwrite").partitionBy(*partition_by)
         .options(quoteAll="true", escape="\\", header="false", **_KEEP_SPACES)
@@ -40,6 +42,13 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .csv(path))
 
 
+def scan_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read message files (``source_location, lang, main, sentiment``) written by
+    :func:`write_quoted_csv`, including any month folders below ``path``."""
+    from stimmung.schemas import MESSAGE
+    return read_quoted_csv(spark, path, MESSAGE)
+
+
 def write_count_files(df: DataFrame, path: str, partition_by: Sequence[str] = ("lang", "month_num"),
                       sort_keys: Sequence[str] = ("source_location", "sentiment")) -> None:
     """One headered, key-sorted CSV file per partition value combination.

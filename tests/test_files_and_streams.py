@@ -91,3 +91,19 @@ def test_streaming_winners_change_when_later_files_add_counts(spark, tmp_dir):
     S.streaming_city_month_sentiment(spark, landing, aliases, coords, out, ckpt)
     now = S.read_city_month_sentiment(spark, out).collect()
     assert [(r.city, r.month_num, r.lang, r.sentiment, r["count"]) for r in now] == [("bern", 4, "fr", "NEGATIVE", 7)]
+
+
+def test_discover_json_fields_and_messages(spark, tmp_dir):
+    from stimmung.sources.harvest_files import discover_json_fields
+    from stimmung.sources.sinks import scan_messages, write_quoted_csv
+    root = os.path.join(tmp_dir, "h")
+    write_jsonl(root, "april/harvest_instagram_data_01-04_0.json",
+                [{"_id": "IG1", "_source": {"lang": "de", "tags": ["a"], "extra": None}},
+                 {"_id": "IG2", "_source": {"lang": "fr", "main": "", "extra": 3}}, {"_id": "IG3", "_source": None}])
+    got = {r.field: r.present for r in discover_json_fields(spark, root, "instagram").collect()}
+    assert got == {"lang": 2, "tags": 1, "main": 1, "extra": 1}
+    msgs = spark.createDataFrame([(4, "Bern", "fr", "None", "NEUTRAL"), (5, None, "de", "x", None)],
+                                 "month_num int, source_location string, lang string, main string, sentiment string")
+    write_quoted_csv(msgs, os.path.join(tmp_dir, "m"), partition_by=("month_num",))
+    back = sorted(scan_messages(spark, os.path.join(tmp_dir, "m")).collect(), key=lambda r: r.month_num)
+    assert [tuple(r) for r in back] == [("Bern", "fr", None, "NEUTRAL", 4), (None, "de", "x", None, 5)]
