@@ -78,25 +78,28 @@ def duplicate_ids(df: DataFrame) -> DataFrame:
 def harvest_profile(df: DataFrame) -> DataFrame:
     """Records, distinct and repeated ids, exact repeats, missing envelopes and languages, files.
 
-    One aggregation over whole rows feeds the others, so the table is shuffled once and the
-    later aggregates run over distinct rows only.
+    Whole rows are aggregated once (repeated rows collapse in the map-side partial aggregate,
+    and a hot id is spread over tasks by its versions and files); per-id and per-source figures
+    are aggregates of that. File counts come from a scan of ``file_name`` alone, and the two
+    branches meet in a union and a final aggregate rather than a join.
     """
     whole = df.groupBy("source", "_id", "_source", "file_name").agg(F.count("*").alias("n"))
-    base = whole.groupBy("source").agg(
-        F.sum("n").alias("records"),
-        (F.sum("n") - F.count("*")).alias("exact_repeats"),
-        F.coalesce(F.sum(F.when(F.col("_source").isNull(), F.col("n"))), F.lit(0)).alias("null_source"),
-        F.coalesce(F.sum(F.when(F.col("_source.lang").isNull(), F.col("n"))), F.lit(0)).alias("null_lang"),
-    )
-    ids = (whole.groupBy("source", "_id").agg(F.sum("n").alias("n"))
-                .groupBy("source").agg(F.count("*").alias("distinct_ids"),
-                                       F.count_if(F.col("n") > 1).alias("repeated_ids")))
-    files = (whole.select("source", "file_name").distinct()
-                  .groupBy("source").agg(F.count("*").alias("files"),
-                                         F.count_if(is_late_delivery("file_name")).alias("late_files")))
-    out = base.join(ids, "source").join(files, "source")
-    return out.select("source", "records", "distinct_ids", "repeated_ids", "exact_repeats",
-                      "null_source", "null_lang", "files", "late_files")
+    per_id = whole.groupBy("source", "_id").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("whole_rows"),
+        F.sum(F.when(F.col("_source").isNull(), F.col("n")).otherwise(0)).alias("null_source"),
+        F.sum(F.when(F.col("_source.lang").isNull(), F.col("n")).otherwise(0)).alias("null_lang"))
+    ids = per_id.groupBy("source").agg(
+        F.sum("rows").alias("records"), F.count("*").alias("distinct_ids"),
+        F.count_if(F.col("rows") > 1).alias("repeated_ids"),
+        (F.sum("rows") - F.sum("whole_rows")).alias("exact_repeats"),
+        F.sum("null_source").alias("null_source"), F.sum("null_lang").alias("null_lang"))
+    files = (df.select("source", "file_name").distinct()
+               .groupBy("source").agg(F.count("*").alias("files"),
+                                      F.count_if(is_late_delivery("file_name")).alias("late_files")))
+    both = ids.unionByName(files, allowMissingColumns=True)
+    metrics = ["records", "distinct_ids", "repeated_ids", "exact_repeats", "null_source", "null_lang",
+               "files", "late_files"]
+    return both.groupBy("source").agg(*[F.coalesce(F.max(m), F.lit(0)).cast("long").alias(m) for m in metrics])
 
 
 def file_inventory(df: DataFrame) -> DataFrame:
