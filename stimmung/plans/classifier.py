@@ -300,7 +300,8 @@ def model_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     conf.write.mode("overwrite").parquet(f"{run}/confusion")
     conf = spark.read.parquet(f"{run}/confusion")
     acc = conf.groupBy("lang").agg(
-        (F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))) / F.sum("count")).alias("accuracy"))
+        F.try_divide(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))).cast("double"),
+                     F.sum("count").cast("double")).alias("accuracy"))
     sinks.write_text(acc.select(F.format_string("%s held-out accuracy: %.3f", "lang", "accuracy").alias("l")),
                      f"{run}/held_out_report", "l")
     relabelled = r.relabelled_posts().withColumn("sentiment", F.col("relabelled"))
