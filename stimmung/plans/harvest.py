@@ -170,3 +170,33 @@ def extract_non_en_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_quoted_csv(msgs, path, partition_by=("month_num",))
     back = sinks.read_quoted_csv(spark, path, MESSAGE)
     return back.select(F.col("month_num").cast("int"), "source_location", "lang", "main", "sentiment")
+
+
+def publisher_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplied news labels per publisher and month, with the positive share of polar labels.
+    A null publisher is a group of its own; repeats count."""
+    df = with_file_dates(read_table(spark, tables_dir, "news_harvest").select(
+        F.col("_source.publisher").alias("publisher"), F.col("_source.sentiment").alias("sentiment"), "file_name"))
+    s = F.col("sentiment")
+    agg = df.groupBy("publisher", "month_num").agg(
+        F.count("*").alias("rows"), F.count_if(s == "POSITIVE").alias("positive"),
+        F.count_if(s == "NEGATIVE").alias("negative"))
+    share = F.try_divide(F.col("positive").cast("double"), (F.col("positive") + F.col("negative")).cast("double"))
+    return agg.select("publisher", F.col("month_num").cast("int"), "rows", "positive", "negative",
+                      share.alias("positive_share"))
+
+
+def tag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and tag: posts carrying the tag and how many of them are POSITIVE or NEGATIVE,
+    with the positive share. Each post counts once per distinct tag."""
+    frames = _harvests(spark, tables_dir, ("instagram", "news"))
+    df = _union_common(frames, ["source", F.col("_source.tags").alias("tags"),
+                                F.col("_source.sentiment").alias("sentiment")])
+    tags = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
+    ex = df.where(F.col("tags").isNotNull()).select("source", "sentiment", F.explode(tags).alias("tag"))
+    s = F.col("sentiment")
+    agg = ex.groupBy("source", "tag").agg(
+        F.count("*").alias("posts"), F.count_if(s == "POSITIVE").alias("positive"),
+        F.count_if(s == "NEGATIVE").alias("negative"))
+    share = F.try_divide(F.col("positive").cast("double"), (F.col("positive") + F.col("negative")).cast("double"))
+    return agg.withColumn("positive_share", share)
