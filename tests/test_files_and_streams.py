@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from stimmung.plans.extract import compact_dataset, extract_posts
 from stimmung.streaming import jobs as S
