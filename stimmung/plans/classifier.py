@@ -131,7 +131,7 @@ def fit_multinomial_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial Naive Bayes log-probabilities and priors per language, stored as a table."""
     model = _multinomial(spark, tables_dir)
     path = scratch_path(spark, "multinomial-model")
-    model.write.mode("overwrite").partitionBy("lang").parquet(path)
+    model.write.mode("errorifexists").partitionBy("lang").parquet(path)
     return spark.read.parquet(path).select("lang", "label", "term", "log_prob", "log_prior")
 
 
@@ -247,7 +247,7 @@ class Relabeller:
     def persist_model(self) -> str:
         path = scratch_path(self.spark, "relabel-model")
         for name, table in self.search.model_tables().items():
-            table.write.mode("overwrite").partitionBy("lang").parquet(f"{path}/{name}")
+            table.write.mode("errorifexists").partitionBy("lang").parquet(f"{path}/{name}")
         return path
 
 
@@ -297,7 +297,7 @@ def model_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = Relabeller(spark, tables_dir)
     run = r.persist_model()
     conf = r.confusion()
-    conf.write.mode("overwrite").parquet(f"{run}/confusion")
+    conf.write.mode("errorifexists").parquet(f"{run}/confusion")
     conf = spark.read.parquet(f"{run}/confusion")
     acc = conf.groupBy("lang").agg(
         F.try_divide(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))).cast("double"),

@@ -1,7 +1,9 @@
 """Writers for the job outputs, and matching readers for round trips.
 
 Every writer is a plain ``DataFrameWriter`` call; options are spelled out because Spark's CSV
-defaults trim values and write null and the empty string alike.
+defaults trim values and write null and the empty string alike. Writers refuse an existing
+target folder, except the partitioned dataset writer, whose rerun replaces exactly the
+partitions it writes.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)).alias(c) for c in data_cols])
     if partition_by and single_file:
         out = out.repartition(*partition_by)
-    (out.write.mode("overwrite").partitionBy(*partition_by)
+    (out.write.mode("errorifexists").partitionBy(*partition_by)
         .options(quoteAll="true", escape="\\", header="false", **_KEEP_SPACES)
         .csv(path))
 
@@ -59,7 +61,7 @@ def write_count_files(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     """
     (df.repartition(*partition_by)
        .sortWithinPartitions(*partition_by, *sort_keys)
-       .write.mode("overwrite").partitionBy(*partition_by)
+       .write.mode("errorifexists").partitionBy(*partition_by)
        .options(header="true", escape='"', nullValue=NULL_TEXT, **_KEEP_SPACES)
        .csv(path))
 
@@ -88,14 +90,14 @@ def with_line_numbers(df: DataFrame, out_col: str = "line_no") -> DataFrame:
 
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Headered CSV of a small result table, e.g. the flat winners table for the map step."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
        .options(header="true", escape='"', nullValue=NULL_TEXT, **_KEEP_SPACES)
        .csv(path))
 
 
 def write_text(df: DataFrame, path: str, column: str) -> None:
     """Write one string column as a text file, one value per line."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
