@@ -127,10 +127,10 @@ def _multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NB.fit_multinomial(FT.l2_normalise(tf, "tf", "w"), lab, alpha=1.0)
 
 
-def fit_multinomial_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_multinomial_nb(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Multinomial Naive Bayes log-probabilities and priors per language, stored as a table."""
     model = _multinomial(spark, tables_dir)
-    path = scratch_path(spark, "multinomial-model")
+    path = out or scratch_path(spark, "multinomial-model")
     model.write.mode("errorifexists").partitionBy("lang").parquet(path)
     return spark.read.parquet(path).select("lang", "label", "term", "log_prob", "log_prior")
 
@@ -244,18 +244,18 @@ class Relabeller:
         return cells.join(counts, ["lang", "actual", "predicted"], "left").select(
             "lang", "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
-    def persist_model(self) -> str:
-        path = scratch_path(self.spark, "relabel-model")
+    def persist_model(self, out: str | None = None) -> str:
+        path = out or scratch_path(self.spark, "relabel-model")
         for name, table in self.search.model_tables().items():
             table.write.mode("errorifexists").partitionBy("lang").parquet(f"{path}/{name}")
         return path
 
 
-def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The chosen grid candidate per language with its cross-validated accuracy; the refitted
     model is persisted as tables and the accuracy reported to three decimals."""
     r = Relabeller(spark, tables_dir)
-    path = r.persist_model()
+    path = r.persist_model(out)
     best = spark.read.parquet(f"{path}/settings")
     report = best.select(F.format_string("%s Accuracy: %.3f", "lang", "cv_accuracy").alias("line"))
     sinks.write_text(report.coalesce(1), f"{path}/report", "line")
@@ -288,14 +288,14 @@ def relabel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "neutral_before", "positive_after", "negative_after", "neutral_after")
 
 
-def model_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_sentiment_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Location counts after relabelling NEUTRAL posts with the tuned model.
 
     Also persists the model, writes the held-out confusion matrix and accuracy report, and
     writes one headered, sorted count file per language and month; the counts are returned as
     read back from those files."""
     r = Relabeller(spark, tables_dir)
-    run = r.persist_model()
+    run = r.persist_model(out)
     conf = r.confusion()
     conf.write.mode("errorifexists").parquet(f"{run}/confusion")
     conf = spark.read.parquet(f"{run}/confusion")

@@ -25,11 +25,11 @@ def given_counts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lang", F.col("month_num").cast("int"), "month", "source_location", "sentiment", "count")
 
 
-def given_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def given_sentiment_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Supplied-label counts per language and month, written as one quoted count file per
     language and month (null written as ``None``) and returned as read back."""
     counts = given_counts_frame(spark, tables_dir)
-    path = scratch_path(spark, "given-counts")
+    path = out or scratch_path(spark, "given-counts")
     sinks.write_quoted_csv(counts.drop("month"), path, partition_by=("lang", "month_num"), single_file=True)
     back = sinks.read_quoted_csv(spark, path, LOCATION_COUNT)
     from stimmung.functions.calendar import month_name
@@ -149,24 +149,24 @@ def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.heavy_hitters(t, "lang", "source_location", support=0.01)
 
 
-def write_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_count_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Supplied-label counts written as one headered, key-sorted CSV file per language and
     month, read back with each row's position in its file."""
     counts = given_counts_frame(spark, tables_dir).drop("month")
-    path = scratch_path(spark, "count-files")
+    path = out or scratch_path(spark, "count-files")
     sinks.write_count_files(counts, path, ("lang", "month_num"), ("source_location", "sentiment"))
     back = sinks.with_line_numbers(sinks.read_headered_csv(spark, path, LOCATION_COUNT))
     return back.select("lang", F.col("month_num").cast("int"), "source_location", "sentiment", "count", "line_no")
 
 
-def extract_non_en_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_non_en_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Non-English tweets written as headerless, all-quoted message files, one folder per month,
     and read back with an explicit schema, for the classifier. A month is written by many tasks
     (part files of its folder), never funnelled through one."""
     from stimmung.schemas import MESSAGE
     t = tweets(spark, tables_dir).where(F.col("lang").isNotNull() & (F.col("lang") != "en"))
     msgs = t.select(F.col("month_num").cast("int"), "source_location", "lang", "main", "sentiment")
-    path = scratch_path(spark, "messages")
+    path = out or scratch_path(spark, "messages")
     sinks.write_quoted_csv(msgs, path, partition_by=("month_num",))
     back = sinks.read_quoted_csv(spark, path, MESSAGE)
     return back.select(F.col("month_num").cast("int"), "source_location", "lang", "main", "sentiment")

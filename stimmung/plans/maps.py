@@ -27,22 +27,22 @@ def greedy_marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.greedy_clusters(map_markers(spark, tables_dir))
 
 
-def map_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def map_payload(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One nested JSON document per month for the browser map, also written as a text file
     (one month-keyed object per line)."""
     payload = M.nest_month_payload(map_markers(spark, tables_dir)).cache()
-    path = scratch_path(spark, "map-payload")
+    path = out or scratch_path(spark, "map-payload")
     line = F.format_string('{"%d": %s}', F.col("month_num"), F.col("payload"))
     sinks.write_text(payload.select(line.alias("line")).coalesce(1), path, "line")
     return payload
 
 
-def city_keyed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_keyed_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole-period city summary of supplied counts as one JSON object keyed by city,
     also written as a text file."""
     summary = city_summary(spark, tables_dir).where(F.col("method") == "given")
     doc = M.city_keyed_document(summary).cache()
-    sinks.write_text(doc, scratch_path(spark, "city-keyed-json"), "payload")
+    sinks.write_text(doc, out or scratch_path(spark, "city-keyed-json"), "payload")
     return doc
 
 

@@ -13,13 +13,13 @@ from stimmung.sources.count_files import parsed_counts
 from stimmung.sources.tables import country_aliases, gazetteer, tweets
 
 
-def merge_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_count_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stack all count files into one combined counts table, one row per data line.
 
     The table is exported as headered CSV and returned as read back.
     """
     counts = parsed_counts(spark, tables_dir)
-    path = scratch_path(spark, "combined-counts")
+    path = out or scratch_path(spark, "combined-counts")
     sinks.write_table_csv(counts, path)
     return sinks.read_headered_csv(spark, path, counts.schema)
 
@@ -41,12 +41,12 @@ def city_month_sentiment_frame(spark: SparkSession, tables_dir: str) -> DataFram
                          "count", "latitude", "longitude")
 
 
-def city_month_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_month_sentiment(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Flagship: dominant sentiment per Swiss city, month and language, from model counts plus
     English supplied counts. The flat winners table is written as headered CSV for the map step
     and returned as read back."""
     winners = city_month_sentiment_frame(spark, tables_dir)
-    path = scratch_path(spark, "city-month-sentiment")
+    path = out or scratch_path(spark, "city-month-sentiment")
     sinks.write_table_csv(winners.coalesce(1), path)
     return sinks.read_headered_csv(spark, path, winners.schema)
 
@@ -95,14 +95,14 @@ def swiss_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.swiss_coordinates(gazetteer(spark, tables_dir))
 
 
-def geocode_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geocode_cities(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Coordinates and country for every cleaned city key of the count files; keys the
     gazetteer lacks keep nulls. The geocoded table is written for reuse and returned as read back."""
     names = P.alias_names(country_aliases(spark, tables_dir))
     keys = P.drop_blank_city(P.drop_country_names(P.with_city_key(parsed_counts(spark, tables_dir)), names))
     geo = P.geocode(keys.select("city").distinct(), gazetteer(spark, tables_dir))
     geo = geo.select("city", "place_id", "latitude", "longitude", "country")
-    path = scratch_path(spark, "geocoded-cities")
+    path = out or scratch_path(spark, "geocoded-cities")
     sinks.write_table_csv(geo, path)
     return sinks.read_headered_csv(spark, path, geo.schema)
 
