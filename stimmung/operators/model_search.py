@@ -6,9 +6,9 @@ stratified by label, then refitted on all training rows (fold ``-1`` below).
 
 Nothing is fitted 160 times. N-grams are counted once with ``n`` as a column; a fold's
 document frequencies are the total minus that fold's own; weights depend only on
-(held-out fold, max_n, use_idf), so each training gram is replicated once per such setting by
-an ``explode`` of a literal settings array, and ``alpha`` only enters when scoring, where all
-four values are summed in the same aggregate.
+(held-out fold, max_n, use_idf) -- and without idf not even on the fold, so those sums are
+totals minus the fold's own part -- and ``alpha`` only enters when scoring, where all four
+values are summed in the same aggregate.
 """
 
 from __future__ import annotations
@@ -116,15 +116,41 @@ class ModelSearch:
 
     @cached_property
     def term_sums(self) -> DataFrame:
-        """``lang, fold_out, max_n, use_idf, gram, S_POSITIVE, S_NEGATIVE``: summed weights."""
-        settings = F.filter(_settings_literal([REFIT, *range(self.folds)]),
-                            lambda s: (s["fold_out"] != F.col("fold")) & (s["max_n"] >= F.col("n")))
-        rows = self.grams.select(*KEY, "lang", "label", "n", "gram", "tf", F.explode(settings).alias("s"))
+        """``lang, fold_out, max_n, use_idf, gram, S_POSITIVE, S_NEGATIVE``: summed weights.
+
+        With idf, a training post's weights depend on the held-out fold through the idf, so each
+        gram is weighted once per fold it trains. Without idf they do not: every gram of a
+        training post is in the vocabulary of every fold it trains, so weights are computed once
+        per ``max_n``, summed per own fold, and a fold's sums are the totals minus its own part.
+        """
+        from pyspark.sql import Window
+        with_idf = F.filter(_settings_literal([REFIT, *range(self.folds)]),
+                            lambda s: (s["fold_out"] != F.col("fold")) & (s["max_n"] >= F.col("n")) & s["use_idf"])
+        rows = self.grams.select(*KEY, "lang", "label", "n", "gram", "tf", F.explode(with_idf).alias("s"))
         rows = rows.select(*KEY, "lang", "label", "n", "gram", "tf", "s.fold_out", "s.max_n", "s.use_idf")
         w = self._weights(rows, KEY)
-        m = w.groupBy(*SETTING, "gram").agg(
+        idf_sums = w.groupBy(*SETTING, "gram").agg(
             *[F.coalesce(F.sum(F.when(F.col("label") == x, F.col("w"))), F.lit(0.0)).alias(f"S_{x}") for x in LABELS])
-        return cut_lineage(m)
+
+        max_ns = F.filter(F.array(*[F.lit(m) for m in MAX_NS]), lambda m: m >= F.col("n"))
+        tf_rows = self.grams.select(*KEY, "lang", "label", "fold", "n", "gram", "tf", F.explode(max_ns).alias("max_n"))
+        norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*KEY, "max_n")))
+        tf_rows = tf_rows.withColumn("w", F.col("tf") / norm)
+        parts = tf_rows.groupBy("lang", "max_n", "n", "gram").agg(*[
+            F.coalesce(F.sum(F.when((F.col("label") == x) & (F.col("fold") == k), F.col("w"))), F.lit(0.0))
+            .alias(f"S_{x}_{k}") for x in LABELS for k in range(self.folds)])
+        total = {x: sum(F.col(f"S_{x}_{k}") for k in range(self.folds)) for x in LABELS}
+        per_fold = [F.struct(F.lit(REFIT).alias("fold_out"), *[total[x].alias(f"S_{x}") for x in LABELS])] + [
+            F.struct(F.lit(k).alias("fold_out"),
+                     *[F.greatest(total[x] - F.col(f"S_{x}_{k}"), F.lit(0.0)).alias(f"S_{x}") for x in LABELS])
+            for k in range(self.folds)]
+        plain = parts.select("lang", "max_n", "n", "gram", F.explode(F.array(*per_fold)).alias("f")).select(
+            "lang", "f.fold_out", "max_n", F.lit(False).alias("use_idf"), "n", "gram",
+            *[f"f.S_{x}" for x in LABELS])
+        # keep only grams seen in the fold's training part
+        plain = plain.join(self.doc_freq.select("lang", "fold_out", "n", "gram"), ["lang", "fold_out", "n", "gram"],
+                           "left_semi").drop("n")
+        return cut_lineage(idf_sums.unionByName(plain.select(*SETTING, "gram", *[f"S_{x}" for x in LABELS])))
 
     @cached_property
     def class_stats(self) -> DataFrame:
