@@ -1,7 +1,7 @@
 """Exploration of the raw harvests: fields, values, repeats and files.
 
 All profiles are single aggregations over the harvest tables; nothing is collected to the
-driver and no repeat is removed.
+Spark driver and no repeat is removed.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ PARAMETER_MAX_ROWS = 100_000
 
 
 def collect_parameter(df: DataFrame, max_rows: int = PARAMETER_MAX_ROWS) -> list:
-    """Collect a small parameter table (stop words, suffix rules, country names) to the driver.
+    """Collect a small parameter table (stop words, suffix rules, country names) to the Spark driver.
 
     Raises if the table is larger than ``max_rows``; such a table must be joined instead.
     """

@@ -16,6 +16,7 @@ def test_polar_winner_ties_go_negative(spark):
 
 
 def test_chosen_gazetteer_row_and_swiss_filter(spark):
+    # made-up gazetteer rows for the test
     rows = [(1, "rövè", 46.7, 8.0, SWISS, 1), (2, "rövè", 51.1, 6.4, "Rövè, Region, Land", 2),
             (3, "ozsch", 45.8, 10.1, SWISS, 1), (4, "ozsch", 47.4, 0.2, "Ozsch, Region, Land", 0),
             (5, "tie", 1.0, 1.0, SWISS, 1), (6, "tie", 2.0, 2.0, "Tie, Region, Land", 1),

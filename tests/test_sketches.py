@@ -5,6 +5,7 @@ from stimmung.operators.sketches import approx_distinct, heavy_hitters
 
 
 def test_heavy_hitters_guarantees(spark):
+    # made-up user locations for the test, one of them holding a third of a language's rows
     rnd = random.Random(1)
     rows = []
     for lang, hot in (("fr", 0.33), ("de", 0.05)):
