@@ -48,3 +48,18 @@ def test_grid_search_rank_one_is_the_chosen_model(spark, tables_dir):
             assert (r.max_n, r.use_idf, r.alpha) == (best[r.lang].max_n, best[r.lang].use_idf, best[r.lang].alpha)
     cells = relabeller.confusion().collect()
     assert len(cells) == 4 * len(best)
+
+
+def test_held_out_accuracy_on_the_largest_scale(spark):
+    import os
+    relabeller = classifier.Relabeller(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    cells = relabeller.confusion().collect()
+    for lang in {c.lang for c in cells}:
+        mine = [c for c in cells if c.lang == lang]
+        total = sum(c["count"] for c in mine)
+        right = sum(c["count"] for c in mine if c.actual == c.predicted)
+        if total >= 30:
+            assert right >= 0.75 * total
+    for b in relabeller.search.best.collect():
+        if b.train_rows >= 200:
+            assert b.cv_accuracy >= 0.75
