@@ -106,3 +106,16 @@ def test_discover_json_fields_and_messages(spark, tmp_dir):
     write_quoted_csv(msgs, os.path.join(tmp_dir, "m"), partition_by=("month_num",))
     back = sorted(scan_messages(spark, os.path.join(tmp_dir, "m")).collect(), key=lambda r: r.month_num)
     assert [tuple(r) for r in back] == [("Bern", "fr", None, "NEUTRAL", 4), (None, "de", "x", None, 5)]
+
+
+def test_scan_limits_folders_and_parts(spark, tmp_dir):
+    from stimmung.sources.harvest_files import scan_harvest
+    root = os.path.join(tmp_dir, "h")
+    write_jsonl(root, "april/harvest_twitter_data_01-04_0.json", [tweet(1)])
+    write_jsonl(root, "april/harvest_twitter_data_01-04_1.json", [tweet(2)])
+    write_jsonl(root, "april/harvest_twitter_data_01-04_2.json", [tweet(3)])
+    write_jsonl(root, "may/harvest_twitter_data_30-04_0.json", [tweet(4)])
+    assert scan_harvest(spark, root, "twitter").count() == 4
+    assert scan_harvest(spark, root, "twitter", parts=(0, 1)).count() == 3
+    assert scan_harvest(spark, root, "twitter", folders=["april"], parts=(0,)).count() == 1
+    assert scan_harvest(spark, root, "twitter", folders=["april", "may"], parts=(0,)).count() == 2
