@@ -180,17 +180,24 @@ def bernoulli_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---- training set and split ----------------------------------------------------------------
-def balanced_rows(p: DataFrame) -> DataFrame:
+def balanced_rows(p: DataFrame, has_terms: str | None = None) -> DataFrame:
     """All NEGATIVE posts and the earliest POSITIVE ones, as many as there are negatives per
     language, in the order (month, day, file part, file name, id); then posts without raw
-    terms are dropped. Positives are ranked inside each file, offsets come from file counts."""
-    polar = _with_terms(p).where(F.col("sentiment").isin(*POLAR))
+    terms are dropped. Positives are ranked inside each file, offsets come from file counts.
+
+    ``has_terms`` names a boolean column that already says whether a post has raw terms;
+    without it the terms are computed from ``main``.
+    """
+    polar = p.where(F.col("sentiment").isin(*POLAR))
+    if has_terms is None:
+        polar = _with_terms(polar).withColumn("_has_terms", F.size("terms") > 0)
+        has_terms = "_has_terms"
     n_neg = polar.groupBy("lang").agg(F.count_if(F.col("sentiment") == "NEGATIVE").alias("_n_neg"))
     pos = ordinal(polar.where(F.col("sentiment") == "POSITIVE"), ["lang"],
                   ["month_num", "day", "file_part", "file_name"], ["_id", *KEY], out="_ord")
     kept_pos = pos.join(F.broadcast(n_neg), "lang").where(F.col("_ord") <= F.col("_n_neg")).drop("_ord", "_n_neg")
     kept = polar.where(F.col("sentiment") == "NEGATIVE").unionByName(kept_pos)
-    return kept.where(F.size("terms") > 0)
+    return kept.where(F.col(has_terms)).drop("_has_terms")
 
 
 def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,9 +219,11 @@ class Relabeller:
         self.spark = spark
         words, rules = _params(spark, tables_dir)
         p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS))
-        cleaned = TX.clean_posts(p, words, rules).withColumn("clean_terms", terms("text"))
-        self.cleaned = cut_lineage(cleaned.drop("tokens", "stems"))
-        balanced = balanced_rows(self.cleaned).withColumn("is_test", held_out_flag(F.col("_id"), seed))
+        cleaned = TX.clean_posts(p, words, rules).withColumns(
+            {"clean_terms": terms("text"), "has_terms": F.size(terms("main")) > 0})
+        # the post text is not needed after cleaning; keep it out of the materialised table
+        self.cleaned = cut_lineage(cleaned.drop("main", "text", "tokens", "stems"))
+        balanced = balanced_rows(self.cleaned, "has_terms").withColumn("is_test", held_out_flag(F.col("_id"), seed))
         self.balanced = cut_lineage(balanced.withColumn("label", F.col("sentiment")).select(
             *KEY, "_id", "file_name", "lang", "label", "is_test", F.col("clean_terms").alias("terms")))
         self.search = ModelSearch(self.balanced.where(~F.col("is_test")).drop("is_test"), seed=seed)
