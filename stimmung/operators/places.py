@@ -27,13 +27,25 @@ def alias_names(aliases: DataFrame, dotted: bool = False) -> list[str]:
     return [r["name"] for r in collect_parameter(aliases.select("name"))]
 
 
+def alias_table(aliases: DataFrame, dotted: bool = False) -> DataFrame:
+    """Country names to drop as city keys, as a one-column table ``city``; joined, it needs no
+    round trip through the Spark driver and no size limit."""
+    if dotted:
+        aliases = aliases.where(F.col("in_dotted"))
+    return aliases.select(F.col("name").alias("city")).distinct()
+
+
 def with_city_key(df: DataFrame, dotted: bool = False, location: str = "source_location") -> DataFrame:
     return df.withColumn("city", city_key_dotted(location) if dotted else city_key(location))
 
 
-def drop_country_names(df: DataFrame, names: Iterable[str], key: str = "city") -> DataFrame:
-    """Drop rows whose key equals a name of the country. Null keys are dropped too."""
-    return df.where(F.col(key).isNotNull() & ~F.col(key).isin(list(names)))
+def drop_country_names(df: DataFrame, names: DataFrame | Iterable[str], key: str = "city") -> DataFrame:
+    """Drop rows whose key equals a name of the country (a table from :func:`alias_table`, or a
+    list). Null keys are dropped too."""
+    df = df.where(F.col(key).isNotNull())
+    if isinstance(names, DataFrame):
+        return df.join(names.withColumnRenamed("city", key), key, "left_anti")
+    return df.where(~F.col(key).isin(list(names)))
 
 
 def drop_blank_city(df: DataFrame, key: str = "city") -> DataFrame:
@@ -44,7 +56,7 @@ def keep_polar(df: DataFrame) -> DataFrame:
     return df.where(F.col("sentiment").isin(*POLAR))
 
 
-def clean_city_counts(counts: DataFrame, names: Sequence[str], dotted: bool = False) -> DataFrame:
+def clean_city_counts(counts: DataFrame, names: DataFrame | Sequence[str], dotted: bool = False) -> DataFrame:
     """City key, country names and blank keys removed, polar labels only.
 
     The dotted variant keeps empty keys, as its map export did.

@@ -31,7 +31,7 @@ def flagship_counts(counts: DataFrame) -> DataFrame:
 
 def city_month_sentiment_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dominant sentiment per Swiss city, month and language, with coordinates."""
-    names = P.alias_names(country_aliases(spark, tables_dir))
+    names = P.alias_table(country_aliases(spark, tables_dir))
     counts = flagship_counts(parsed_counts(spark, tables_dir))
     cleaned = P.clean_city_counts(counts, names)
     winners = P.polar_winner(cleaned, ["city", "month_num", "month", "lang"])
@@ -53,14 +53,14 @@ def city_month_sentiment(spark: SparkSession, tables_dir: str, out: str | None =
 
 def city_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-period POSITIVE and NEGATIVE totals per method and city key."""
-    names = P.alias_names(country_aliases(spark, tables_dir))
+    names = P.alias_table(country_aliases(spark, tables_dir))
     cleaned = P.clean_city_counts(parsed_counts(spark, tables_dir), names)
     return cleaned.groupBy("method", "city", "sentiment").agg(F.sum("count").alias("total"))
 
 
 def _summary(spark: SparkSession, tables_dir: str, keys: list[str], counts: DataFrame,
              dotted: bool = False) -> DataFrame:
-    names = P.alias_names(country_aliases(spark, tables_dir), dotted=dotted)
+    names = P.alias_table(country_aliases(spark, tables_dir), dotted=dotted)
     cleaned = P.clean_city_counts(counts, names, dotted=dotted)
     winners = P.polar_winner(cleaned, keys)
     coords = P.swiss_coordinates(gazetteer(spark, tables_dir)).select("city", "latitude", "longitude", "country")
@@ -98,7 +98,7 @@ def swiss_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def geocode_cities(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Coordinates and country for every cleaned city key of the count files; keys the
     gazetteer lacks keep nulls. The geocoded table is written for reuse and returned as read back."""
-    names = P.alias_names(country_aliases(spark, tables_dir))
+    names = P.alias_table(country_aliases(spark, tables_dir))
     keys = P.drop_blank_city(P.drop_country_names(P.with_city_key(parsed_counts(spark, tables_dir)), names))
     geo = P.geocode(keys.select("city").distinct(), gazetteer(spark, tables_dir))
     geo = geo.select("city", "place_id", "latitude", "longitude", "country")
@@ -108,14 +108,14 @@ def geocode_cities(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def _location_keys(spark: SparkSession, tables_dir: str, dotted: bool) -> DataFrame:
-    names = P.alias_names(country_aliases(spark, tables_dir), dotted=dotted)
+    names = P.alias_table(country_aliases(spark, tables_dir), dotted=dotted).withColumn("_alias", F.lit(True))
     locs = tweets(spark, tables_dir).select("source_location").where(F.col("source_location").isNotNull()).distinct()
     key = city_key_dotted("source_location") if dotted else city_key("source_location")
-    locs = locs.withColumn("city", key)
-    kept = ~F.col("city").isin(names)
+    locs = locs.withColumn("city", key).join(names, "city", "left")
+    kept = F.col("_alias").isNull()
     if not dotted:
         kept = kept & (F.col("city") != "")
-    return locs.withColumn("kept", kept)
+    return locs.select("source_location", "city", kept.alias("kept"))
 
 
 def city_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def city_key_map_dotted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which raw spellings share a city key: spellings, posts and the most used spelling."""
-    names = P.alias_names(country_aliases(spark, tables_dir))
+    names = P.alias_table(country_aliases(spark, tables_dir))
     posts = tweets(spark, tables_dir).select("source_location").where(F.col("source_location").isNotNull())
     per_spelling = posts.groupBy("source_location").count()
     keyed = P.drop_blank_city(P.drop_country_names(P.with_city_key(per_spelling), names))
@@ -145,7 +145,7 @@ def city_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_positive_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True positive share per city and month over all polar counts, not winners only."""
     from stimmung.operators.maps import positive_share
-    names = P.alias_names(country_aliases(spark, tables_dir))
+    names = P.alias_table(country_aliases(spark, tables_dir))
     cleaned = P.clean_city_counts(flagship_counts(parsed_counts(spark, tables_dir)), names)
     return positive_share(cleaned, ["city", "month_num"])
 

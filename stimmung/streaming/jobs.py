@@ -93,7 +93,7 @@ def streaming_city_month_sentiment(spark: SparkSession, landing: str, aliases: D
     """Running POSITIVE and NEGATIVE sums per city, month and language from arriving count
     files (model counts of every language, supplied counts of English); each micro-batch
     writes the changed groups with their current winner and Swiss coordinates."""
-    names = P.alias_names(aliases)
+    names = P.alias_table(aliases)
     coords = coords.select("city", "latitude", "longitude")
     counts = parse_count_lines(stream_count_lines(spark, landing, max_files_per_trigger))
     counts = counts.where((F.col("method") == "bayes") | ((F.col("method") == "given") & (F.col("lang") == "en")))
