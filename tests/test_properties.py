@@ -61,3 +61,40 @@ def test_quoted_csv_round_trip(spark, rows):
     back = sorted((tuple(r) for r in sinks.read_quoted_csv(spark, path, df.schema).collect()), key=repr)
     expected = sorted(((None if a == "None" else a, None if b == "None" else b) for a, b in rows), key=repr)
     assert back == expected
+
+
+FIELD = st.one_of(st.none(), st.lists(st.sampled_from(list('aé ,"\\Z') + ["  "]), max_size=8).map("".join))
+
+
+def given_line(loc, sent, n):
+    def q(v):
+        v = "None" if v is None else v
+        return '"' + v.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return f'{q(loc)},{q(sent)},"{n}"'
+
+
+def bayes_line(loc, sent, n):
+    def q(v):
+        if v is None:
+            return "None"
+        return '"' + v.replace('"', '""') + '"' if ("," in v or '"' in v) else v
+    return f"{q(loc)},{q(sent)},{n}"
+
+
+@FAST
+@given(st.lists(st.tuples(FIELD, FIELD, st.integers(1, 10 ** 6)), min_size=1, max_size=12))
+def test_count_lines_round_trip_in_both_dialects(spark, rows):
+    from stimmung.sources.count_files import parse_count_lines
+    g = "counts/b000/tweets_sentiments_given_fr_may.csv"
+    b = "counts/b000/tweets_sentiments_bayes_de_may.csv"
+    lines = [(g, i + 1, given_line(*r)) for i, r in enumerate(rows)]
+    lines += [(b, 1, "source_location,sentiment,0")] + [(b, i + 2, bayes_line(*r)) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = {(r.method, r.line_no): (r.source_location, r.sentiment, r["count"]) for r in parse_count_lines(df).collect()}
+
+    def expect(v):
+        return None if v == "None" else v
+    for i, (loc, sent, n) in enumerate(rows):
+        assert got[("given", i + 1)] == (expect(loc), expect(sent), n)
+        assert got[("bayes", i + 2)] == (expect(loc), expect(sent), n)
+    assert ("bayes", 1) not in got
