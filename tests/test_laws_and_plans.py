@@ -63,3 +63,21 @@ def test_held_out_accuracy_on_the_largest_scale(spark):
     for b in relabeller.search.best.collect():
         if b.train_rows >= 200:
             assert b.cv_accuracy >= 0.75
+
+
+def test_model_search_plans_stay_in_the_jvm(spark):
+    from tests.test_models import SCHEMA, made_up_posts
+    from stimmung.operators.model_search import ModelSearch
+    search = ModelSearch(spark.createDataFrame(made_up_posts(), SCHEMA))
+    for df in (search.term_sums, search.fold_scores, search.grid_scores):
+        plan = plan_text(df)
+        for node in ("EvalPython", "PythonUDF", "CartesianProduct", "NestedLoopJoin"):
+            assert node not in plan
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from stimmung.session import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores + 3)
+    assert spread(wide) is wide
+    assert spread(spark.range(10).coalesce(1)).rdd.getNumPartitions() == cores
