@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stimmung.functions.calendar import month_name
 from stimmung.operators import counting as C
 from stimmung.operators import profiling as PR
 from stimmung.operators import sketches as SK
-from stimmung.schemas import LOCATION_COUNT
+from stimmung.schemas import LOCATION_COUNT, MESSAGE
 from stimmung.session import scratch_path
 from stimmung.sources import sinks
 from stimmung.sources.tables import SOURCES, harvest, read_table, tweets, with_file_dates
@@ -32,7 +33,6 @@ def given_sentiment_counts(spark: SparkSession, tables_dir: str, out: str | None
     path = out or scratch_path(spark, "given-counts")
     sinks.write_quoted_csv(counts.drop("month"), path, partition_by=("lang", "month_num"), single_file=True)
     back = sinks.read_quoted_csv(spark, path, LOCATION_COUNT)
-    from stimmung.functions.calendar import month_name
     return back.select("lang", F.col("month_num").cast("int"), month_name("month_num").alias("month"),
                        "source_location", "sentiment", "count")
 
@@ -163,7 +163,6 @@ def extract_non_en_messages(spark: SparkSession, tables_dir: str, out: str | Non
     """Non-English tweets written as headerless, all-quoted message files, one folder per month,
     and read back with an explicit schema, for the classifier. A month is written by many tasks
     (part files of its folder), never funnelled through one."""
-    from stimmung.schemas import MESSAGE
     t = tweets(spark, tables_dir).where(F.col("lang").isNotNull() & (F.col("lang") != "en"))
     msgs = t.select(F.col("month_num").cast("int"), "source_location", "lang", "main", "sentiment")
     path = out or scratch_path(spark, "messages")
