@@ -174,3 +174,21 @@ def count_consistency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("_bn") < F.col("_gn")).alias("negative_fell"),
         (F.col("given_total") == F.col("bayes_total")).alias("balanced"),
     )
+
+
+def city_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tweets per language and month reach the map: with a location, with a kept city
+    key (non-empty, not a country name) and with a key that has Swiss coordinates."""
+    names = P.alias_table(country_aliases(spark, tables_dir)).withColumn("_alias", F.lit(True))
+    swiss = P.swiss_coordinates(gazetteer(spark, tables_dir)).select("city", F.lit(True).alias("_swiss"))
+    t = tweets(spark, tables_dir).where(F.col("lang").isNotNull()).select(
+        "lang", F.col("month_num").cast("int").alias("month_num"), "source_location",
+        city_key("source_location").alias("city"))
+    t = t.join(names, "city", "left").join(swiss, "city", "left")
+    kept = F.col("city").isNotNull() & (F.col("city") != "") & F.col("_alias").isNull()
+    return t.groupBy("lang", "month_num").agg(
+        F.count("*").alias("posts"),
+        F.count("source_location").alias("located"),
+        F.count_if(kept).alias("keyed"),
+        F.count_if(kept & F.col("_swiss").isNotNull()).alias("mapped"),
+    )
