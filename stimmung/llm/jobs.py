@@ -7,11 +7,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stimmung.llm.languages import identify_languages, learn_languages
 from stimmung.llm.near_duplicates import near_duplicate_groups
+from stimmung.llm.quality_classifier import learn_quality, score_quality
+from stimmung.llm.quality_rules import apply_quality_rules, learn_rules, text_statistics
+from stimmung.llm.token_counts import count_tokens, default_vocabulary
+from stimmung.llm.toxicity import learn_toxicity, score_toxicity
+from stimmung.llm.training_rows import training_rows
 from stimmung.sources.tables import read_table
 
+# The most labelled documents that each classifier learns from.
+QUALITY_ROWS = 20_000
+NETWORK_ROWS = 10_000
+LANGUAGE_ROWS = 8_000
+TOXICITY_ROWS = 8_000
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles overlap by at least 85%, and keep the one
     with the smallest id of each group."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the tokens of every document under a lower-casing public vocabulary, and flag those longer
+    than a context of 2,048 tokens."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), default_vocabulary("word_bpe_49k.json"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the base rules and a decision list learned from labelled documents to every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    sample = training_rows(docs, read_table(spark, tables_dir, "labels"), "quality", QUALITY_ROWS, values=(0, 1))
+    return apply_quality_rules(docs, learn_rules(text_statistics(sample, carry=("label",))))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document with a model learned from documents that state theirs."""
+    docs = read_table(spark, tables_dir, "documents")
+    return identify_languages(docs, learn_languages(training_rows(docs, docs, "lang", LANGUAGE_ROWS)))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity with a classifier learned from labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels")
+    return score_toxicity(docs, learn_toxicity(training_rows(docs, labels, "toxic", TOXICITY_ROWS, values=(0, 1))))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality with a small network learned from labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels")
+    return score_quality(docs, learn_quality(training_rows(docs, labels, "quality", NETWORK_ROWS, values=(0, 1))))

@@ -73,12 +73,11 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     late = (rest.join(sets.withColumnRenamed("id", "a"), "a").join(other, "b")
             .filter(_similar(F.size(F.array_intersect("shingles", "b_shingles")),
                              F.size("shingles") + F.size("b_shingles"), percent)))
-    joined = connected_components(late.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-    groups = (groups.join(joined.select(F.col("id").alias("component"), F.col("component").alias("wider")), "component", "full")
-              .select(F.coalesce("id", "component").alias("first_id"), F.coalesce("wider", "component").alias("component")))
+    wider = connected_components(late.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
 
-    by_print = (classes.select(*prints, "first_id").join(groups.distinct(), "first_id", "left")
-                .select(*prints, F.coalesce("component", "first_id").alias("component")))
+    first = classes.select(*prints, "first_id").join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
+    by_print = (first.select(*prints, F.coalesce("component", "first_id").alias("id"))
+                .join(wider, "id", "left").select(*prints, F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "id")
     return (signs.select("id", *prints).join(by_print, prints, "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
