@@ -6,11 +6,16 @@ Each applies one operator of this package to the ``documents`` or ``conversation
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stimmung.llm.chat_logs import collapse_snapshots, render_conversations
+from stimmung.llm.decontamination import find_leaks
 from stimmung.llm.languages import identify_languages, learn_languages
 from stimmung.llm.near_duplicates import near_duplicate_groups
+from stimmung.llm.personal_data import find_personal_data
 from stimmung.llm.quality_classifier import learn_quality, score_quality
 from stimmung.llm.quality_rules import apply_quality_rules, learn_rules, text_statistics
+from stimmung.llm.source_mixing import mix_sources
 from stimmung.llm.token_counts import count_tokens, default_vocabulary
 from stimmung.llm.toxicity import learn_toxicity, score_toxicity
 from stimmung.llm.training_rows import training_rows
@@ -60,3 +65,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels")
     return score_quality(docs, learn_quality(training_rows(docs, labels, "quality", NETWORK_ROWS, values=(0, 1))))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card, telephone and account numbers in every document."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan a mixture of all documents in which sources weigh 5, 2 and 1 in turn and repeat at most twice."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render every logged conversation that is not an earlier state of a longer one."""
+    return render_conversations(collapse_snapshots(read_table(spark, tables_dir, "conversations")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List which documents repeat which benchmark items, with the retrieval score and both overlaps."""
+    found = find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 20
 SEED = 20_240_601
@@ -185,9 +186,9 @@ def map_blocks(docs: DataFrame, columns: str, work: Callable[[Block], list], *,
                 yield pa.RecordBatch.from_arrays([*same, *made], names)
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), *carry, F.col(text_col).cast("string").alias("text"))
-    carried = [f"{name} {kind}" for name, kind in source.dtypes[:-1]]
-    names = [*source.columns[:-1], *[c.split()[0] for c in columns.split(", ")]]
-    return source.mapInArrow(run, ", ".join([*carried, columns]))
+    schema = T.StructType([*source.schema.fields[:-1], *T.StructType.fromDDL(columns).fields])
+    names = schema.names
+    return source.mapInArrow(run, schema)
 
 
 def ngram_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
