@@ -16,6 +16,7 @@ from stimmung.session import cut_lineage
 
 MOST_REPEATS = 2
 SEEDS = 64
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -46,7 +47,7 @@ def mixing_plan(sizes: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), tot
                     F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate")))
     plan = cut_lineage(plan)
 
-    drawn = sizes.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    drawn = sizes.join(_to_every_task(plan.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     sums = drawn.groupBy("of", "target").agg(
         *[F.sum(F.col("size") * copies(F.col("id"), F.col("rate"), F.lit(k))).alias(f"s{k}") for k in range(SEEDS)])
     miss = [F.struct(F.abs(F.col(f"s{k}") - F.col("target")).alias("miss"), F.lit(k).alias("seed")) for k in range(SEEDS)]
@@ -54,6 +55,12 @@ def mixing_plan(sizes: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), tot
     return cut_lineage(plan.join(seeds, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
 
 
+def _to_every_task(plan: DataFrame) -> DataFrame:
+    """The plan marked for broadcast while it has at most ``BROADCAST_SOURCES`` rows, so documents stay where
+    they are; beyond that Spark joins by source and splits large ones at run time."""
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+
+
 def copies(id_: Column, rate: Column, seed: Column) -> Column:
     """How often a document is taken at ``rate``."""
     draw = F.pmod(F.xxhash64(id_, seed), F.lit(1 << 40)) / float(1 << 40)
@@ -69,7 +76,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     sizes = cut_lineage(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
                                     word_count(F.col(text_col)).alias("size")))
     plan = mixing_plan(sizes, weights=weights, total_percent=total_percent)
-    placed = sizes.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    placed = sizes.join(_to_every_task(plan.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     return placed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                          (F.col("size") * copies(F.col("id"), F.col("rate"), F.col("seed"))).cast("long").alias("taken"))
 
@@ -84,5 +91,5 @@ def repeat_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     plan = plan.select(F.col("source").alias("_of"), F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
     names = [c for c in docs.columns if c != "copy"]
     taken = copies(F.col(id_col).cast("long"), F.col("_rate"), F.col("_seed")).cast("int")
-    placed = docs.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("_of"))).withColumn("_copies", taken)
+    placed = docs.join(_to_every_task(plan), F.col(source_col).cast("string").eqNullSafe(F.col("_of"))).withColumn("_copies", taken)
     return placed.filter("_copies > 0").select(*names, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
