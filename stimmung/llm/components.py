@@ -1,8 +1,8 @@
 """Connected components of a link table, by contraction.
 
 Each round every node moves to its lowest neighbour (or stays), the links follow, and links that
-have become loops or repeats drop out. Most rounds compare plain ids, which folds a star in two
-rounds; every third compares hashed ids, which keeps long chains shrinking by a constant factor.
+have become loops or repeats drop out. The first two rounds compare plain ids, which folds a star;
+the others compare hashed ids, which makes long chains shrink by a constant factor each time.
 Links stay in shuffled tables throughout; the Python side only asks whether any are left.
 """
 
@@ -20,14 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     left = _tidy(links)
     steps: list[DataFrame] = []
     while not left.isEmpty():
-        rank = F.xxhash64("id", F.lit(len(steps))) if len(steps) % 3 == 2 else F.col("id")
+        ranked_by = (lambda c: F.xxhash64(c, F.lit(len(steps)))) if len(steps) >= 2 else F.col
         both = left.select(F.col("a").alias("id"), F.col("b").alias("other")).union(left.select("b", "a"))
-        ranked = both.select("id", "other", rank.alias("own"))
-        other_rank = F.xxhash64("other", F.lit(len(steps))) if len(steps) % 3 == 2 else F.col("other")
-        low = F.min(F.struct(other_rank.alias("rank"), F.col("other").alias("id")))
+        low = F.min(F.struct(ranked_by("other").alias("rank"), F.col("other").alias("id")))
         parents = cut_lineage(
-            ranked.groupBy("id", "own").agg(low.alias("low"))
-            .select("id", F.when(F.col("low.rank") < F.col("own"), F.col("low.id")).otherwise(F.col("id")).alias("parent")))
+            both.groupBy("id").agg(low.alias("low"))
+            .select("id", F.when(F.col("low.rank") < ranked_by("id"), F.col("low.id")).otherwise(F.col("id")).alias("parent")))
         steps.append(parents)
         moved = (left.join(parents.select(F.col("id").alias("a"), F.col("parent").alias("pa")), "a")
                  .join(parents.select(F.col("id").alias("b"), F.col("parent").alias("pb")), "b"))

@@ -150,7 +150,7 @@ def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray, longe
         hits, misses = (bad & among).sum(), (~bad & among).sum()
         if not misses:
             break
-        best = (0.0, None)
+        best = (1e-9, 0.0, None)
         before = np.log2(hits / (hits + misses))
         for name, values in rows.items():
             at = values[among]
@@ -161,17 +161,18 @@ def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, among: np.ndarray, longe
             for sign, p, n in (("<=", low_bad, low_good),
                                (">=", hits - np.append(0, low_bad[:-1]), misses - np.append(0, low_good[:-1]))):
                 gain = p * (np.log2(np.maximum(p, 1e-9) / np.maximum(p + n, 1)) - before)
-                k = int(np.argmax(gain))
-                if gain[k] > best[0] + 1e-9:
-                    edge = at[last]
-                    beside = edge[min(k + 1, len(edge) - 1)] if sign == "<=" else edge[max(k - 1, 0)]
-                    best = (gain[k], (name, sign, round(float((edge[k] + beside) / 2), 6)))
-        if best[1] is None:
+                k, edge = int(np.argmax(gain)), at[last]
+                beside = edge[min(k + 1, len(edge) - 1)] if sign == "<=" else edge[max(k - 1, 0)]
+                # Of tests that tell equally much, the one with the widest gap at its threshold is safest.
+                found = (round(float(gain[k]), 9), abs(edge[k] - beside) / (at.std() + 1e-9))
+                if found > best[:2]:
+                    best = (*found, (name, sign, round(float((edge[k] + beside) / 2), 6)))
+        if best[2] is None:
             break
-        narrowed = among & Rule((best[1],)).covers(rows)
+        narrowed = among & Rule((best[2],)).covers(rows)
         if not (narrowed & bad).any() or narrowed.sum() == among.sum():
             break
-        tests.append(best[1])
+        tests.append(best[2])
         among = narrowed
     return Rule(tuple(tests))
 
