@@ -104,7 +104,7 @@ def labelled(spark):
     rows = []
     for i in range(600):
         lang = ("aa", "bb")[i % 2]
-        words = [f"{('mor', 'lun')[i % 2]}{chr(97 + (i * k) % 26)}{('ta', 'vik')[i % 2]}{chr(97 + k % 23)}" for k in range(60)]
+        words = [f"{('mor', 'lun')[i % 2]}{chr(97 + (i * k) % 26)}{('ta', 'vik')[i % 2]}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)]
         bad, toxic = i % 5 == 0, i % 7 == 0
         if toxic:
             words[i % 50] = "blockhead"
