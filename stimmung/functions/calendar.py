@@ -50,14 +50,14 @@ def harvest_file_fields(file_name: str | Column) -> dict[str, Column]:
     """
     fn = _col(file_name)
     base = base_name(fn)
-    month_num = F.regexp_extract(base, HARVEST_BASE_PATTERN, 3).cast("int")
+    month_num = F.regexp_extract(base, HARVEST_BASE_PATTERN, 3).try_cast("int")
     return {
         "source": F.regexp_extract(base, HARVEST_BASE_PATTERN, 1),
         "folder": F.substring_index(fn, "/", 1),
         "month_num": month_num,
         "month": month_name(month_num),
-        "day": F.regexp_extract(base, HARVEST_BASE_PATTERN, 2).cast("int"),
-        "file_part": F.regexp_extract(base, HARVEST_BASE_PATTERN, 4).cast("int"),
+        "day": F.regexp_extract(base, HARVEST_BASE_PATTERN, 2).try_cast("int"),
+        "file_part": F.regexp_extract(base, HARVEST_BASE_PATTERN, 4).try_cast("int"),
     }
 
 

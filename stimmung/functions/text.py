@@ -20,19 +20,21 @@ URL_WITH_PATH_PATTERN = r"^(http[s]?://)?\S+\.\S\S+[/?#]\S+$"
 # A feature term: a maximal run of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# Tweet-style tokens, tried in this order: URL, e-mail, emoticon, hashtag, handle, word
-# (with inner apostrophes or hyphens), number, ellipsis, any other visible character.
+# Emoticons: eyes, perhaps a nose, and a mouth, or the other way round, with no word character beside
+# them, so "do:" and "8:30" are none.
+EMOTICON_PATTERN = r"(?<!\w)(?:[:;=][-'*o]?[)(\]\[DPp/|\\]|[)(\]\[][-'*o]?[:;=]|<3)(?!\w)"
+
+# Tweet-style tokens, tried in this order: URL, e-mail address, emoticon, hashtag, handle, number
+# (prices, times, dates), word (with inner apostrophes or hyphens), dots, any other visible character.
 TWEET_TOKEN_PATTERN = "|".join([
-    r"https?://[^\s]+",
-    r"www\.[^\s]+",
-    r"[\w.+-]+@[\w-]+\.[\w.-]+",
-    r"[<>]?[:;=8][\-o*']?[)\](\[dDpP/:}{@|\\]",
-    r"[)\](\[dDpP/:}{@|\\][\-o*']?[:;=8][<>]?",
-    r"<3",
-    r"#[\w_]+",
-    r"@[\w_]+",
-    r"\w+(?:['\-]\w+)*",
-    r"[+\-]?\d+(?:[.,]\d+)*",
+    r"https?://\S+",
+    r"www\.\S+",
+    r"[\w.+-]+@[\w-]+\.[\w-]+(?:\.[\w-]+)*",
+    EMOTICON_PATTERN,
+    r"#\w+",
+    r"@\w+",
+    r"(?:(?<!\w)[+-])?\d+(?:[.,:/]\d+)*(?!\w)",
+    r"\w+(?:['-]\w+)*",
     r"\.{2,}",
     r"\S",
 ])
@@ -63,12 +65,14 @@ def unescape_html(text: str | Column) -> Column:
 
 
 def tweet_tokens(text: str | Column) -> Column:
-    """Tweet tokenizer: handles removed, HTML entities decoded, URLs, hashtags and emoticons whole.
+    """Tweet tokenizer: handles removed, HTML entities decoded, URLs, e-mail addresses, hashtags, numbers and
+    emoticons whole.
 
-    Case is kept. Null text gives an empty array.
+    A handle is removed as a token, so an ``@`` inside a URL or an address stays. Case is kept. Null text
+    gives an empty array.
     """
-    cleaned = unescape_html(remove_handles(text))
-    toks = F.regexp_extract_all(cleaned, F.lit(f"(?U)({TWEET_TOKEN_PATTERN})"), 1)
+    toks = F.regexp_extract_all(unescape_html(text), F.lit(f"(?U)(?:{TWEET_TOKEN_PATTERN})"), F.lit(0))
+    toks = F.filter(toks, lambda t: ~t.rlike(r"(?U)^@\w+$"))
     return F.coalesce(toks, F.array().cast("array<string>"))
 
 

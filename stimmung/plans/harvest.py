@@ -155,7 +155,7 @@ def write_count_files(spark: SparkSession, tables_dir: str, out: str | None = No
     counts = given_counts_frame(spark, tables_dir).drop("month")
     path = out or scratch_path(spark, "count-files")
     sinks.write_count_files(counts, path, ("lang", "month_num"), ("source_location", "sentiment"))
-    back = sinks.with_line_numbers(sinks.read_headered_csv(spark, path, LOCATION_COUNT))
+    back = sinks.read_headered_csv(spark, path, LOCATION_COUNT, numbered=True)
     return back.select("lang", F.col("month_num").cast("int"), "source_location", "sentiment", "count", "line_no")
 
 

@@ -45,10 +45,11 @@ def city_month_sentiment_frame(spark: SparkSession, tables_dir: str) -> DataFram
 def city_month_sentiment(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Flagship: dominant sentiment per Swiss city, month and language, from model counts plus
     English supplied counts. The flat winners table is written as headered CSV for the map step
-    and returned as read back."""
+    and returned as read back. Only finished winners, at most one per city, month and language, go
+    through the single writing task."""
     winners = city_month_sentiment_frame(spark, tables_dir)
     path = out or scratch_path(spark, "city-month-sentiment")
-    sinks.write_table_csv(winners.coalesce(1), path)
+    sinks.write_table_csv(winners.repartition(1), path)
     return sinks.read_headered_csv(spark, path, winners.schema)
 
 

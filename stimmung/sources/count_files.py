@@ -7,7 +7,8 @@ Two CSV dialects exist, told apart by the method in the file name
 * ``bayes`` -- header ``source_location,sentiment,0``; fields quoted only when needed, with the
   quote doubled; null is a bare ``None``.
 
-Lines are parsed with one anchored pattern per dialect, so a comma inside quotes, edge spaces
+Lines are parsed with one anchored pattern per dialect, whose repetitions are possessive so that
+lines of any length match, so a comma inside quotes, edge spaces
 and the empty string survive, and no header is ever read as data.
 """
 
@@ -20,14 +21,14 @@ from stimmung.functions.calendar import base_name, month_number
 
 COUNT_FILE_PATTERN = r"^tweets_sentiments_([A-Za-z]+)_([A-Za-z]+)_([A-Za-z]+)\.csv$"
 # given: "loc","sentiment","count" with backslash escapes inside quotes.
-GIVEN_LINE_PATTERN = r'^"((?:[^"\\]|\\.)*)","((?:[^"\\]|\\.)*)","?(\d+)"?$'
+GIVEN_LINE_PATTERN = r'^"((?:[^"\\]|\\.)*+)","((?:[^"\\]|\\.)*+)","?(\d+)"?$'
 # bayes: each text field either quoted (quote doubled inside) or bare without comma or quote.
-BAYES_LINE_PATTERN = r'^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),"?(\d+)"?$'
+BAYES_LINE_PATTERN = r'^("(?:[^"]|"")*+"|[^,"]*),("(?:[^"]|"")*+"|[^,"]*),"?(\d+)"?$'
 NULL_TEXT = "None"
 # One field of each dialect, found left to right by a single pass over the line. A valid line
 # has exactly three fields; a trailing empty match at the end of a bayes line is ignored.
-GIVEN_FIELD = r'"((?:[^"\\]|\\.)*)"'
-BAYES_FIELD = r'("(?:[^"]|"")*"|[^,"]*)(?:,|$)'
+GIVEN_FIELD = r'"((?:[^"\\]|\\.)*+)"'
+BAYES_FIELD = r'("(?:[^"]|"")*+"|[^,"]*)(?:,|$)'
 
 
 def count_file_fields(file_name: str | Column) -> dict[str, Column]:

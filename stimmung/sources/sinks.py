@@ -17,9 +17,22 @@ from pyspark.sql import types as T
 from stimmung.schemas import MESSAGE
 
 NULL_TEXT = "None"
+# Texts that would read as the null marker get one more backslash, which readers take away again.
+_LIKE_NULL = r"^\\*None$"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _told_from_null(df: DataFrame) -> DataFrame:
+    """Escape the texts that would be read back as null."""
+    return df.withColumns({f.name: F.when(F.col(f.name).rlike(_LIKE_NULL), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+                           for f in df.schema if f.dataType == T.StringType()})
+
+
+def _plain_again(df: DataFrame) -> DataFrame:
+    return df.withColumns({f.name: F.when(F.col(f.name).rlike(_LIKE_NULL), F.substr(f.name, F.lit(2))).otherwise(F.col(f.name))
+                           for f in df.schema if f.dataType == T.StringType()})
+
+
 def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
     """Headerless CSV with every field quoted, ``\\`` escapes and null written as ``None``.
 
@@ -29,7 +42,7 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     (a month of messages) is written by many tasks as part files of the month's folder.
     """
     data_cols = [c for c in df.columns if c not in partition_by]
-    out = df.select(*partition_by,
+    out = _told_from_null(df).select(*partition_by,
                     *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)).alias(c) for c in data_cols])
     if partition_by and single_file:
         out = out.repartition(*partition_by)
@@ -40,10 +53,10 @@ def write_quoted_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_quoted_csv`: the first row is data, ``None`` is null,
-    quoted newlines are kept."""
-    return (spark.read.schema(schema)
-            .options(escape="\\", header="false", multiLine="true", nullValue=NULL_TEXT, **_KEEP_SPACES)
-            .csv(path))
+    quoted line ends are kept as they are."""
+    return _plain_again(spark.read.schema(schema)
+                        .options(escape="\\", header="false", multiLine="true", lineSep="\n", nullValue=NULL_TEXT, **_KEEP_SPACES)
+                        .csv(path))
 
 
 def scan_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -60,18 +73,20 @@ def write_count_files(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     so the partitioned writer keeps the order. Count tables are aggregates, so one file per
     language and month stays small.
     """
-    (df.repartition(*partition_by)
+    (_told_from_null(df).repartition(*partition_by)
        .sortWithinPartitions(*partition_by, *sort_keys)
        .write.mode("errorifexists").partitionBy(*partition_by)
        .options(header="true", escape='"', nullValue=NULL_TEXT, **_KEEP_SPACES)
        .csv(path))
 
 
-def read_headered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV written by this module (``None`` is null, empty stays empty)."""
-    return (spark.read.schema(schema)
-            .options(header="true", escape='"', nullValue=NULL_TEXT, multiLine="true", **_KEEP_SPACES)
+def read_headered_csv(spark: SparkSession, path: str, schema: T.StructType, numbered: bool = False) -> DataFrame:
+    """Read headered CSV written by this module (``None`` is null, empty stays empty), with the rows of each
+    file numbered in ``line_no`` if ``numbered``."""
+    rows = (spark.read.schema(schema)
+            .options(header="true", escape='"', nullValue=NULL_TEXT, multiLine="true", lineSep="\n", **_KEEP_SPACES)
             .csv(path))
+    return _plain_again(with_line_numbers(rows) if numbered else rows)
 
 
 def with_line_numbers(df: DataFrame, out_col: str = "line_no") -> DataFrame:
@@ -91,7 +106,7 @@ def with_line_numbers(df: DataFrame, out_col: str = "line_no") -> DataFrame:
 
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Headered CSV of a small result table, e.g. the flat winners table for the map step."""
-    (df.write.mode("errorifexists")
+    (_told_from_null(df).write.mode("errorifexists")
        .options(header="true", escape='"', nullValue=NULL_TEXT, **_KEEP_SPACES)
        .csv(path))
 

@@ -19,7 +19,7 @@ from stimmung.functions.calendar import harvest_file_fields
 from stimmung.operators import places as P
 from stimmung.plans.extract import project_source
 from stimmung.sources.count_files import parse_count_lines
-from stimmung.sources.harvest_files import stream_harvest
+from stimmung.sources.harvest_files import ANY_AGE, stream_harvest
 
 INGEST_COLUMNS = ["month_num", "day", "file_part", "id", "source_location", "lang", "main", "sentiment"]
 COUNT_LINE_SCHEMA = "file_name string, line_no int, line string"
@@ -81,7 +81,7 @@ def read_given_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_count_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Count-file lines arriving as files of ``(file_name, line_no, line)`` JSON records."""
-    reader = spark.readStream.schema(COUNT_LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(COUNT_LINE_SCHEMA).options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(landing)

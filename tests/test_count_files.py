@@ -86,8 +86,30 @@ def test_count_files_sorted_with_header_and_line_numbers(spark, tmp_dir):
     assert len(files) == 2
     for f in files:
         assert open(f, encoding="utf-8").readline().strip() == "source_location,sentiment,count"
-    back = sinks.with_line_numbers(sinks.read_headered_csv(spark, path, LOCATION_COUNT)).collect()
+    back = sinks.read_headered_csv(spark, path, LOCATION_COUNT, numbered=True).collect()
     fr = sorted((r.line_no, r.source_location) for r in back if r.lang == "fr")
     assert fr == [(1, " a"), (2, "a, b"), (3, "b")]
     de = {(r.source_location, r["count"]) for r in back if r.lang == "de"}
     assert de == {(None, 3), ("", 4)}
+
+
+def test_texts_like_the_null_marker_and_line_ends_come_back(spark, tmp_dir):
+    """Made-up locations that a plain null marker could not tell from null."""
+    rows = [("None", "POSITIVE", 1), (None, "POSITIVE", 2), ("\\None", "POSITIVE", 3), ("", "POSITIVE", 4), ("a\r\nb", None, 5),
+            ("x" * 50_000, "None", 6)]
+    df = spark.createDataFrame([(*r, "fr", 1) for r in rows],
+                               "source_location string, sentiment string, count long, lang string, month_num int")
+    sinks.write_quoted_csv(df, f"{tmp_dir}/quoted", ("lang", "month_num"))
+    sinks.write_count_files(df, f"{tmp_dir}/headered")
+    for back in (sinks.read_quoted_csv(spark, f"{tmp_dir}/quoted", LOCATION_COUNT),
+                 sinks.read_headered_csv(spark, f"{tmp_dir}/headered", LOCATION_COUNT)):
+        found = [(r["source_location"], r["sentiment"], r["count"]) for r in back.collect()]
+        assert sorted(found, key=lambda r: r[2]) == rows
+
+
+def test_very_long_count_lines_parse(spark):
+    place = "y" * 50_000
+    lines = [("tweets_sentiments_given_en_may.csv", 1, f'"{place}","POSITIVE","3"'),
+             ("tweets_sentiments_bayes_fr_may.csv", 2, f'"{place},",NEGATIVE,4')]
+    found = parse_count_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string")).collect()
+    assert sorted((r.source_location, r["count"]) for r in found) == [(place, 3), (place + ",", 4)]

@@ -1,6 +1,6 @@
 import json
 import os
-
+import time
 
 from stimmung.plans.extract import compact_dataset, extract_posts
 from stimmung.streaming import jobs as S
@@ -119,3 +119,16 @@ def test_scan_limits_folders_and_parts(spark, tmp_dir):
     assert scan_harvest(spark, root, "twitter", parts=(0, 1)).count() == 3
     assert scan_harvest(spark, root, "twitter", folders=["april"], parts=(0,)).count() == 1
     assert scan_harvest(spark, root, "twitter", folders=["april", "may"], parts=(0,)).count() == 2
+
+
+def test_streams_read_late_files_with_old_time_stamps(spark, tmp_dir):
+    """A made-up file that arrives after the first run but was stamped ten days before it."""
+    landing, place = f"{tmp_dir}/landing", "march/harvest_twitter_data_01-03_{}.json"
+    out, checkpoint = f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"
+    write_jsonl(landing, place.format(1), [tweet(1)])
+    S.ingest_new_files(spark, landing, out, checkpoint)
+    write_jsonl(landing, place.format(2), [tweet(2)])
+    old = time.time() - 10 * 86_400
+    os.utime(f"{landing}/{place.format(2)}", (old, old))
+    S.ingest_new_files(spark, landing, out, checkpoint)
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == sorted(r["_id"] for r in (tweet(1), tweet(2)))

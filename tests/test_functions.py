@@ -103,3 +103,15 @@ def test_month_names(spark):
     df = spark.createDataFrame([(1,), (10,), (13,)], "m int")
     rows = df.select(C.month_name("m").alias("n"), C.month_number(C.month_name("m")).alias("b")).collect()
     assert [(r.n, r.b) for r in rows] == [("january", 1), ("october", 10), (None, None)]
+
+
+@pytest.mark.parametrize(("text", "tokens"), [
+    ("see https://medium.com/@user/x @you", ["see", "https://medium.com/@user/x"]),
+    ("ask foo@bar.com.", ["ask", "foo@bar.com", "."]),
+    ("costs 3.50 at 8:30", ["costs", "3.50", "at", "8:30"]),
+    ("do: it :) ;-( (: x=p", ["do", ":", "it", ":)", ";-(", "(:", "x", "=", "p"]),
+    ("#tag l'été... 2nd", ["#tag", "l'été", "...", "2nd"]),
+])
+def test_tweet_tokens_exactly(spark, text, tokens):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(TXT.tweet_tokens("t").alias("k")).first().k == tokens
