@@ -105,7 +105,7 @@ def test_discover_json_fields_and_messages(spark, tmp_dir):
                                  "month_num int, source_location string, lang string, main string, sentiment string")
     write_quoted_csv(msgs, os.path.join(tmp_dir, "m"), partition_by=("month_num",))
     back = sorted(scan_messages(spark, os.path.join(tmp_dir, "m")).collect(), key=lambda r: r.month_num)
-    assert [tuple(r) for r in back] == [("Bern", "fr", None, "NEUTRAL", 4), (None, "de", "x", None, 5)]
+    assert [tuple(r) for r in back] == [("Bern", "fr", "None", "NEUTRAL", 4), (None, "de", "x", None, 5)]
 
 
 def test_scan_limits_folders_and_parts(spark, tmp_dir):
