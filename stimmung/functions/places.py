@@ -51,6 +51,14 @@ def address_country(address: str | Column, position: int = -3) -> Column:
     return strip_text(F.try_element_at(F.split(_col(address), ","), F.lit(position)))
 
 
+def distance_km(lat_a: str | Column, lon_a: str | Column, lat_b: str | Column, lon_b: str | Column) -> Column:
+    """Great-circle distance of two positions in degrees, on a sphere of radius 6371 km (haversine)."""
+    lat_a, lon_a, lat_b, lon_b = (F.radians(_col(c)) for c in (lat_a, lon_a, lat_b, lon_b))
+    half = (F.pow(F.sin((lat_b - lat_a) / 2), F.lit(2.0))
+            + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), F.lit(2.0)))
+    return 2 * 6371.0 * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
 def display_name(key: str | Column) -> Column:
     """Title-case a key: upper-case the first letter of every run of letters, lower-case the rest.
 

@@ -10,6 +10,8 @@ Two tokenisations are used on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,5 +92,22 @@ def ngrams(term_array: str | Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.array_join(F.slice(t, i, n), " "))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def counted(values: str | Column, item: str = "term", times: str = "tf") -> Column:
+    """The distinct values of an array and how often each occurs, ``array<struct<item, times>>``, in value
+    order. After one sort the work is linear, so long texts are no problem. An empty array gives ``[]``."""
+    def runs(s: Column) -> Column:
+        n = F.size(s)
+        places = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+        return bound(starts, lambda at: F.transform(at, lambda i, k: F.struct(
+            F.get(s, i).alias(item), (F.coalesce(F.get(at, k + 1), n) - i).alias(times))))
+    return bound(F.sort_array(_col(values)), runs)
+
+
 def is_url_with_path(token: Column) -> Column:
     return token.rlike(URL_WITH_PATH_PATTERN)

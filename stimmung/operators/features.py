@@ -1,55 +1,53 @@
 """Sparse text features as long tables ``(post key, term, value)``.
 
-Terms of a post are produced inside its row; the only shuffle is one repartition of the
-posts by their key, after which term counting and per-post normalisation reuse that
-partitioning instead of shuffling the exploded terms again.
+A post is one row, so its terms are counted and its plain weights normalised inside that row; no post is
+shuffled for it. Only sums over many posts, and weights that need figures of the whole corpus, shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stimmung.functions.text import ngrams, terms
+from stimmung.functions.text import bound, counted, ngrams
 from stimmung.sources.tables import POST_KEY
 
 KEY = POST_KEY
 POLAR = ("POSITIVE", "NEGATIVE")
 
 
-def with_terms(posts: DataFrame, text: str = "main", out: str = "terms") -> DataFrame:
-    return posts.withColumn(out, terms(text))
-
-
-def _colocated(posts: DataFrame, key: Sequence[str], colocate: bool) -> DataFrame:
-    """Hash-partition posts by their key unless the caller says they already are."""
-    return posts.repartition(*key) if colocate else posts
-
-
 def term_frequencies(posts: DataFrame, keep: Sequence[str], terms_col: str = "terms",
-                     key: Sequence[str] = KEY, colocate: bool = True) -> DataFrame:
+                     key: Sequence[str] = KEY) -> DataFrame:
     """``key, keep..., term, tf``: occurrences of each distinct term in each post."""
-    exploded = _colocated(posts, key, colocate).select(*key, *keep, F.explode(terms_col).alias("term"))
-    return exploded.groupBy(*key, *keep, "term").agg(F.count("*").alias("tf"))
+    return posts.select(*key, *keep, F.inline(counted(terms_col)))
 
 
-def gram_rows(posts: DataFrame, keep: Sequence[str], max_n: int, terms_col: str = "terms",
-              key: Sequence[str] = KEY) -> DataFrame:
-    """``key, keep..., n, gram``: one row per n-gram occurrence, ``1 <= n <= max_n``."""
-    def tagged(n: int):
-        return F.transform(ngrams(terms_col, n), lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
+def unit_weights(posts: DataFrame, keep: Sequence[str], terms_col: str = "terms",
+                 key: Sequence[str] = KEY) -> DataFrame:
+    """``key, keep..., term, w``: term occurrences of each post, scaled to squares that sum to 1."""
+    def scaled(terms: Column) -> Column:
+        squares = F.aggregate(terms, F.lit(0.0), lambda total, t: total + t["tf"] * t["tf"])
+        return bound(F.sqrt(squares), lambda norm: F.transform(
+            terms, lambda t: F.struct(t["term"].alias("term"), (t["tf"] / norm).alias("w"))))
+    return posts.select(*key, *keep, F.inline(bound(counted(terms_col), scaled)))
 
-    grams = F.flatten(F.array(*[tagged(n) for n in range(1, max_n + 1)]))
-    return posts.select(*key, *keep, F.explode(grams).alias("g")).select(*key, *keep, "g.n", "g.gram")
+
+def tagged_grams(terms_col: str, max_n: int) -> Column:
+    """All n-grams of a post with ``1 <= n <= max_n``, as an array of ``(n, gram)``."""
+    def tagged(n: int) -> Column:
+        return F.transform(ngrams(terms_col, n), lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
+    return F.flatten(F.array(*[tagged(n) for n in range(1, max_n + 1)]))
 
 
 def gram_frequencies(posts: DataFrame, keep: Sequence[str], max_n: int, terms_col: str = "terms",
-                     key: Sequence[str] = KEY, colocate: bool = True) -> DataFrame:
-    """``key, keep..., n, gram, tf`` for all word n-grams with ``1 <= n <= max_n``."""
-    rows = gram_rows(_colocated(posts, key, colocate), keep, max_n, terms_col, key)
-    return rows.groupBy(*key, *keep, "n", "gram").agg(F.count("*").alias("tf"))
+                     key: Sequence[str] = KEY, outer: bool = False) -> DataFrame:
+    """``key, keep..., n, gram, tf`` for all word n-grams with ``1 <= n <= max_n``. With ``outer``, a post
+    without any gives one row of nulls."""
+    grams = counted(tagged_grams(terms_col, max_n), item="g")
+    rows = posts.select(*key, *keep, (F.inline_outer if outer else F.inline)(grams))
+    return rows.select(*key, *keep, "g.n", "g.gram", "tf")
 
 
 def l2_normalise(rows: DataFrame, value: str, out: str = "w", key: Sequence[str] = KEY) -> DataFrame:
@@ -58,11 +56,6 @@ def l2_normalise(rows: DataFrame, value: str, out: str = "w", key: Sequence[str]
     return rows.withColumn(out, F.col(value) / norm)
 
 
-def vocabulary(tf_rows: DataFrame) -> DataFrame:
-    """Distinct ``(lang, term)`` of the given term rows."""
-    return tf_rows.select("lang", "term").distinct()
-
-
 def sentiment_vocabulary(polar: DataFrame) -> DataFrame:
     """Per language and term: whether it occurs in a POSITIVE and in a NEGATIVE post."""
     ex = polar.select("lang", "sentiment", F.explode(F.array_distinct("terms")).alias("term"))
@@ -78,8 +71,8 @@ def class_term_frequencies(posts: DataFrame) -> DataFrame:
 
 
 def ngram_counts(posts: DataFrame, max_n: int = 2) -> DataFrame:
-    """Per language, n and n-gram: total occurrences and posts containing it."""
-    g = gram_frequencies(posts, ["lang"], max_n)
+    """Per language, n and n-gram: total occurrences and posts containing it. One shuffle, of partial sums."""
+    g = gram_frequencies(posts, ["lang"], max_n, key=())
     return g.groupBy("lang", "n", F.col("gram").alias("ngram")).agg(
         F.sum("tf").alias("occurrences"), F.count("*").alias("posts"))
 
@@ -105,8 +98,10 @@ def presence_features(posts: DataFrame, vocab: DataFrame) -> DataFrame:
     return ex.join(vocab, ["lang", "term"], "left_semi").select("_id", "file_name", "lang", "term")
 
 
-def known_term_flags(posts: DataFrame, vocab: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """``key..., known``: whether a post has at least one vocabulary term of its language."""
-    ex = posts.select(*key, "lang", F.explode(F.array_distinct("terms")).alias("term"))
-    hits = ex.join(vocab, ["lang", "term"], "left_semi").select(*key).distinct().withColumn("known", F.lit(True))
-    return posts.join(hits, list(key), "left").withColumn("known", F.coalesce("known", F.lit(False)))
+def known_term_flags(posts: DataFrame, vocab: DataFrame, keep: Sequence[str] = ("_id", "file_name"),
+                     key: Sequence[str] = KEY) -> DataFrame:
+    """``key, keep..., lang, known``: whether a post has at least one vocabulary term of its language."""
+    group = [*key, *keep, "lang"]
+    ex = posts.select(*group, F.explode_outer(F.array_distinct("terms")).alias("term"))
+    hits = ex.join(vocab.select("lang", "term", F.lit(True).alias("_hit")), ["lang", "term"], "left")
+    return hits.groupBy(*group).agg((F.count("_hit") > 0).alias("known"))

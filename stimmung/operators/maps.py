@@ -137,14 +137,25 @@ def greedy_clusters(markers: DataFrame, zooms: Sequence[int] = ZOOMS, radius_px:
     return out.withColumns({"band": ratio_band("ratio"), "percent": percent_positive("ratio")})
 
 
-def nest_month_payload(markers: DataFrame) -> DataFrame:
-    """One JSON document per month: city -> sentiment -> {count, latitude, longitude}."""
+def _nested_cities(markers: DataFrame) -> DataFrame:
+    """Per month, the map city -> sentiment -> (count, latitude, longitude)."""
     per_city = markers.groupBy("month_num", "city").agg(
         F.map_from_entries(F.collect_list(F.struct(
             "sentiment", F.struct(F.col("count").cast("long").alias("count"), "latitude", "longitude")))).alias("m"))
-    per_month = per_city.groupBy("month_num").agg(
-        F.map_from_entries(F.collect_list(F.struct("city", "m"))).alias("payload"))
-    return per_month.select(F.col("month_num").cast("int"), F.to_json("payload").alias("payload"))
+    return per_city.groupBy(F.col("month_num").cast("int")).agg(
+        F.map_from_entries(F.collect_list(F.struct("city", "m"))).alias("cities"))
+
+
+def nest_month_payload(markers: DataFrame) -> DataFrame:
+    """One JSON document per month: city -> sentiment -> {count, latitude, longitude}."""
+    return _nested_cities(markers).select("month_num", F.to_json("cities").alias("payload"))
+
+
+def month_keyed_document(markers: DataFrame) -> DataFrame:
+    """All months as one JSON object, keyed by month number: the map's data file. Its size is bounded by the
+    mapped cities and months."""
+    months = _nested_cities(markers).select(F.struct(F.col("month_num").cast("string").alias("m"), "cities").alias("e"))
+    return months.agg(F.to_json(F.map_from_entries(F.collect_list("e"))).alias("payload"))
 
 
 def city_keyed_document(summary: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stimmung.operators.features import KEY, gram_frequencies, gram_rows
-from stimmung.operators.naive_bayes import LABELS, decide
+from stimmung.operators.features import KEY, gram_frequencies
+from stimmung.operators.naive_bayes import LABELS, NO_PRIOR, decide
 from stimmung.operators.ranking import ordinal
 from stimmung.session import cut_lineage
 
@@ -30,7 +30,6 @@ USE_IDF = (False, True)
 FOLDS = 5
 REFIT = -1
 SETTING = ["lang", "fold_out", "max_n", "use_idf"]
-NO_PRIOR = -1e300
 # Hash chunks per language and label when dealing folds; each chunk is ranked by one task.
 FOLD_CHUNKS = 1 << 16
 
@@ -232,21 +231,21 @@ class ModelSearch:
 
     @cached_property
     def refit(self) -> dict[str, DataFrame]:
-        """The chosen candidate of each language refitted on all training rows: idf per gram,
-        summed weights per gram and class statistics."""
+        """The chosen candidate of each language refitted on all training rows: idf and summed
+        weights per gram, and class statistics."""
         b = F.broadcast(self.best.select("lang", "max_n", "use_idf", "alpha"))
         idf = (self.doc_freq.where(F.col("fold_out") == REFIT).join(b, "lang")
-               .where(F.col("n") <= F.col("max_n")).select("lang", "n", "gram", "use_idf", "idf"))
+               .where(F.col("n") <= F.col("max_n")).select("lang", "n", "gram", "use_idf", "alpha", "idf"))
         terms = (self.term_sums.where(F.col("fold_out") == REFIT).join(b, ["lang", "max_n", "use_idf"])
                  .select("lang", "gram", *[f"S_{x}" for x in LABELS]))
         stats = self.class_stats.where(F.col("fold_out") == REFIT).join(b, ["lang", "max_n", "use_idf"])
-        return {"idf": cut_lineage(idf), "terms": cut_lineage(terms), "stats": cut_lineage(stats)}
+        return {"grams": cut_lineage(idf.join(terms, ["lang", "gram"])), "stats": cut_lineage(stats)}
 
     def model_tables(self) -> dict[str, DataFrame]:
         """The refitted model of each language's chosen candidate, as tables."""
         r = self.refit
         stats = r["stats"]
-        terms = r["terms"].join(stats.select("lang", "alpha", "V", *[f"Sc_{x}" for x in LABELS]), "lang")
+        terms = r["grams"].join(stats.select("lang", "V", *[f"Sc_{x}" for x in LABELS]), "lang")
         log_prob = terms.select("lang", "gram", F.explode(F.array(*[
             F.struct(F.lit(x).alias("label"),
                      F.ln((F.col(f"S_{x}") + F.col("alpha")) / (F.col(f"Sc_{x}") + F.col("alpha") * F.col("V")))
@@ -254,39 +253,27 @@ class ModelSearch:
         priors = stats.select("lang", F.explode(F.array(*[
             F.struct(F.lit(x).alias("label"), F.col(f"prior_{x}").alias("log_prior")) for x in LABELS])).alias("p")
         ).select("lang", "p.label", "p.log_prior")
-        return {"settings": self.best, "log_prob": log_prob, "idf": r["idf"].drop("use_idf"), "priors": priors}
+        return {"settings": self.best, "log_prob": log_prob, "idf": r["grams"].select("lang", "n", "gram", "idf"), "priors": priors}
 
-    def predict(self, posts: DataFrame, key_cols: Sequence[str] = KEY, colocated: bool = False) -> DataFrame:
-        """Predict with the refitted model. ``posts``: ``key, lang, terms`` (cleaned text terms).
+    def predict(self, posts: DataFrame) -> DataFrame:
+        """Predict with the refitted model. ``posts``: ``key, lang, terms`` (cleaned text terms) and any columns
+        to carry along.
 
         Adds ``predicted`` (POSITIVE or NEGATIVE) and ``known`` (a unigram of the post occurs in
-        the training rows). ``colocated`` says the posts are already hash-partitioned by key.
+        the training rows). Each post's n-grams meet the model in one join and are summed by post.
         """
         r = self.refit
         max_n = max([row["max_n"] for row in self.best.select("max_n").collect()] or [1])
-        p = posts.select(*key_cols, "lang", "terms")
-        p = p if colocated else p.repartition(*key_cols)
-        # Drop grams outside the model's vocabulary before counting them.
-        kept = gram_rows(p, ["lang"], max_n, key=key_cols).join(r["idf"], ["lang", "n", "gram"])
-        kept = kept.groupBy(*key_cols, "lang", "n", "gram", "use_idf", "idf").agg(F.count("*").alias("tf"))
-        raw = F.col("tf") * F.when(F.col("use_idf"), F.col("idf")).otherwise(F.lit(1.0))
-        kept = kept.withColumn("raw", raw)
-        kept = kept.withColumn("w", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(
-            Window.partitionBy(*key_cols))))
-        j = kept.join(r["terms"], ["lang", "gram"]).join(
-            F.broadcast(r["stats"].select("lang", "alpha")), "lang")
-        agg = j.groupBy(*key_cols).agg(
-            F.sum("w").alias("sw"), F.max(F.col("n") == 1).alias("known"),
-            *[F.sum(F.col("w") * F.ln(F.col(f"S_{x}") + F.col("alpha"))).alias(f"lp_{x}") for x in LABELS])
-        stats = F.broadcast(r["stats"].select("lang", "alpha", "V", *[f"Sc_{x}" for x in LABELS],
-                                              *[f"prior_{x}" for x in LABELS]))
-        scored = posts.drop("terms").join(agg, list(key_cols), "left").join(stats, "lang")
-        score = {x: F.col(f"prior_{x}") + F.coalesce(F.col(f"lp_{x}"), F.lit(0.0))
-                 - F.coalesce(F.col("sw"), F.lit(0.0)) * F.ln(F.col(f"Sc_{x}") + F.col("alpha") * F.col("V"))
-                 for x in LABELS}
-        out = scored.withColumns({
-            "predicted": decide(score["POSITIVE"], score["NEGATIVE"]),
-            "known": F.coalesce(F.col("known"), F.lit(False)),
-        })
-        drop = ["sw", "alpha", "V", *[f"{p}_{x}" for p in ("lp", "Sc", "prior") for x in LABELS]]
-        return out.drop(*drop)
+        keep = [c for c in posts.columns if c != "terms"]
+        rows = gram_frequencies(posts, keep, max_n, key=(), outer=True).join(r["grams"], ["lang", "n", "gram"], "left")
+        raw = F.col("tf") * F.when(F.col("use_idf"), F.col("idf")).when(F.col("idf").isNotNull(), F.lit(1.0))
+        agg = rows.withColumn("raw", raw).groupBy(*keep).agg(
+            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"), F.sum("raw").alias("sw"),
+            F.max((F.col("n") == 1) & F.col("raw").isNotNull()).alias("known"),
+            *[F.sum(F.col("raw") * F.ln(F.col(f"S_{x}") + F.col("alpha"))).alias(f"lp_{x}") for x in LABELS])
+        scored = agg.join(F.broadcast(r["stats"]), "lang")
+        score = {x: F.col(f"prior_{x}") + F.coalesce(
+            (F.col(f"lp_{x}") - F.col("sw") * F.ln(F.col(f"Sc_{x}") + F.col("alpha") * F.col("V"))) / F.col("norm"),
+            F.lit(0.0)) for x in LABELS}
+        return scored.select(*keep, decide(score["POSITIVE"], score["NEGATIVE"]).alias("predicted"),
+                             F.coalesce("known", F.lit(False)).alias("known"))

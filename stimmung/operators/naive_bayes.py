@@ -1,88 +1,95 @@
 """Naive Bayes as grouped aggregates, trained for every language in one pass.
 
-Models are tables keyed by ``lang``: per-term log-probabilities and per-class log-priors. The
-event models are those of McCallum and Nigam (1998):
+Models are tables keyed by ``lang``, or by more columns where one model per group is wanted: per-term
+log-probabilities and per-class log-priors. The event models are those of McCallum and Nigam (1998):
 
 * multinomial -- ``log_prob = ln((S_ct + a) / (S_c + a V))`` over summed feature weights,
   ``log_prior = ln(n_c / N)``;
 * Bernoulli -- ``p = (df_ct + 0.5) / (n_c + 1)``, ``log_prior = ln((n_c + 0.5) / (N + 1))``.
 
-Scoring joins a post's terms to the model on ``(lang, term)`` and sums per post; a tie (a
-margin of at most 1e-9) goes to NEGATIVE.
+Scoring joins a post's terms to the model once and sums per post; partial sums shrink to one row per post
+before the shuffle. A tie (a margin of at most 1e-9) goes to NEGATIVE.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stimmung.operators.features import KEY, l2_normalise
+from stimmung.functions.text import counted
 
 LABELS = ("NEGATIVE", "POSITIVE")
 TIE_MARGIN = 1e-9
+# The log-prior of a label without training posts: the other label always wins.
+NO_PRIOR = -1e300
 
 
 def _labels_col():
     return F.explode(F.array(*[F.lit(x) for x in LABELS])).alias("label")
 
 
-def class_sizes(posts: DataFrame) -> DataFrame:
-    """``lang, label, n_c, N`` for both labels, zero when a label has no posts."""
-    n = posts.groupBy("lang").agg(*[F.count_if(F.col("label") == x).alias(x) for x in LABELS])
-    return n.select("lang", (F.col("NEGATIVE") + F.col("POSITIVE")).alias("N"),
+def class_sizes(posts: DataFrame, by: Sequence[str] = ("lang",)) -> DataFrame:
+    """``by, label, n_c, N`` for both labels, zero when a label has no posts."""
+    n = posts.groupBy(*by).agg(*[F.count_if(F.col("label") == x).alias(x) for x in LABELS])
+    return n.select(*by, (F.col("NEGATIVE") + F.col("POSITIVE")).alias("N"),
                     F.explode(F.array(*[F.struct(F.lit(x).alias("label"), F.col(x).alias("n_c")) for x in LABELS]))
-                    .alias("c")).select("lang", "c.label", "c.n_c", "N")
+                    .alias("c")).select(*by, "c.label", "c.n_c", "N")
 
 
 def _safe_ln(c):
     return F.when(c > 0, F.ln(c))
 
 
-def fit_multinomial(weights: DataFrame, posts: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Multinomial model from weighted term rows ``(key, lang, label, term, w)``.
+def fit_multinomial(weights: DataFrame, posts: DataFrame, alpha: float = 1.0,
+                    by: Sequence[str] = ("lang",)) -> DataFrame:
+    """Multinomial model from weighted term rows ``(by, label, term, w)``.
 
-    ``posts`` holds one row per training post (``lang, label``) for the priors. One output
-    row per language, label and vocabulary term, including terms absent from that label.
+    ``posts`` holds one row per training post (``by, label``) for the priors. One output
+    row per group, label and vocabulary term, including terms absent from that label.
     """
-    s_ct = weights.groupBy("lang", "label", "term").agg(F.sum("w").alias("S_ct"))
-    vocab = weights.select("lang", "term").distinct()
-    v = vocab.groupBy("lang").agg(F.count("*").alias("V"))
-    s_c = s_ct.groupBy("lang", "label").agg(F.sum("S_ct").alias("S_c"))
-    sizes = class_sizes(posts)
-    grid = vocab.select("lang", "term", _labels_col())
-    m = (grid.join(s_ct, ["lang", "label", "term"], "left")
-             .join(sizes, ["lang", "label"]).join(v, "lang").join(s_c, ["lang", "label"], "left"))
+    by = list(by)
+    s_ct = weights.groupBy(*by, "term").agg(
+        *[F.coalesce(F.sum(F.when(F.col("label") == x, F.col("w"))), F.lit(0.0)).alias(x) for x in LABELS])
+    totals = s_ct.groupBy(*by).agg(F.count("*").alias("V"), *[F.sum(x).alias(f"all_{x}") for x in LABELS])
+    stats = class_sizes(posts, by).join(totals, by)
+    s_c = F.when(F.col("label") == LABELS[0], F.col(f"all_{LABELS[0]}")).otherwise(F.col(f"all_{LABELS[1]}"))
+    stats = stats.select(*by, "label", "V", s_c.alias("S_c"), _safe_ln(F.col("n_c") / F.col("N")).alias("log_prior"))
+    sums = s_ct.select(*by, "term", F.explode(F.array(*[
+        F.struct(F.lit(x).alias("label"), F.col(x).alias("S_ct")) for x in LABELS])).alias("s"))
+    m = sums.select(*by, "term", "s.label", "s.S_ct").join(stats, [*by, "label"])
     a = F.lit(float(alpha))
-    return m.select(
-        "lang", "label", "term",
-        F.ln((F.coalesce("S_ct", F.lit(0.0)) + a) / (F.coalesce("S_c", F.lit(0.0)) + a * F.col("V"))).alias("log_prob"),
-        _safe_ln(F.col("n_c") / F.col("N")).alias("log_prior"),
-    )
+    return m.select(*by, "label", "term",
+                    F.ln((F.col("S_ct") + a) / (F.col("S_c") + a * F.col("V"))).alias("log_prob"), "log_prior")
+
+
+def _per_label(model: DataFrame, group: Sequence[str], value: Column, prefix: str) -> DataFrame:
+    return model.groupBy(*group).agg(
+        *[F.max(F.when(F.col("label") == x, value)).alias(f"{prefix}_{x}") for x in LABELS])
 
 
-def predict_multinomial(tf_rows: DataFrame, posts: DataFrame, model: DataFrame,
-                        key: Sequence[str] = KEY) -> DataFrame:
+def score_multinomial(posts: DataFrame, model: DataFrame, keep: Sequence[str],
+                      by: Sequence[str] = ("lang",)) -> DataFrame:
     """Score posts with a multinomial model.
 
-    ``tf_rows`` are ``(key, lang, term, tf)``; terms outside the model's vocabulary are dropped
-    before L2 normalisation. ``posts`` has one row per post to score (``key, lang``). Adds
-    ``known`` and ``predicted``; posts without known terms are scored by the priors alone.
+    ``posts`` has one row per post with ``terms``; ``keep`` names the columns to return, which must tell the
+    posts apart and include ``by``. Terms outside the model's vocabulary are dropped before a post's weights
+    are normalised. Adds ``known`` (a term was kept), ``score_POSITIVE``, ``score_NEGATIVE`` and
+    ``predicted``. Posts without known terms are scored by the priors alone.
     """
-    pivot = model.groupBy("lang", "term").agg(
-        *[F.max(F.when(F.col("label") == x, F.col("log_prob"))).alias(f"lp_{x}") for x in LABELS])
-    kept = tf_rows.join(pivot, ["lang", "term"])
-    kept = l2_normalise(kept, "tf", "w", key)
-    sums = kept.groupBy(*key).agg(*[F.sum(F.col("w") * F.col(f"lp_{x}")).alias(f"s_{x}") for x in LABELS])
-    priors = model.groupBy("lang").agg(
-        *[F.max(F.when(F.col("label") == x, F.col("log_prior"))).alias(f"pr_{x}") for x in LABELS])
-    scored = posts.join(sums, list(key), "left").join(priors, "lang", "left")
-    return scored.withColumns({
-        "known": F.col("s_POSITIVE").isNotNull(),
-        "predicted": decide(F.coalesce("pr_POSITIVE", F.lit(-1e300)) + F.coalesce("s_POSITIVE", F.lit(0.0)),
-                            F.coalesce("pr_NEGATIVE", F.lit(-1e300)) + F.coalesce("s_NEGATIVE", F.lit(0.0))),
-    }).drop(*[f"{p}_{x}" for p in ("s", "pr") for x in LABELS])
+    by = list(by)
+    logs = _per_label(model, [*by, "term"], F.col("log_prob"), "lp")
+    priors = _per_label(model, by, F.col("log_prior"), "prior")
+    rows = posts.select(*keep, F.inline_outer(counted("terms"))).join(logs, [*by, "term"], "left")
+    squares = F.sum(F.when(F.col("lp_POSITIVE").isNotNull(), F.col("tf") * F.col("tf")))
+    sums = rows.groupBy(*keep).agg(squares.alias("_squares"),
+                                   *[F.sum(F.col("tf") * F.col(f"lp_{x}")).alias(f"_s_{x}") for x in LABELS])
+    scored = sums.join(priors, by, "left")
+    scores = {x: (F.coalesce(f"prior_{x}", F.lit(NO_PRIOR))
+                  + F.coalesce(F.col(f"_s_{x}") / F.sqrt("_squares"), F.lit(0.0))).alias(f"score_{x}") for x in LABELS}
+    out = scored.select(*keep, F.col("_squares").isNotNull().alias("known"), *scores.values())
+    return out.withColumn("predicted", decide(F.col("score_POSITIVE"), F.col("score_NEGATIVE")))
 
 
 def decide(score_pos, score_neg):
@@ -91,7 +98,7 @@ def decide(score_pos, score_neg):
 
 
 def fit_bernoulli(presence: DataFrame, posts: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Presence/absence model from ``(key, lang, label, term)`` rows of distinct present terms."""
+    """Presence/absence model from ``(lang, label, term)`` rows, one per post and distinct present term."""
     df_ct = presence.groupBy("lang", "label", "term").agg(F.count("*").alias("df_ct"))
     vocab = presence.select("lang", "term").distinct()
     sizes = class_sizes(posts)
@@ -105,21 +112,19 @@ def fit_bernoulli(presence: DataFrame, posts: DataFrame, smoothing: float = 0.5)
     )
 
 
-def predict_bernoulli(presence: DataFrame, posts: DataFrame, model: DataFrame,
-                      key: Sequence[str] = KEY) -> DataFrame:
-    """Score posts that have at least one vocabulary term with a Bernoulli model.
+def predict_bernoulli(posts: DataFrame, model: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Score posts with a Bernoulli model.
 
-    ``presence`` holds distinct ``(key, lang, term)`` rows; posts without a vocabulary term
-    give no row.
+    ``posts`` has one row per post with ``terms``; ``keep`` names the columns to return, which must tell the
+    posts apart and include ``lang``. Adds ``predicted``, null for posts without a vocabulary term.
     """
-    pivot = model.groupBy("lang", "term").agg(
-        *[F.max(F.when(F.col("label") == x, F.col("log_p") - F.col("log_not_p"))).alias(f"d_{x}") for x in LABELS])
+    present = _per_label(model, ["lang", "term"], F.col("log_p") - F.col("log_not_p"), "d")
     base = model.groupBy("lang").agg(
         *[(F.max(F.when(F.col("label") == x, F.col("log_prior")))
            + F.sum(F.when(F.col("label") == x, F.col("log_not_p")))).alias(f"b_{x}") for x in LABELS])
-    hits = presence.join(pivot, ["lang", "term"])
-    sums = hits.groupBy(*key).agg(*[F.sum(f"d_{x}").alias(f"s_{x}") for x in LABELS])
-    scored = posts.join(sums, list(key)).join(base, "lang")
-    return scored.withColumn("predicted", decide(F.col("b_POSITIVE") + F.col("s_POSITIVE"),
-                                                 F.col("b_NEGATIVE") + F.col("s_NEGATIVE"))
-                             ).drop(*[f"{p}_{x}" for p in ("s", "b") for x in LABELS])
+    rows = posts.select(*keep, F.explode_outer(F.array_distinct("terms")).alias("term"))
+    sums = rows.join(present, ["lang", "term"], "left").groupBy(*keep).agg(
+        *[F.sum(f"d_{x}").alias(f"_s_{x}") for x in LABELS])
+    winner = decide(F.col("b_POSITIVE") + F.col("_s_POSITIVE"), F.col("b_NEGATIVE") + F.col("_s_NEGATIVE"))
+    return sums.join(base, "lang", "left").select(
+        *keep, F.when(F.col("_s_POSITIVE").isNotNull(), winner).alias("predicted"))

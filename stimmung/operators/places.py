@@ -12,21 +12,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stimmung.functions.places import address_country, city_key, city_key_dotted
-from stimmung.operators.small import collect_parameter
+from stimmung.functions.places import address_country, city_key, city_key_dotted, distance_km, strip_text
 
 POLAR = ("POSITIVE", "NEGATIVE")
 SWISS = "Suisse"
 
 
-def alias_names(aliases: DataFrame, dotted: bool = False) -> list[str]:
-    """Country names to drop as city keys. The dotted key variant skips names with
-    ``in_dotted`` false (a real town shares its name with a canton)."""
-    if dotted:
-        aliases = aliases.where(F.col("in_dotted"))
-    return [r["name"] for r in collect_parameter(aliases.select("name"))]
-
-
 def alias_table(aliases: DataFrame, dotted: bool = False) -> DataFrame:
     """Country names to drop as city keys, as a one-column table ``city``; joined, it needs no
     round trip through the Spark driver and no size limit."""
@@ -112,13 +103,30 @@ def swiss_coordinates(gazetteer: DataFrame, country: str = SWISS) -> DataFrame:
         "city", "place_id", "latitude", "longitude", "country")
 
 
-def union_coordinates(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Pool two coordinate tables ``(city, latitude, longitude)`` into one row per city; a city
-    in both keeps the row of ``first``."""
-    cols = ["city", "latitude", "longitude"]
-    a = first.select(*cols).dropDuplicates(["city"])
-    b = second.select(*cols).dropDuplicates(["city"]).join(a.select("city"), "city", "left_anti")
-    return a.unionByName(b)
+def kept_swiss_cities(gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``city, latitude, longitude`` of the Swiss city keys that cleaning keeps."""
+    coords = swiss_coordinates(gazetteer).select("city", "latitude", "longitude")
+    return drop_blank_city(drop_country_names(coords, alias_table(aliases)))
+
+
+def pool_coordinates(saved: DataFrame, country: str = SWISS) -> DataFrame:
+    """Pool saved lookups ``(city, latitude, longitude, country)`` into one position per city of ``country``.
+
+    The position found most often wins; ties go to the lower latitude, then the lower longitude. Failed lookups
+    and namesakes abroad are left out. ``lookups`` and ``agreeing`` count rows, ``positions`` distinct
+    positions, and ``farthest_km`` is the greatest distance from the chosen position to another.
+    """
+    rows = saved.select(strip_text("city").alias("city"), "latitude", "longitude", strip_text("country").alias("country"))
+    found = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("latitude", "longitude")]
+    rows = rows.where((F.col("city") != "") & (F.col("country") == country) & found[0] & found[1])
+    pairs = rows.groupBy("city", "latitude", "longitude").agg(F.count("*").alias("n"))
+    chosen = pairs.groupBy("city").agg(
+        F.min(F.struct(F.negative("n").alias("n"), "latitude", "longitude")).alias("best"),
+        F.sum("n").alias("lookups"), F.count("*").alias("positions"))
+    far = pairs.join(chosen, "city").groupBy("city", "best", "lookups", "positions").agg(F.max(
+        distance_km("best.latitude", "best.longitude", "latitude", "longitude")).alias("farthest_km"))
+    return far.select("city", "best.latitude", "best.longitude", "lookups", F.negative("best.n").alias("agreeing"),
+                      "positions", "farthest_km")
 
 
 def attach_coordinates(df: DataFrame, coords: DataFrame, how: str = "inner") -> DataFrame:

@@ -65,14 +65,17 @@ def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 def duplicate_ids(df: DataFrame) -> DataFrame:
     """Ids on two or more rows of a source, with their rows, files and distinct versions.
 
-    A null ``_source`` counts as a version; wrapping it in an array keeps it countable.
+    A null ``_source`` counts as a version. Versions and files are made distinct apart from each other, so a
+    record's text is shuffled once, by its whole content, and an id on very many rows is no hot key.
     """
-    agg = df.groupBy("source", "_id").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("file_name").alias("files"),
-        F.count_distinct(F.array("_source")).alias("versions"),
-    )
-    return agg.where(F.col("rows") > 1).select("source", F.col("_id").alias("id"), "rows", "files", "versions")
+    key = ["source", F.col("_id").alias("id")]
+    versions = df.groupBy(*key, "_source").agg(F.count("*").alias("rows")).select(
+        "source", "id", "rows", F.lit(0).alias("files"), F.lit(1).alias("versions"))
+    files = df.select(*key, "file_name").distinct().select(
+        "source", "id", F.lit(0).alias("rows"), F.lit(1).alias("files"), F.lit(0).alias("versions"))
+    sums = versions.unionByName(files).groupBy("source", "id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("rows", "files", "versions")])
+    return sums.where(F.col("rows") > 1)
 
 
 def harvest_profile(df: DataFrame) -> DataFrame:

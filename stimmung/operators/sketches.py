@@ -1,16 +1,7 @@
-"""Bounded-memory summaries: approximate distinct counts and heavy hitters.
-
-Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982), which are mergeable
-(Agarwal et al., 2012): each task folds its Arrow batches into at most ``k`` counters per
-group, and summaries from all tasks are added up by an ordinary aggregation. Every estimate
-undercounts by at most ``n / (k + 1)`` and never overcounts.
-"""
+"""Bounded-memory summaries: approximate distinct counts and heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +11,17 @@ def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.
     return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(f"distinct_{column}"))
 
 
-def _fold(summary: pd.Series, batch: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(batch, fill_value=0) if len(summary) else batch
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
-
-
-def _misra_gries(k: int, group: str, item: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[object, pd.Series] = {}
-        for pdf in batches:
-            for g, part in pdf.groupby(group, sort=False, dropna=False):
-                counts = part[item].value_counts(dropna=False).astype("int64")
-                summaries[g] = _fold(summaries.get(g, pd.Series(dtype="int64")), counts, k)
-        for g, s in summaries.items():
-            yield pd.DataFrame({group: g, item: s.index.astype(object), "weight": s.to_numpy("int64")})
-    return run
-
-
-def heavy_hitters(df: DataFrame, group: str, item: str, support: float = 0.01, k: int = 999) -> DataFrame:
-    """Items holding at least ``support`` of their group's rows, with estimated counts.
+def heavy_hitters(df: DataFrame, group: str, item: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Items holding at least ``support`` of their group's rows, with estimated counts, in one pass.
 
-    With ``k`` counters per group and task, estimates are within ``n / (k + 1)`` of the exact
-    count. Items are reported when the estimate reaches ``0.75 * support * n``: every item at
-    or above ``support`` is then reported, and none below half of it.
+    Each task keeps a frequent-items sketch of at most ``tracked`` items per group; sketches merge in an
+    ordinary aggregation. Estimates are within ``4 n / tracked`` of the exact count. Items are reported from
+    ``0.75 * support * n`` on: every item at or above ``support`` then is, and none below half of it.
     """
-    pairs = df.select(group, item)
-    schema = f"{group} string, {item} string, weight long"
-    partial = pairs.mapInPandas(_misra_gries(k, group, item), schema)
-    estimates = partial.groupBy(group, item).agg(F.sum("weight").alias("estimated_count"))
-    totals = pairs.groupBy(group).agg(F.count("*").alias("_n"))
-    out = estimates.join(totals, group)
-    return (out.where(F.col("estimated_count") >= F.lit(0.75 * support) * F.col("_n"))
-               .select(group, item, "estimated_count"))
+    most = int(2 / support)
+    found = df.groupBy(group).agg(
+        F.count("*").alias("_n"),
+        F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked)).alias("_top"))
+    rows = found.select(group, "_n", F.inline("_top").alias("item", "estimated_count"))
+    return rows.where(F.col("estimated_count") >= F.lit(0.75 * support) * F.col("_n")).select(
+        group, F.col("item").alias(item), "estimated_count")

@@ -1,14 +1,14 @@
-"""Post cleaning for the classifier, one job over the posts table per step.
+"""Post cleaning for the classifier, as joins of post words with word tables of any size.
 
 1. ``tokenize`` -- tweet tokens: handles removed, URLs, hashtags and emoticons kept whole.
-2. ``filter_tokens`` -- handles removed, white-space tokens; stop words of *both* French and
-   German (case-sensitive), one-character tokens and URLs with a path dropped. Filtering
-   happens before lower-casing, so ``Le`` and ``#le`` survive while ``le`` goes.
-3. ``stem_tokens`` -- ``#`` removed, lower-cased, then the longest matching suffix rule of the
-   post's language applied; tokens left empty are dropped.
-
-Stop words and suffix rules are small parameter tables; they are inlined as literal arrays
-after a size check, so every step is a map-only stage of JVM expressions.
+2. ``filter_tokens`` -- handles removed, white-space tokens; listed stop words (case-sensitive), one-character
+   tokens and URLs with a path dropped. Filtering happens before lower-casing, so ``Le`` and ``#le``
+   survive while ``le`` goes.
+3. ``clean_posts`` -- then ``#`` removed, lower-cased and stemmed; words left empty are dropped.
+
+Stems come from a table ``(lang, word, stem)``: a ready one, or the one ``rule_stems`` derives by applying
+suffix rules once to each distinct word. Spark broadcasts the word tables while they are small and shuffles
+words by value otherwise. A post's words meet again in one aggregation by post.
 """
 
 from __future__ import annotations
@@ -19,78 +19,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stimmung.functions.text import is_url_with_path, remove_handles, tweet_tokens, whitespace_tokens
-from stimmung.operators.small import collect_parameter
 
 CLEANED_LANGS = ("fr", "de")
 
 
-def stop_words(stopword_list: DataFrame, langs: Sequence[str] = CLEANED_LANGS) -> list[str]:
-    rows = collect_parameter(stopword_list.where(F.col("lang").isin(*langs)).select("word").distinct())
-    return sorted(r["word"] for r in rows)
+def tokenize(df: DataFrame, text: str = "main", out: str = "tokens") -> DataFrame:
+    return df.withColumn(out, tweet_tokens(text))
 
 
-def suffix_rules(stem_rules: DataFrame) -> list[tuple[str, str, str, int]]:
-    """Rules as ``(lang, suffix, replacement, min_stem)``, longest suffix first per language."""
-    rows = collect_parameter(stem_rules.select("lang", "suffix", "replacement", "min_stem").distinct())
-    rules = [(r["lang"], r["suffix"], r["replacement"] or "", int(r["min_stem"])) for r in rows]
-    return sorted(rules, key=lambda r: (r[0], -len(r[1]), r[1]))
+def stop_words(stopword_list: DataFrame, langs: Sequence[str] = CLEANED_LANGS) -> DataFrame:
+    """The distinct stop words of the given languages together, as a one-column table ``token``."""
+    return stopword_list.where(F.col("lang").isin(*langs)).select(F.col("word").alias("token")).distinct()
 
 
-def tokenize(df: DataFrame, text: str = "main", out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, tweet_tokens(text))
+def plain_word(token: str | Column) -> Column:
+    """A token without ``#``, in lower case: the form that stem tables list."""
+    return F.lower(F.replace(F.col(token) if isinstance(token, str) else token, F.lit("#"), F.lit("")))
 
 
-def kept_tokens(text: Column, words: Sequence[str]) -> Column:
-    """White-space tokens of a text after removing handles, without stop words, one-character
-    tokens and URLs with a path; order and repeats kept."""
-    toks = whitespace_tokens(remove_handles(text))
-    words = list(words)
-    return F.filter(toks, lambda t: ~t.isin(*words) & (F.length(t) > 1) & ~is_url_with_path(t))
+def _words(posts: DataFrame, words: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
+    """``keep, at, token``: each token that stays, by place; one row with a null token for each token that goes
+    and for posts without any, so no post is lost."""
+    candidates = F.filter(whitespace_tokens(remove_handles(text)), lambda t: (F.length(t) > 1) & ~is_url_with_path(t))
+    rows = posts.select(*keep, F.posexplode_outer(candidates).alias("at", "token"))
+    marked = rows.join(words.select("token", F.lit(True).alias("_stop")), "token", "left")
+    return marked.select(*keep, "at", F.when(F.col("_stop").isNull(), F.col("token")).alias("token"))
 
 
-def filter_tokens(df: DataFrame, words: Sequence[str], text: str = "main", out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, kept_tokens(F.col(text), words))
+def _in_order(*values: str) -> Column:
+    """The structs ``(at, values...)`` of a post's remaining tokens, by place."""
+    return F.array_sort(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("at", *values))))
 
 
-def stem_word(t: Column, lang: Column, rules: Sequence[tuple[str, str, str, int]]) -> Column:
-    """Longest applicable suffix rule of ``lang`` applied to the lower-cased word ``t``.
+def filter_tokens(posts: DataFrame, words: DataFrame, keep: Sequence[str], text: str = "main") -> DataFrame:
+    """``keep, tokens``: each post's tokens without the stop words in ``words``; order and repeats kept.
+    ``keep`` must tell the posts apart."""
+    kept = _words(posts, words, keep, text).groupBy(*keep).agg(_in_order("token").alias("_kept"))
+    return kept.select(*keep, F.col("_kept.token").alias("tokens"))
 
-    One flat ``CASE`` per language with its rules longest suffix first: the first rule whose
-    suffix ends the word and leaves ``min_stem`` characters wins.
-    """
-    n = F.length(t)
-    out = None
-    for language in sorted({r[0] for r in rules}):
-        chain = None
-        for _, suffix, replacement, min_stem in [r for r in rules if r[0] == language]:
-            k = len(suffix)
-            fits = t.endswith(F.lit(suffix)) & (n - k >= min_stem)
-            stemmed = F.concat(F.substring(t, F.lit(1), n - k), F.lit(replacement))
-            chain = F.when(fits, stemmed) if chain is None else chain.when(fits, stemmed)
-        chain = chain.otherwise(t)
-        out = F.when(lang == language, chain) if out is None else out.when(lang == language, chain)
-    return t if out is None else out.otherwise(t)
-
-
-def stem_column(tokens: Column, lang: Column, rules: Sequence[tuple[str, str, str, int]]) -> Column:
-    """Strip ``#``, lower-case and stem each token; tokens left empty are dropped.
-
-    Lower-casing is its own pass so the stemmer refers to a bound lambda variable instead of
-    recomputing the lowered token in every branch.
-    """
-    lowered = F.transform(tokens, lambda tok: F.lower(F.replace(tok, F.lit("#"), F.lit(""))))
-    return F.filter(F.transform(lowered, lambda t: stem_word(t, lang, rules)), lambda t: t != "")
 
+def word_counts(posts: DataFrame, words: DataFrame, text: str = "main") -> DataFrame:
+    """``lang, word, occurrences`` of the lower-cased words that cleaning keeps, over all posts."""
+    rows = _words(posts, words, ["lang"], text).select("lang", plain_word("token").alias("word"))
+    return rows.where(F.col("word") != "").groupBy("lang", "word").agg(F.count("*").alias("occurrences"))
 
-def stem_tokens(df: DataFrame, rules: Sequence[tuple[str, str, str, int]], tokens: str = "tokens",
-                out: str = "stems") -> DataFrame:
-    return df.withColumn(out, stem_column(F.col(tokens), F.col("lang"), rules))
 
+def rule_stems(words: DataFrame, rules: DataFrame) -> DataFrame:
+    """``lang, word, stem`` for each of the distinct ``words (lang, word)`` that a suffix rule changes.
 
-def clean_posts(df: DataFrame, words: Sequence[str], rules: Sequence[tuple[str, str, str, int]],
+    Of the language's rules whose suffix ends the word and leaves ``min_stem`` characters before it, the one
+    with the longest suffix applies. Each word is joined by its endings, up to the longest suffix listed.
+    """
+    longest = rules.agg(F.max(F.length("suffix"))).first()[0] or 0
+    n = F.length("word")
+    sizes = F.sequence(F.lit(0), F.least(n, F.lit(longest)))
+    ends = words.select("lang", "word", F.explode(sizes).alias("cut")).select(
+        "lang", "word", "cut", F.substr("word", n - F.col("cut") + 1, F.col("cut")).alias("suffix"))
+    fits = ends.join(rules, ["lang", "suffix"]).where(n - F.col("cut") >= F.col("min_stem"))
+    best = fits.groupBy("lang", "word").agg(F.max(F.struct("cut", F.coalesce("replacement", F.lit("")).alias("new"))).alias("r"))
+    return best.select("lang", "word", F.concat(F.substr("word", F.lit(1), n - F.col("r.cut")), "r.new").alias("stem"))
+
+
+def clean_posts(posts: DataFrame, words: DataFrame, stems: DataFrame, keep: Sequence[str],
                 text: str = "main") -> DataFrame:
-    """Filter, strip hashes, lower-case and stem; keeps ``tokens`` (filtered), ``stems`` and the
-    space-joined ``text``. Posts left without tokens survive with an empty text."""
-    out = filter_tokens(df, words, text)
-    out = stem_tokens(out, rules)
+    """``keep`` with ``tokens`` (filtered), ``stems`` and their space-joined ``text``.
+
+    ``stems (lang, word, stem)`` lists each word once; words it lacks stay as they are. ``keep`` must tell the
+    posts apart and include ``lang``. Posts left without tokens survive with an empty text.
+    """
+    rows = _words(posts, words, keep, text).withColumn("word", plain_word("token"))
+    stemmed = rows.join(stems, ["lang", "word"], "left").withColumn("stem", F.coalesce("stem", "word"))
+    kept = stemmed.groupBy(*keep).agg(_in_order("token", "stem").alias("_kept"))
+    out = kept.select(*keep, F.col("_kept.token").alias("tokens"),
+                      F.filter("_kept.stem", lambda s: s != "").alias("stems"))
     return out.withColumn("text", F.array_join("stems", " "))

@@ -9,9 +9,10 @@ short tokens and URLs removed, hashes stripped, stemmed) for the tuned relabelle
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stimmung.functions.calendar import month_name
@@ -23,7 +24,7 @@ from stimmung.operators.counting import count_location_sentiment
 from stimmung.operators.model_search import ModelSearch, held_out_flag
 from stimmung.operators.ranking import ordinal
 from stimmung.schemas import LOCATION_COUNT
-from stimmung.session import cut_lineage, scratch_path, spread
+from stimmung.session import cut_lineage, scratch_path
 from stimmung.sources import sinks
 from stimmung.sources.tables import POST_KEY, read_table, tweets
 
@@ -33,15 +34,25 @@ POLAR = ("POSITIVE", "NEGATIVE")
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
 
 
+POST = [*KEY, "_id", "file_name", "lang"]
+
+
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """French and German tweets with their post key, spread over the cores for the text work."""
-    return spread(tweets(spark, tables_dir, keyed=True).where(F.col("lang").isin(*LANGS)))
+    """French and German tweets with their post key."""
+    return tweets(spark, tables_dir, keyed=True).where(F.col("lang").isin(*LANGS))
+
+
+def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TX.stop_words(read_table(spark, tables_dir, "stopword_list"))
 
 
-def _params(spark: SparkSession, tables_dir: str):
-    words = TX.stop_words(read_table(spark, tables_dir, "stopword_list"))
-    rules = TX.suffix_rules(read_table(spark, tables_dir, "stem_rules"))
-    return words, rules
+def cleaned(spark: SparkSession, tables_dir: str, p: DataFrame, keep, stems: DataFrame | None = None) -> DataFrame:
+    """Posts cleaned with the project's stop words and with ``stems``, or else with its suffix rules."""
+    words = stop_words(spark, tables_dir)
+    if stems is None:
+        rules = read_table(spark, tables_dir, "stem_rules")
+        stems = TX.rule_stems(TX.word_counts(p, words).select("lang", "word"), rules)
+    return TX.clean_posts(p, words, stems, keep)
 
 
 # ---- text -------------------------------------------------------------------------------
@@ -54,22 +65,21 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """White-space tokens without stop words, one-character tokens and URLs with a path."""
-    words = TX.stop_words(read_table(spark, tables_dir, "stopword_list"))
-    return TX.filter_tokens(posts(spark, tables_dir), words).select("_id", "file_name", "lang", "tokens")
+    p = TX.filter_tokens(posts(spark, tables_dir), stop_words(spark, tables_dir), POST)
+    return p.select("_id", "file_name", "lang", "tokens")
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filtered tokens with hashes stripped, lower-cased and suffix-stemmed, and their joined text."""
-    words, rules = _params(spark, tables_dir)
-    c = TX.clean_posts(posts(spark, tables_dir), words, rules)
+    c = cleaned(spark, tables_dir, posts(spark, tables_dir), POST)
     return c.select("_id", "file_name", "lang", "stems", "text")
 
 
-def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every French and German post cleaned once: filtered tokens, stems and the joined text."""
-    words, rules = _params(spark, tables_dir)
-    c = TX.clean_posts(posts(spark, tables_dir), words, rules)
-    return c.select("_id", "file_name", "lang", "sentiment", "month_num", "source_location", "tokens", "stems", "text")
+def clean_posts(spark: SparkSession, tables_dir: str, stems: DataFrame | None = None) -> DataFrame:
+    """Every French and German post cleaned once: filtered tokens, stems and the joined text. A table
+    ``stems (lang, word, stem)`` takes the place of the suffix rules."""
+    c = cleaned(spark, tables_dir, posts(spark, tables_dir), [*POST, "sentiment", "month_num", "source_location"], stems)
+    return c.drop(*KEY)
 
 
 # ---- raw-term features and simple models -------------------------------------------------
@@ -116,77 +126,79 @@ def presence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_term_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each NEUTRAL post has a term seen in labelled posts of its language."""
-    neutral = _with_terms(posts(spark, tables_dir)).where(F.col("sentiment") == "NEUTRAL")
-    flags = FT.known_term_flags(neutral, _raw_vocabulary(spark, tables_dir))
+    flags = FT.known_term_flags(_neutral(spark, tables_dir), _raw_vocabulary(spark, tables_dir))
     return flags.select("_id", "file_name", "lang", "known")
 
 
-def _multinomial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lab = _labelled(spark, tables_dir)
-    tf = FT.term_frequencies(lab, ["lang", "label"])
-    return NB.fit_multinomial(FT.l2_normalise(tf, "tf", "w"), lab, alpha=1.0)
+def _neutral(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _with_terms(posts(spark, tables_dir)).where(F.col("sentiment") == "NEUTRAL")
+
+
+def multinomial_model(labelled: DataFrame) -> DataFrame:
+    """The multinomial model of labelled posts (``label``, ``terms``, the latter not empty)."""
+    return NB.fit_multinomial(FT.unit_weights(labelled, ["lang", "label"]), labelled, alpha=1.0)
+
+
+def store_model(model: DataFrame, out: str) -> DataFrame:
+    """Store a multinomial model, by language, and return it as read back."""
+    model.write.mode("errorifexists").partitionBy("lang").parquet(out)
+    return load_model(model.sparkSession, out)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("label string, term string, log_prob double, log_prior double, lang string").parquet(path)
 
 
 def fit_multinomial_nb(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Multinomial Naive Bayes log-probabilities and priors per language, stored as a table."""
-    model = _multinomial(spark, tables_dir)
-    path = out or scratch_path(spark, "multinomial-model")
-    model.write.mode("errorifexists").partitionBy("lang").parquet(path)
-    return spark.read.parquet(path).select("lang", "label", "term", "log_prob", "log_prior")
+    model = store_model(multinomial_model(_labelled(spark, tables_dir)), out or scratch_path(spark, "multinomial-model"))
+    return model.select("lang", "label", "term", "log_prob", "log_prior")
 
 
 def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial predictions for every NEUTRAL post, and whether it had a known term."""
-    model = cut_lineage(_multinomial(spark, tables_dir))
-    neutral = _with_terms(posts(spark, tables_dir)).where(F.col("sentiment") == "NEUTRAL")
-    tf = FT.term_frequencies(neutral, ["lang"])
-    out = NB.predict_multinomial(tf, neutral.select(*KEY, "_id", "file_name", "lang"), model)
-    return out.select("_id", "file_name", "lang", "predicted", "known")
-
+    model = fit_multinomial_nb(spark, tables_dir)
+    return NB.score_multinomial(_neutral(spark, tables_dir), model, POST).select(
+        "_id", "file_name", "lang", "predicted", "known")
 
-def _presence(df: DataFrame, keep) -> DataFrame:
-    return df.select(*KEY, *keep, F.explode(F.array_distinct("terms")).alias("term"))
 
-
-def _bernoulli(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bernoulli_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = _labelled(spark, tables_dir)
-    return NB.fit_bernoulli(_presence(lab, ["lang", "label"]), lab, smoothing=0.5)
+    present = lab.select("lang", "label", F.explode(F.array_distinct("terms")).alias("term"))
+    return NB.fit_bernoulli(present, lab, smoothing=0.5)
 
 
 def fit_bernoulli_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence/absence Naive Bayes per language with add-half smoothing."""
-    return _bernoulli(spark, tables_dir)
-
-
-def _bernoulli_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = cut_lineage(_bernoulli(spark, tables_dir))
-    neutral = _with_terms(posts(spark, tables_dir)).where(F.col("sentiment") == "NEUTRAL")
-    return NB.predict_bernoulli(_presence(neutral, ["lang"]), neutral.select(*KEY, "_id", "file_name", "lang"),
-                                model)
+    return bernoulli_model(spark, tables_dir)
 
 
 def relabel_bernoulli(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bernoulli predictions for NEUTRAL posts that contain a vocabulary term."""
-    return _bernoulli_predictions(spark, tables_dir).select("_id", "file_name", "lang", "predicted")
+    model = cut_lineage(bernoulli_model(spark, tables_dir))
+    scored = NB.predict_bernoulli(_neutral(spark, tables_dir), model, POST)
+    return scored.where(F.col("predicted").isNotNull()).select("_id", "file_name", "lang", "predicted")
 
 
 def bernoulli_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location counts after relabelling NEUTRAL posts with the Bernoulli model."""
-    p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS))
-    pred = _bernoulli_predictions(spark, tables_dir).select(*KEY, "predicted")
-    relabelled = p.join(pred, KEY, "left").withColumn("sentiment", F.coalesce("predicted", "sentiment"))
-    return count_location_sentiment(relabelled, ("lang", "month_num")).select(
+    model = cut_lineage(bernoulli_model(spark, tables_dir))
+    where = ["lang", "month_num", "source_location"]
+    new = NB.predict_bernoulli(_neutral(spark, tables_dir), model, [*KEY, *where])
+    new = new.select(*where, F.coalesce("predicted", F.lit("NEUTRAL")).alias("sentiment"))
+    polar = posts(spark, tables_dir).where(F.col("sentiment").isin(*POLAR)).select(*where, "sentiment")
+    return count_location_sentiment(polar.unionByName(new), ("lang", "month_num")).select(
         "lang", F.col("month_num").cast("int"), "source_location", "sentiment", "count")
 
 
 # ---- training set and split ----------------------------------------------------------------
-def balanced_rows(p: DataFrame, has_terms: str | None = None) -> DataFrame:
+def balanced_rows(p: DataFrame, has_terms: str | None = None, ties: Sequence[Column] = ()) -> DataFrame:
     """All NEGATIVE posts and the earliest POSITIVE ones, as many as there are negatives per
     language, in the order (month, day, file part, file name, id); then posts without raw
     terms are dropped. Positives are ranked inside each file, offsets come from file counts.
 
     ``has_terms`` names a boolean column that already says whether a post has raw terms;
-    without it the terms are computed from ``main``.
+    without it the terms are computed from ``main``. ``ties`` orders positives equal in all of the above.
     """
     polar = p.where(F.col("sentiment").isin(*POLAR))
     if has_terms is None:
@@ -194,7 +206,7 @@ def balanced_rows(p: DataFrame, has_terms: str | None = None) -> DataFrame:
         has_terms = "_has_terms"
     n_neg = polar.groupBy("lang").agg(F.count_if(F.col("sentiment") == "NEGATIVE").alias("_n_neg"))
     pos = ordinal(polar.where(F.col("sentiment") == "POSITIVE"), ["lang"],
-                  ["month_num", "day", "file_part", "file_name"], ["_id", *KEY], out="_ord")
+                  ["month_num", "day", "file_part", "file_name"], ["_id", *ties, *KEY], out="_ord")
     kept_pos = pos.join(F.broadcast(n_neg), "lang").where(F.col("_ord") <= F.col("_n_neg")).drop("_ord", "_n_neg")
     kept = polar.where(F.col("sentiment") == "NEGATIVE").unionByName(kept_pos)
     return kept.where(F.col(has_terms)).drop("_has_terms")
@@ -217,12 +229,11 @@ class Relabeller:
 
     def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 42):
         self.spark = spark
-        words, rules = _params(spark, tables_dir)
-        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS))
-        cleaned = TX.clean_posts(p, words, rules).withColumns(
-            {"clean_terms": terms("text"), "has_terms": F.size(terms("main")) > 0})
+        p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS)).withColumn(
+            "has_terms", F.size(terms("main")) > 0)
         # the post text is not needed after cleaning; keep it out of the materialised table
-        self.cleaned = cut_lineage(cleaned.drop("main", "text", "tokens", "stems"))
+        clean = cleaned(spark, tables_dir, p, [c for c in p.columns if c != "main"])
+        self.cleaned = cut_lineage(clean.withColumn("clean_terms", terms("text")).drop("text", "tokens", "stems"))
         balanced = balanced_rows(self.cleaned, "has_terms").withColumn("is_test", held_out_flag(F.col("_id"), seed))
         self.balanced = cut_lineage(balanced.withColumn("label", F.col("sentiment")).select(
             *KEY, "_id", "file_name", "lang", "label", "is_test", F.col("clean_terms").alias("terms")))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from stimmung.functions.calendar import month_name
 from stimmung.operators import counting as C
+from stimmung.operators import places as P
 from stimmung.operators import profiling as PR
 from stimmung.operators import sketches as SK
-from stimmung.schemas import LOCATION_COUNT, MESSAGE
-from stimmung.session import scratch_path
+from stimmung.plans.extract import project_source
+from stimmung.schemas import EXTRACT_FIELDS, LOCATION_COUNT, MESSAGE
+from stimmung.session import cut_lineage, scratch_path
 from stimmung.sources import sinks
-from stimmung.sources.tables import SOURCES, harvest, read_table, tweets, with_file_dates
+from stimmung.sources.tables import SOURCES, country_aliases, harvest, read_table, tweets, with_file_dates
 
 COUNTED_LANGS = ("en", "fr", "de")
+DAY_COUNTS = ("positive", "negative")
 
 
 def given_counts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +147,7 @@ def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter raw locations per language (at least 1% of its located posts), found with
-    mergeable Misra-Gries summaries in one pass."""
+    mergeable sketches in one pass."""
     t = tweets(spark, tables_dir).where(F.col("lang").isNotNull() & F.col("source_location").isNotNull())
     return SK.heavy_hitters(t, "lang", "source_location", support=0.01)
 
@@ -199,3 +202,51 @@ def tag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(s == "NEGATIVE").alias("negative"))
     share = F.try_divide(F.col("positive").cast("double"), (F.col("positive") + F.col("negative")).cast("double"))
     return agg.withColumn("positive_share", share)
+
+
+def unique_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each harvested post once, however often it was delivered, with the date of its earliest delivery.
+
+    A post is an id with one content; ids are not reliable, so contents that share an id all stay and
+    ``versions`` says how many there are. Written by source and month and returned as read back.
+    """
+    content = [name for name, _ in EXTRACT_FIELDS]
+    rows = reduce(lambda a, b: a.unionByName(b), [project_source(harvest(spark, tables_dir, s), s) for s in SOURCES])
+    once = cut_lineage(rows.groupBy("source", "id", *content).agg(
+        F.min(F.struct("month_num", "day", "file_part")).alias("first"), F.count("*").alias("deliveries")))
+    # few ids carry several contents, so only those are joined back
+    several = once.groupBy("source", "id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+    posts = once.join(several, ["source", "id"], "left").select(
+        "source", "id", "first.*", *content, "deliveries", F.coalesce("versions", F.lit(1)).cast("long").alias("versions"))
+    path = out or scratch_path(spark, "unique-posts")
+    sinks.write_partitioned_dataset(posts, path, ["source", "month_num"])
+    return spark.read.schema(posts.schema).parquet(path).select(*posts.columns)
+
+
+def store_day_counts(posts: DataFrame, aliases: DataFrame, path: str) -> None:
+    """Count polar posts per city key and day and store them by day. A day that is delivered again replaces its
+    own counts only, so each day given must be complete."""
+    per_location = posts.where(F.col("sentiment").isin(*P.POLAR)).groupBy("source_location", "month_num", "day").agg(
+        *[F.count_if(F.col("sentiment") == x).alias(x.lower()) for x in P.POLAR])
+    keyed = P.drop_blank_city(P.drop_country_names(P.with_city_key(per_location), P.alias_table(aliases)))
+    counts = C.merge_partial_counts(keyed, ["city", "month_num", "day"], DAY_COUNTS)
+    sinks.write_partitioned_dataset(counts.repartition("month_num", "day"), path, ["month_num", "day"])
+
+
+def read_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """Day counts as stored, with months summed from days and the whole period from months."""
+    days = spark.read.schema("city string, positive long, negative long, month_num int, day int").parquet(path)
+    months = C.merge_partial_counts(days, ["city", "month_num"], DAY_COUNTS)
+    period = C.merge_partial_counts(months, ["city"], DAY_COUNTS)
+    levels = [df.withColumn("level", F.lit(name)) for name, df in (("day", days), ("month", months), ("period", period))]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    share = F.col("positive") / (F.col("positive") + F.col("negative"))
+    return rows.select("level", "city", "month_num", "day", "positive", "negative", share.alias("positive_share"))
+
+
+def city_calendar_rollup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Positive and negative tweets per city by day, month and whole period, from stored day counts."""
+    path = out or scratch_path(spark, "day-counts")
+    t = C.filter_language(tweets(spark, tables_dir), COUNTED_LANGS)
+    store_day_counts(t, country_aliases(spark, tables_dir), path)
+    return read_calendar(spark, path)

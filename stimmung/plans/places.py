@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stimmung.functions.places import city_key, city_key_dotted, display_name, sentiment_colour
@@ -11,7 +11,7 @@ from stimmung.operators.maps import positive_share
 from stimmung.session import scratch_path
 from stimmung.sources import sinks
 from stimmung.sources.count_files import parsed_counts
-from stimmung.sources.tables import country_aliases, gazetteer, tweets
+from stimmung.sources.tables import country_aliases, gazetteer, read_table, tweets
 
 
 def merge_count_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -179,17 +179,49 @@ def count_consistency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tweets per language and month reach the map: with a location, with a kept city
-    key (non-empty, not a country name) and with a key that has Swiss coordinates."""
+    key (non-empty, not a country name) and with a key that has Swiss coordinates. Tweets are counted per
+    location before any place work."""
     names = P.alias_table(country_aliases(spark, tables_dir)).withColumn("_alias", F.lit(True))
     swiss = P.swiss_coordinates(gazetteer(spark, tables_dir)).select("city", F.lit(True).alias("_swiss"))
-    t = tweets(spark, tables_dir).where(F.col("lang").isNotNull()).select(
-        "lang", F.col("month_num").cast("int").alias("month_num"), "source_location",
-        city_key("source_location").alias("city"))
-    t = t.join(names, "city", "left").join(swiss, "city", "left")
-    kept = F.col("city").isNotNull() & (F.col("city") != "") & F.col("_alias").isNull()
+    t = tweets(spark, tables_dir).where(F.col("lang").isNotNull()).groupBy(
+        "lang", F.col("month_num").cast("int").alias("month_num"), "source_location").agg(F.count("*").alias("n"))
+    t = t.withColumn("city", city_key("source_location")).join(names, "city", "left").join(swiss, "city", "left")
+    kept = (F.col("city") != "") & F.col("_alias").isNull()
+
+    def posts(condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
     return t.groupBy("lang", "month_num").agg(
-        F.count("*").alias("posts"),
-        F.count("source_location").alias("located"),
-        F.count_if(kept).alias("keyed"),
-        F.count_if(kept & F.col("_swiss").isNotNull()).alias("mapped"),
-    )
+        posts().alias("posts"), posts(F.col("source_location").isNotNull()).alias("located"),
+        posts(kept).alias("keyed"), posts(kept & F.col("_swiss").isNotNull()).alias("mapped"))
+
+
+def happiest_cities(spark: SparkSession, tables_dir: str, z: float = 1.96) -> DataFrame:
+    """Swiss cities ranked by how positive their posts are over the whole period.
+
+    The score is the lower end of the Wilson interval of the positive share, so a city needs many posts, not
+    only good ones, to lead. All polar counts go in, not just each month's winners. The ranking is one
+    sort of finished rows, at most one per mapped city.
+    """
+    names = P.alias_table(country_aliases(spark, tables_dir))
+    counts = P.clean_city_counts(flagship_counts(parsed_counts(spark, tables_dir)), names)
+    sums = counts.groupBy("city").agg(*[
+        F.coalesce(F.sum(F.when(F.col("sentiment") == x, F.col("count"))), F.lit(0)).cast("long").alias(x.lower())
+        for x in P.POLAR]).withColumn("n", F.col("positive") + F.col("negative")).where(F.col("n") > 0)
+    coords = P.swiss_coordinates(gazetteer(spark, tables_dir)).select("city", "latitude", "longitude")
+    ratio, n = F.col("positive") / F.col("n"), F.col("n")
+    spread = z * F.sqrt(ratio * (1 - ratio) / n + z * z / (4 * n * n))
+    scored = P.attach_coordinates(sums, coords).withColumns({
+        "ratio": ratio, "score": F.round((ratio + z * z / (2 * n) - spread) / (1 + z * z / n), 9)})
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), F.desc("n"), "city"))
+    return scored.select(rank.cast("int").alias("rank"), "city", "positive", "negative", "ratio", "score",
+                         "latitude", "longitude")
+
+
+def pooled_coordinates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One position per Swiss city from the coordinates that earlier geocoding runs saved, and how far the runs
+    disagree. The pooled table is written for later jobs to attach and returned as read back."""
+    pooled = P.pool_coordinates(read_table(spark, tables_dir, "saved_coordinates"))
+    path = out or scratch_path(spark, "pooled-coordinates")
+    pooled.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(pooled.schema).parquet(path)

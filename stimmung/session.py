@@ -41,11 +41,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     and a lost executor does not force a rerun from the raw inputs."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions than
-    there are cores (a small file with one row group), so CPU-heavy text steps run in
-    parallel. Inputs that are already split finely enough are left alone, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

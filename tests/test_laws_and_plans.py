@@ -73,11 +73,3 @@ def test_model_search_plans_stay_in_the_jvm(spark):
         plan = plan_text(df)
         for node in ("EvalPython", "PythonUDF", "CartesianProduct", "NestedLoopJoin"):
             assert node not in plan
-
-
-def test_spread_leaves_split_inputs_alone(spark):
-    from stimmung.session import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(cores + 3)
-    assert spread(wide) is wide
-    assert spread(spark.range(10).coalesce(1)).rdd.getNumPartitions() == cores

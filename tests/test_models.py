@@ -78,8 +78,7 @@ def test_held_out_flag_matches_md5(spark):
 def test_multinomial_matches_brute_force(spark):
     rows = [r for r in made_up_posts() if r[6]]
     df = spark.createDataFrame(rows, SCHEMA)
-    tf = FT.term_frequencies(df, ["lang", "label"])
-    model = NB.fit_multinomial(FT.l2_normalise(tf, "tf", "w"), df, alpha=1.0)
+    model = NB.fit_multinomial(FT.unit_weights(df, ["lang", "label"]), df, alpha=1.0)
     got = {(r.lang, r.label, r.term): (r.log_prob, r.log_prior) for r in model.collect()}
     for lang in ("fr", "de"):
         m = brute_fit([(r[6], r[5]) for r in rows if r[4] == lang], 1, False, 1.0)
@@ -99,9 +98,8 @@ def test_bernoulli_matches_brute_force(spark):
     model = NB.fit_bernoulli(pres, df)
     new = spark.createDataFrame([(1000, 0, "fr", ["super", "alpa"]), (1001, 0, "de", ["mauvais"]),
                                  (1002, 0, "fr", ["inconnu"])], "pf long, pr long, lang string, terms array<string>")
-    npres = new.select("pf", "pr", "lang", F.explode(F.array_distinct("terms")).alias("term"))
-    pred = {r.pf: r.predicted for r in NB.predict_bernoulli(npres, new, model).collect()}
-    assert set(pred) == {1000, 1001}
+    pred = {r.pf: r.predicted for r in NB.predict_bernoulli(new, model, ["pf", "pr", "lang"]).collect()}
+    assert set(pred) == {1000, 1001, 1002} and pred[1002] is None
     for pf, lang, terms in [(1000, "fr", ["super", "alpa"]), (1001, "de", ["mauvais"])]:
         lab = [(set(r[6]), r[5]) for r in rows if r[4] == lang]
         vocab = set().union(*[t for t, _ in lab])

@@ -30,8 +30,8 @@ def test_chosen_gazetteer_row_and_swiss_filter(spark):
 def test_country_names_and_blank_keys(spark):
     df = spark.createDataFrame([("Schweiz",), ("Schwyz",), ("Zürich",), ("5200 Brugg",), (None,)], "source_location string")
     aliases = spark.createDataFrame([("schweiz", True), ("schwyz", False)], "name string, in_dotted boolean")
-    plain = P.clean_city_counts(df.withColumn("sentiment", F.lit("POSITIVE")), P.alias_names(aliases))
-    dotted = P.clean_city_counts(df.withColumn("sentiment", F.lit("POSITIVE")), P.alias_names(aliases, True), True)
+    plain = P.clean_city_counts(df.withColumn("sentiment", F.lit("POSITIVE")), P.alias_table(aliases))
+    dotted = P.clean_city_counts(df.withColumn("sentiment", F.lit("POSITIVE")), P.alias_table(aliases, True), True)
     assert sorted(r.city for r in plain.collect()) == ["zürich"]
     assert sorted(r.city for r in dotted.collect()) == ["", "schwyz", "zürich"]
 
