@@ -73,3 +73,14 @@ def test_model_search_plans_stay_in_the_jvm(spark):
         plan = plan_text(df)
         for node in ("EvalPython", "PythonUDF", "CartesianProduct", "NestedLoopJoin"):
             assert node not in plan
+
+
+def test_ngram_counts_shuffle_once(spark, tables_dir):
+    plan = plan_text(classifier.ngram_counts(spark, tables_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange RoundRobin" not in plan
+
+
+def test_the_winners_are_aggregated_before_the_single_writer(spark, tables_dir):
+    plan = plan_text(places.city_month_sentiment_frame(spark, tables_dir).repartition(1))
+    assert plan.index("Exchange SinglePartition") < plan.index("HashAggregate")
+    assert "Coalesce" not in plan
