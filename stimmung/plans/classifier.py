@@ -47,12 +47,15 @@ def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str, p: DataFrame, keep, stems: DataFrame | None = None) -> DataFrame:
-    """Posts cleaned with the project's stop words and with ``stems``, or else with its suffix rules."""
+    """Posts cleaned with the project's stop words and with ``stems``, or else with its suffix rules.
+
+    Whole posts are shuffled by their key before they are split into words, so the words need no shuffle to meet
+    again while the word tables are small."""
     words = stop_words(spark, tables_dir)
     if stems is None:
         rules = read_table(spark, tables_dir, "stem_rules")
         stems = TX.rule_stems(TX.word_counts(p, words).select("lang", "word"), rules)
-    return TX.clean_posts(p, words, stems, keep)
+    return TX.clean_posts(p.repartition(*KEY), words, stems, keep)
 
 
 # ---- text -------------------------------------------------------------------------------
@@ -65,7 +68,7 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """White-space tokens without stop words, one-character tokens and URLs with a path."""
-    p = TX.filter_tokens(posts(spark, tables_dir), stop_words(spark, tables_dir), POST)
+    p = TX.filter_tokens(posts(spark, tables_dir).repartition(*KEY), stop_words(spark, tables_dir), POST)
     return p.select("_id", "file_name", "lang", "tokens")
 
 
