@@ -184,17 +184,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     Without ``answer_col`` the second half of an item's words stands for its answer. Null and empty texts
     repeat nothing, and null or empty items are repeated by nothing. The index is sent to the tasks; a
     benchmark of over ``ITEMS_PER_INDEX`` items is worked through in as many passes as it needs."""
-    question = F.coalesce(F.col(question_col).cast("string"), F.lit(""))
+    # Capitals on both sides: unlike lower case, they also unite ß with SS and both forms of the small sigma.
+    capitals = lambda name: F.upper(F.col(name).cast("string"))
+    question = F.coalesce(capitals(question_col), F.lit(""))
     if answer_col:
-        sides = [question, F.coalesce(F.col(answer_col).cast("string"), F.lit(""))]
+        sides = [question, F.coalesce(capitals(answer_col), F.lit(""))]
     else:
         words = F.split(F.trim(question), r"\s+")
         half = F.ceil(F.size(words) / 2).cast("int")
         sides = [F.array_join(F.slice(words, 1, half), " "), F.array_join(F.slice(words, half + 1, F.size(words)), " ")]
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), sides[0].alias("question"), sides[1].alias("answer"))
     passes = max(ceil(items.count() / ITEMS_PER_INDEX), 1)
-    body = [F.col(text_col).alias("_body")] if passes > 1 else []
-    found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), *carry, *body,
+    body = [capitals(text_col).alias("_body")] if passes > 1 else []
+    found = docs.select(F.col(id_col).alias("_id"), capitals(text_col).alias("_text"), *carry, *body,
                         F.expr(f"cast(array() as {_LEAKS})").alias("_earlier"))
     kept = (*carry, "_body") if body else carry
     for k in range(passes):

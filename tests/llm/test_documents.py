@@ -184,5 +184,16 @@ def test_leaks_need_question_and_answer(spark, odd_docs):
     assert find_leaks(odd_docs, benchmark.limit(0), carry=("score",)).filter("size(leaks) = 0").count() == odd_docs.count()
 
 
+def test_leaks_are_found_in_any_case(spark):
+    items = ["où l'été éclaire la forêt gelée près du château abîmé", "größe straße fuß gruß müßig süße soße ägypten",
+             "ένας μικρός ποταμός περνά δίπλα στους παλιούς μύλους"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i + 10 * k, t) for i, item in enumerate(items) for k, t in enumerate((item, item.upper(), item.title()))],
+                                 "doc_id long, text string")
+    for asked, given in ((docs, benchmark), (docs, benchmark.withColumn("text", F.upper("text")))):
+        assert {r.doc_id: [m.item_id for m in r.leaks] for r in find_leaks(asked, given).collect()} == {
+            i + 10 * k: [i] for i in range(3) for k in range(3)}
+
+
 def test_vocabularies_are_found_by_environment():
     assert os.path.dirname(default_vocabulary("x.json")) == os.environ["TOKENIZER_DIR"].rstrip("/")
