@@ -40,7 +40,9 @@ class BenchmarkIndex:
         items = [np.concatenate(both) for both in zip(*sides, strict=True)]
         used = [i for i, words in enumerate(items) if len(words)]
         self.ids = [ids[i] for i in used]
-        self.runs = [[self._runs(side[i]) for side in sides] for i in used]
+        # A side of fewer words than a run is one run of its own length.
+        self.run_words = [[min(len(side[i]), RUN_WORDS) for side in sides] for i in used]
+        self.runs = [[self._runs(side[i], RUN_WORDS) for side in sides] for i in used]
         items = [items[i] for i in used]
         self.longest = max(map(len, items), default=1)
         average = sum(map(len, items)) / max(len(items), 1)
@@ -100,8 +102,8 @@ class BenchmarkIndex:
         return found
 
     @staticmethod
-    def _runs(words: np.ndarray) -> np.ndarray:
-        return np.unique(ngram_hashes(words, np.array([0, len(words)]), RUN_WORDS)[0])
+    def _runs(words: np.ndarray, length: int) -> np.ndarray:
+        return np.unique(ngram_hashes(words, np.array([0, len(words)]), length)[0])
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose impacts for ``terms``, positions in ``self.terms``, add up to ``threshold``: block-max WAND."""
@@ -168,9 +170,11 @@ class BenchmarkIndex:
             if not hits:
                 continue
             start = offsets[row[p]] + (p - first_piece[row[p]]) * self.longest
-            passage = self._runs(words[start:min(start + 2 * self.longest, offsets[row[p] + 1])])
+            passage = words[start:min(start + 2 * self.longest, offsets[row[p] + 1])]
+            passage_runs = {n: self._runs(passage, n) for n in {n for item, _ in hits for n in self.run_words[item]} if n}
             for item, score in hits:
-                overlaps = [np.isin(runs, passage).mean() if len(runs) else 1.0 for runs in self.runs[item]]
+                overlaps = [np.isin(runs, passage_runs[n]).mean() if n else 1.0
+                            for runs, n in zip(self.runs[item], self.run_words[item], strict=True)]
                 if min(overlaps) >= LEAST_OVERLAP and score > leaks[row[p]].get(item, (0,))[0]:
                     leaks[row[p]][item] = (score, *overlaps)
         return leaks

@@ -195,5 +195,19 @@ def test_leaks_are_found_in_any_case(spark):
             i + 10 * k: [i] for i in range(3) for k in range(3)}
 
 
+def test_leaks_of_short_questions_and_answers(spark):
+    docs = spark.createDataFrame([
+        (1, "so what is the capital of france? it is paris, of course"), (2, "so what is the capital of france? nobody knows"),
+        (3, "name the longest river: the brenn valley stream"), (4, "why? because"), (5, "stream of the brenn"), (6, "brenn")],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?", "Paris"), (2, "Name the longest river", "Brenn valley"),
+                                       (3, "Why?", "Because")], "item_id long, text string, answer string")
+    found = {r.doc_id: [m.item_id for m in r.leaks] for r in find_leaks(docs, benchmark, answer_col="answer").collect()}
+    assert found == {1: [1], 2: [], 3: [2], 4: [3], 5: [], 6: []}
+    halves = spark.createDataFrame([(1, "the brenn valley stream"), (2, "why because")], "item_id long, text string")
+    found = {r.doc_id: [m.item_id for m in r.leaks] for r in find_leaks(docs, halves).collect()}
+    assert found == {1: [], 2: [], 3: [1], 4: [2], 5: [], 6: []}
+
+
 def test_vocabularies_are_found_by_environment():
     assert os.path.dirname(default_vocabulary("x.json")) == os.environ["TOKENIZER_DIR"].rstrip("/")
