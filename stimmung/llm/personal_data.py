@@ -62,10 +62,19 @@ def _mod_97(match: Column) -> Column:
     return _let(F.regexp_replace(match, " ", ""), remainder)
 
 
+def _account_number(match: Column) -> Column:
+    """The match up to the last space-separated group with which its sum is right, else all of it. Words in capitals
+    and figures after an account number look like more of its groups."""
+    def longest(groups: Column) -> Column:
+        shorter = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+        return F.coalesce(F.get(F.filter(shorter, _mod_97), F.lit(0)), match)
+    return _let(F.split(match, " "), longest)
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``hint`` is text that every match contains, ``context`` words that raise
-    ``score`` when they stand shortly before the match."""
+    ``score`` when they stand shortly before the match. ``own`` gives the part of a match that is the datum."""
 
     name: str
     pattern: str
@@ -74,7 +83,15 @@ class Kind:
     context: str
     base: bool = True
     hint: str = ""
+    own: Callable[[Column], Column] = lambda match: match
+
 
+# An account number ends where another one may start. Only those of four countries are so long that their
+# fifth group could be mistaken for a start.
+_GROUP = " ?[A-Z0-9]{4}"
+_NO_START = rf"(?! [A-Z]{{2}}[0-9]{{2}}(?:{_GROUP}){{2}} ?[A-Z0-9]{{3}})"
+_ACCOUNT = (rf"(?<![A-Za-z0-9])(?:(?:LC|MT|RU|SC)[0-9]{{2}}(?:{_GROUP}){{4}}|[A-Z]{{2}}[0-9]{{2}}(?:{_GROUP}){{2,3}})"
+            rf"(?:{_NO_START}{_GROUP}){{0,4}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])")
 
 # Repetitions are possessive, and a match starts where its run of characters starts, or where the last
 # match ended inside it. Neither changes what matches, and both keep very long runs linear.
@@ -86,8 +103,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(8, 15), 0.6,
          r"phone|\btel|call|mobile|fax", hint="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod_97, 0.9,
-         "iban|account|bank", base=False),
+    Kind("iban", _ACCOUNT, _mod_97, 0.9, "iban|account|bank", base=False, own=_account_number),
     Kind("local", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", lambda m: F.lit(True), 0.3,
          r"phone|\btel|call|mobile|fax", base=False),
 )
@@ -130,7 +146,7 @@ def personal_data_spans(text: Column) -> Column:
     def spans(kind: Kind) -> Column:
         def use(matches: Column, pieces: Column) -> Column:
             return _let(_starts(matches, pieces), lambda starts: F.filter(
-                F.transform(matches, lambda m, i: F.struct(
+                F.transform(F.transform(matches, kind.own), lambda m, i: F.struct(
                     F.lit(kind.name).alias("kind"), F.get(starts, i).alias("start"),
                     (F.get(starts, i) + F.length(m)).alias("end"), _judged(kind, m, F.get(pieces, i)).alias("score"))),
                 lambda s: s["score"].isNotNull()))
@@ -157,8 +173,9 @@ def redact_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFram
     replaced in turn, so a span inside another disappears with it. Null stays null."""
     for kind in KINDS:
         def use(matches: Column, pieces: Column, kind: Kind = kind) -> Column:
-            changed = F.zip_with(pieces, matches, lambda piece, m: F.concat(piece, F.when(
-                m.isNull(), "").when(_judged(kind, m, piece).isNotNull(), f"[{kind.name.upper()}]").otherwise(m)))
+            changed = F.zip_with(pieces, matches, lambda piece, m: F.concat(piece, F.when(m.isNull(), "").otherwise(
+                _let(kind.own(m), lambda own: F.when(_judged(kind, own, piece).isNotNull(), F.concat(
+                    F.lit(f"[{kind.name.upper()}]"), F.substr(m, F.length(own) + 1))).otherwise(m)))))
             return F.array_join(changed, "")
         docs = docs.withColumn(text_col, _between(F.col(text_col), kind, F.col(text_col), use))
     return docs

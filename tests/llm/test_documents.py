@@ -69,6 +69,19 @@ def test_redaction_replaces_confirmed_spans_only(odd_docs):
     assert texts[14] == "[IBAN] call [LOCAL]"
 
 
+def test_account_numbers_before_capitals_and_each_other(spark):
+    first, second = "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"
+    texts = {f"{first} BIC: X": "[IBAN] BIC: X", f"{first} BANK OF X.": "[IBAN] BANK OF X.", f"{first}.": "[IBAN].",
+             f"{first.replace(' ', '')} 100 EUR": "[IBAN] 100 EUR", f"{first} {second} {first} OK": "[IBAN] [IBAN] [IBAN] OK",
+             "AT61 1904 3002 3457 3202 BIC": "AT61 1904 3002 3457 3202 BIC",
+             "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact_personal_data(docs).orderBy("doc_id").collect()] == list(texts.values())
+    spans = [r.spans for r in find_personal_data(docs).orderBy("doc_id").collect()]
+    assert spans[0] == spans[1] == spans[2] == "iban:0:24" and spans[3] == "iban:0:20"
+    assert spans[4] == "iban:0:24,iban:25:52,iban:53:77" and spans[5] == ""
+
+
 def test_many_spans_in_one_text(spark):
     text = "é a@b.co " * 2_000
     row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
