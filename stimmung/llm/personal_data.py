@@ -110,9 +110,22 @@ KINDS = (
 BASE = tuple(k.name for k in KINDS if k.base)
 
 
+def _tail(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARACTERS))
+
+
+def _before(matches: Column, pieces: Column, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use(before)``, where ``before(i)`` ends with the ``CONTEXT_CHARACTERS`` characters before match ``i``, earlier matches
+    included. A match has two characters or more, which bounds how many of them these can hold."""
+    most = CONTEXT_CHARACTERS // 2
+    ends = F.zip_with(pieces, matches, lambda piece, m: F.concat(_tail(piece), F.coalesce(_tail(m), F.lit(""))))
+    return _let(ends, lambda ends: use(lambda i: F.concat(
+        F.array_join(F.slice(ends, F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most))), ""), F.get(pieces, i))))
+
+
 def _judged(kind: Kind, match: Column, before: Column) -> Column:
-    """The score of a confirmed match, else null. ``before`` is the text since the last match."""
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARACTERS)))
+    """The score of a confirmed match, else null. ``before`` is text up to the match, from ``_before``."""
+    near = F.lower(_tail(before))
     score = F.when(near.rlike(kind.context), kind.score + CONTEXT_BONUS).otherwise(kind.score)
     accepted = kind.confirm(match) if kind.base else kind.confirm(match) & (score >= LEAST_SCORE)
     return F.when(accepted, F.least(score, F.lit(1.0)))
@@ -145,11 +158,11 @@ def personal_data_spans(text: Column) -> Column:
 
     def spans(kind: Kind) -> Column:
         def use(matches: Column, pieces: Column) -> Column:
-            return _let(_starts(matches, pieces), lambda starts: F.filter(
+            return _let(_starts(matches, pieces), lambda starts: _before(matches, pieces, lambda before: F.filter(
                 F.transform(F.transform(matches, kind.own), lambda m, i: F.struct(
                     F.lit(kind.name).alias("kind"), F.get(starts, i).alias("start"),
-                    (F.get(starts, i) + F.length(m)).alias("end"), _judged(kind, m, F.get(pieces, i)).alias("score"))),
-                lambda s: s["score"].isNotNull()))
+                    (F.get(starts, i) + F.length(m)).alias("end"), _judged(kind, m, before(i)).alias("score"))),
+                lambda s: s["score"].isNotNull())))
         return _between(text, kind, none, use)
 
     return F.concat(*[F.coalesce(spans(kind), none) for kind in KINDS])
@@ -173,9 +186,10 @@ def redact_personal_data(docs: DataFrame, *, text_col: str = "text") -> DataFram
     replaced in turn, so a span inside another disappears with it. Null stays null."""
     for kind in KINDS:
         def use(matches: Column, pieces: Column, kind: Kind = kind) -> Column:
-            changed = F.zip_with(pieces, matches, lambda piece, m: F.concat(piece, F.when(m.isNull(), "").otherwise(
-                _let(kind.own(m), lambda own: F.when(_judged(kind, own, piece).isNotNull(), F.concat(
-                    F.lit(f"[{kind.name.upper()}]"), F.substr(m, F.length(own) + 1))).otherwise(m)))))
-            return F.array_join(changed, "")
+            def replaced(m: Column, before: Column) -> Column:
+                return _let(kind.own(m), lambda own: F.when(_judged(kind, own, before).isNotNull(), F.concat(
+                    F.lit(f"[{kind.name.upper()}]"), F.substr(m, F.length(own) + 1))).otherwise(m))
+            changed = lambda before: F.transform(matches, lambda m, i: F.concat(F.get(pieces, i), replaced(m, before(i))))
+            return F.concat(_before(matches, pieces, lambda before: F.array_join(changed(before), "")), F.element_at(pieces, -1))
         docs = docs.withColumn(text_col, _between(F.col(text_col), kind, F.col(text_col), use))
     return docs

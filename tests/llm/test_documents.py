@@ -82,6 +82,16 @@ def test_account_numbers_before_capitals_and_each_other(spark):
     assert spans[4] == "iban:0:24,iban:25:52,iban:53:77" and spans[5] == ""
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    far = "x" * 40
+    texts = {"call 017 555 7713 or 017 555 7714": "call [LOCAL] or [LOCAL]", "call 017 555 7713, 017 555 7714, 017 555 7715": "call [LOCAL], [LOCAL], [LOCAL]",
+             f"call 017 555 7713 {far} 017 555 7714": f"call [LOCAL] {far} 017 555 7714", "017 555 7713 or 017 555 7714": "017 555 7713 or 017 555 7714"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact_personal_data(docs).orderBy("doc_id").collect()] == list(texts.values())
+    spans = [r.spans for r in find_personal_data(docs).orderBy("doc_id").collect()]
+    assert spans == ["local:5:17,local:21:33", "local:5:17,local:19:31,local:33:45", "local:5:17", ""]
+
+
 def test_many_spans_in_one_text(spark):
     text = "é a@b.co " * 2_000
     row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
