@@ -18,14 +18,15 @@ from stimmung.llm.quality_rules import apply_quality_rules, learn_rules, text_st
 from stimmung.llm.source_mixing import mix_sources
 from stimmung.llm.token_counts import count_tokens, default_vocabulary
 from stimmung.llm.toxicity import learn_toxicity, score_toxicity
-from stimmung.llm.training_rows import training_rows
+from stimmung.llm.training_rows import training_rows, training_rows_per_label
 from stimmung.sources.tables import read_table
 
 # The most labelled documents that each classifier learns from.
 QUALITY_ROWS = 20_000
 NETWORK_ROWS = 10_000
-LANGUAGE_ROWS = 8_000
 TOXICITY_ROWS = 8_000
+# About the most documents of each language that the language model learns from.
+LANGUAGE_ROWS = 8_000
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document with a model learned from documents that state theirs."""
     docs = read_table(spark, tables_dir, "documents")
-    return identify_languages(docs, learn_languages(training_rows(docs, docs, "lang", LANGUAGE_ROWS)))
+    return identify_languages(docs, learn_languages(training_rows_per_label(docs, docs, "lang", LANGUAGE_ROWS)))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,16 +55,18 @@ class LanguageModel:
 
 
 def learn_languages(rows: DataFrame, *, most_words: int = 50_000, most_grams: int = 20_000) -> LanguageModel:
-    """A model from ``rows`` with ``text`` and ``label``, the language.
+    """A model from ``rows`` with ``text`` and ``label``, the language. Where ``label_rows`` says how many documents each
+    language has in all, its share of them is its prior, else its share of the words.
 
     Counts are taken by Spark over all given rows; the ``most_words`` commonest words and ``most_grams``
     commonest n-grams of each length come to the Python side."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")
-    counts = rows.select(words, "label").filter("word <> ''").groupBy("word", "label").count()
+    size = F.col("label_rows") if "label_rows" in rows.columns else F.lit(None).cast("long")
+    counts = rows.select(words, "label", size.alias("size")).filter("word <> ''").groupBy("word", "label", "size").count()
     counts = counts.persist()
-    totals = counts.groupBy("label").agg(F.sum("count").alias("count")).orderBy("label").toPandas()
+    totals = counts.groupBy("label").agg(F.coalesce(F.max("size"), F.sum("count")).alias("size")).orderBy("label").toPandas()
     languages = totals["label"].tolist()
-    sizes = totals["count"].to_numpy(float)
+    sizes = totals["size"].to_numpy(float)
 
     def table(frame: DataFrame, key: str, most: int) -> tuple[np.ndarray, np.ndarray]:
         per_language = [F.sum(F.when(F.col("label") == name, F.col("count")).otherwise(0)).alias(f"n{k}")

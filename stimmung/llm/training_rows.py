@@ -24,3 +24,19 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, *,
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def training_rows_per_label(docs: DataFrame, labels: DataFrame, label: str, per_label: int, *, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """``(doc_id, text, label, label_rows)`` of about ``per_label`` documents of each label that are not held out, and
+    of all where there are no more. ``label_rows`` counts the label's documents before any were left out.
+
+    Rare labels are thus learned as well. Rows are drawn by a hash of the id alone, so reruns agree, and
+    no label is sorted or gathered in one place."""
+    known = (labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label).alias("label"))
+             .filter(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()))
+    sizes = known.groupBy("label").agg(F.count("*").alias("label_rows"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chosen = known.join(F.broadcast(sizes), "label").filter(place * F.col("label_rows") < per_label)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", "label_rows")

@@ -2,6 +2,7 @@
 numbers are made up for the tests."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -18,7 +19,7 @@ from stimmung.llm.quality_classifier import learn_quality, score_quality
 from stimmung.llm.quality_rules import apply_quality_rules, learn_rules, text_statistics
 from stimmung.llm.token_counts import count_tokens, default_vocabulary
 from stimmung.llm.toxicity import learn_toxicity, score_toxicity
-from stimmung.llm.training_rows import held_out, training_rows
+from stimmung.llm.training_rows import held_out, training_rows, training_rows_per_label
 
 ODD = [
     None, "", " \n\t", "one", "Ünïcode — «wörds» 日本語 😀 é", "a b c a b c\nx\n\nx\n  x", "##$ %% | <a> &&", "z" * 30_000,
@@ -184,6 +185,21 @@ def test_languages(labelled, odd_docs, no_docs):
     assert {r.lang_pred for r in identify_languages(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, labelled):
+    rare = spark.createDataFrame([(i, " ".join(f"zyq{chr(97 + (i + k) % 26)}esh" for k in range(60)), "cc") for i in range(1_000, 1_012)],
+                                 "doc_id long, text string, lang string")
+    docs = labelled.select("doc_id", "text", "lang").union(rare)
+    drawn = training_rows_per_label(docs, docs, "lang", 50).cache()
+    teaching = {r.lang: r["count"] for r in docs.filter(~held_out()).groupBy("lang").count().collect()}
+    assert {(r.label, r.label_rows) for r in drawn.collect()} == set(teaching.items())
+    counts = {r.label: r["count"] for r in drawn.groupBy("label").count().collect()}
+    assert counts["cc"] == teaching["cc"] and 25 < counts["aa"] < 80 and 25 < counts["bb"] < 80
+    model = learn_languages(drawn)
+    assert [round(float(p), 6) for p in model.prior] == [
+        round(math.log(teaching[lang] / sum(teaching.values())), 6) for lang in ("aa", "bb", "cc")]
+    assert held_out_share_right(identify_languages(docs, model), docs, "lang", "lang_pred") == 1.0
+
+
 def test_benchmark_search_equals_scoring_every_item():
     texts = [" ".join(f"w{chr(97 + (i * k * k + k) % 26)}" for k in range(3 + i % 9)) for i in range(300)]
     index = BenchmarkIndex(list(range(300)), texts, [""] * 300)
