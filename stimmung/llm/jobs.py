@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stimmung.llm.chat_logs import collapse_snapshots, render_conversations
+from stimmung.llm.collocations import mine_phrases
 from stimmung.llm.decontamination import find_leaks
 from stimmung.llm.languages import identify_languages, learn_languages
 from stimmung.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +20,7 @@ from stimmung.llm.source_mixing import mix_sources
 from stimmung.llm.token_counts import count_tokens, default_vocabulary
 from stimmung.llm.toxicity import learn_toxicity, score_toxicity
 from stimmung.llm.training_rows import training_rows, training_rows_per_label
+from stimmung.llm.whitening import whiten_embeddings
 from stimmung.sources.tables import read_table
 
 # The most labelled documents that each classifier learns from.
@@ -87,3 +89,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List which documents repeat which benchmark items, with the retrieval score and both overlaps."""
     found = find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language's documents."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to variance 1. ``deviation`` is null
+    where it exceeds a long, which takes more than ten million different vectors."""
+    found = whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
