@@ -16,6 +16,7 @@ from stimmung.llm.near_duplicates import near_duplicate_groups
 from stimmung.llm.personal_data import find_personal_data
 from stimmung.llm.quality_classifier import learn_quality, score_quality
 from stimmung.llm.quality_rules import apply_quality_rules, learn_rules, text_statistics
+from stimmung.llm.repeated_passages import cut_repeats
 from stimmung.llm.source_mixing import mix_sources
 from stimmung.llm.token_counts import count_tokens, default_vocabulary
 from stimmung.llm.toxicity import learn_toxicity, score_toxicity
@@ -101,3 +102,11 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     where it exceeds a long, which takes more than ten million different vectors."""
     found = whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that occurs twice out of all documents, and describe what is left."""
+    cut = cut_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
