@@ -33,6 +33,8 @@ PASSAGE_BYTES = 200
 GRAM_BYTES = 48
 # The most different stretches of one hash that a single suffix array takes: about 30 MB of text.
 CROWD = 100_000
+# About so many suffixes are put in order at a time.
+SUFFIXES = 50_000
 _TEXT = ["id", "print_text"]
 _RUN = ["anchor", "print"]
 _OUTSIDE = 256
@@ -60,8 +62,8 @@ def repeat_occurrences(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """Maximal repeats with all their occurrences: ``id``, ``print_text`` (a hash of the text), ``passage`` (a hash of the repeated
     string), ``start`` and ``end`` in bytes.
 
-    A repeat is followed as far as the stretch around its lowest hash reaches, so a long one is given as several
-    that overlap."""
+    An occurrence inside a longer repeat of the same text is not listed again. A repeat is followed as far as the stretch
+    around its lowest hash reaches, so a long one is given as several that overlap."""
     source = _keyed(docs, id_col, text_col)
     runs = _stored(source.drop("given_id").mapInArrow(
         _runs(length), "id long, print_text long, anchor long, print long, first int, windows int, again boolean"), "runs")
@@ -248,8 +250,8 @@ def _intervals(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def maximal_repeats(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every maximal repeat of ``length`` bytes or more among the texts of ``block``, one entry per occurrence: a hash of the
-    repeated string, its text, and where it starts and ends there."""
+    """Maximal repeats of ``length`` bytes or more among the texts of ``block``, one entry per occurrence that lies in no longer
+    one: a hash of the repeated string, its text, and where it starts and ends there."""
     none = np.zeros(0, np.int64)
     starts = _ranges(block.offsets[:-1], np.maximum(np.diff(block.offsets) - length + 1, 0))
     names = block.hashes(starts=starts, ends=starts + length)
@@ -269,30 +271,44 @@ def maximal_repeats(block: Block, length: int) -> tuple[np.ndarray, np.ndarray,
     if not len(starts):
         return names[:0], none, none, none
 
-    # What follows the first bytes, as rows of equal width, settles the order within a group.
+    # Groups are independent, so they are taken a portion at a time.
+    edges = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+    edges = np.append(edges[np.concatenate([[True], edges[1:] // SUFFIXES != edges[:-1] // SUFFIXES])], len(groups))
+    parts = [_longest_repeats(block, length, *(x[low:high] for x in (groups, starts, rows, before)))
+             for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    starts, rows, ends = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort([-ends, starts])
+    starts, rows, ends = starts[order], rows[order], ends[order]
+    # Texts follow each other in the block, so a repeat inside another of its text ends no later than one before it.
+    open_end = np.concatenate([[0], np.maximum.accumulate(ends)])[:len(ends)]
+    starts, rows, ends = (x[ends > open_end] for x in (starts, rows, ends))
+    passages = mix(block.hashes(starts=starts, ends=ends), 41)
+    return passages, rows, starts - block.offsets[rows], ends - block.offsets[rows]
+
+
+def _longest_repeats(block: Block, length: int, groups: np.ndarray, starts: np.ndarray, rows: np.ndarray,
+                     before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The longest maximal repeat that each suffix begins with: where it starts, its text, and where it ends. Suffixes of one
+    group begin with the same ``length`` bytes."""
+    # What follows those, as rows of equal width, settles the order within a group.
     beyond = block.offsets[rows + 1] - starts - length
     width = int(beyond.max()) // 8 * 8 + 8
     tails = np.zeros((len(starts), width), np.uint8)
-    filled = np.arange(width) < beyond[:, None]
-    tails[filled] = block.data[_ranges(starts + length, beyond)]
-    keys = tails.view(">u8").astype(np.uint64)
-    order = np.lexsort([beyond, *keys.T[::-1], groups])
+    tails[np.arange(width) < beyond[:, None]] = block.data[_ranges(starts + length, beyond)]
+    order = np.lexsort([beyond, *tails.view(">u8").T[::-1], groups])
     starts, rows, before, groups, tails, beyond = (x[order] for x in (starts, rows, before, groups, tails, beyond))
     shared = np.minimum(beyond[1:], beyond[:-1])
     differ = (tails[1:] != tails[:-1]) | (np.arange(width) >= shared[:, None])
-    common = np.where(groups[1:] == groups[:-1], length + np.where(differ.any(axis=1), differ.argmax(axis=1), width), 0)
-
-    found = [(low, high, depth) for low, high, depth in lcp_intervals(common.tolist())
-             if _diverse(before[low:high + 1])]
-    if not found:
-        return names[:0], none, none, none
-    low, high, depth = np.array(found, np.int64).T
-    counts = high - low + 1
-    member = _ranges(low, counts)
-    depth = np.repeat(depth, counts)
-    passages = mix(block.hashes(starts=starts[low], ends=starts[low] + np.array([f[2] for f in found])), 41)
-    begin = starts[member] - block.offsets[rows[member]]
-    return np.repeat(passages, counts), rows[member], begin, begin + depth
+    common = np.where(groups[1:] == groups[:-1], length + differ.argmax(axis=1), 0)
+
+    reach = np.zeros(len(starts), np.int64)
+    for low, high, depth in lcp_intervals(common.tolist()):
+        # Inner intervals come first and are the longer repeats.
+        if _diverse(before[low:high + 1]):
+            members = reach[low:high + 1]
+            members[members == 0] = depth
+    found = reach > 0
+    return starts[found], rows[found], (starts + reach)[found]
 
 
 def _diverse(before: np.ndarray) -> bool:
