@@ -129,6 +129,40 @@ def pool_coordinates(saved: DataFrame, country: str = SWISS) -> DataFrame:
                       "positions", "farthest_km")
 
 
+def near_keys(keys: DataFrame, others: DataFrame, least_length: int = 4) -> DataFrame:
+    """``(city, other)``: each key beside those of ``others`` that one inserted, deleted or replaced letter makes of it.
+
+    Both sides are one-column tables ``city`` of distinct keys. Two such keys are equal once a single letter is taken
+    out of one or both, so they are joined by what is left, and only those that meet are compared. Keys of fewer than
+    ``least_length`` letters have no neighbours, as too many would fit them."""
+    def shortened(df: DataFrame) -> DataFrame:
+        places = F.sequence(F.lit(1), F.length("city"))
+        without = F.transform(places, lambda i: F.concat(
+            F.substr("city", F.lit(1), i - 1), F.substr("city", i + 1)))
+        whole = F.array("city")
+        return df.where(F.col("city") != "").select("city", F.explode(F.array_distinct(F.concat(whole, without))).alias("left"))
+
+    long_enough = keys.where(F.length("city") >= least_length)
+    met = shortened(long_enough).join(shortened(others).withColumnRenamed("city", "other"), "left")
+    return met.select("city", "other").distinct().where(F.levenshtein("city", "other") == 1)
+
+
+def match_misspelt(unknown: DataFrame, gazetteer: DataFrame, weights: DataFrame) -> DataFrame:
+    """``unknown (city)`` with the gazetteer key that each probably means, and that key's place.
+
+    Of the keys one letter away the one with the largest ``count`` in ``weights (city, count)`` is taken, then the first in
+    code-point order. ``candidates`` tells how many there were; without any the other columns are null."""
+    chosen = chosen_gazetteer_rows(gazetteer).select("city", "place_id", "latitude", "longitude", "country")
+    near = near_keys(unknown.select("city"), chosen.select("city"))
+    own = weights.select(F.col("city").alias("other"), "count")
+    order = F.struct(F.negative(F.coalesce("count", F.lit(0))).alias("minus"), F.col("other").alias("matched_city"))
+    best = near.join(own, "other", "left").groupBy("city").agg(
+        F.count("*").cast("int").alias("candidates"), F.min(order).alias("best"))
+    matched = best.select("city", "candidates", "best.matched_city").join(
+        chosen.withColumnRenamed("city", "matched_city"), "matched_city")
+    return unknown.join(matched, "city", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)))
+
+
 def attach_coordinates(df: DataFrame, coords: DataFrame, how: str = "inner") -> DataFrame:
     """Equi-join on the city key. ``coords`` has one row per key; Spark broadcasts it when its
     size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge joins otherwise."""

@@ -23,6 +23,7 @@ from stimmung.operators import text as TX
 from stimmung.operators.counting import count_location_sentiment
 from stimmung.operators.model_search import ModelSearch, held_out_flag
 from stimmung.operators.ranking import ordinal
+from stimmung.operators.snowball import snowball_stems
 from stimmung.schemas import LOCATION_COUNT
 from stimmung.session import cut_lineage, scratch_path
 from stimmung.sources import sinks
@@ -85,6 +86,18 @@ def clean_posts(spark: SparkSession, tables_dir: str, stems: DataFrame | None =
     return c.drop(*KEY)
 
 
+def snowball_stem_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Snowball stems of all words that cleaning keeps, with how often each occurs.
+
+    The table is written to ``out`` and returned as read back; ``clean_posts`` takes it in place of the suffix
+    rules. Stems are worked out once for each distinct word, not for each post."""
+    words = cut_lineage(TX.word_counts(posts(spark, tables_dir), stop_words(spark, tables_dir)))
+    stems = snowball_stems(words).select("lang", "word", "stem", "occurrences")
+    path = out or scratch_path(spark, "snowball-stems")
+    stems.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(stems.schema).parquet(path)
+
+
 # ---- raw-term features and simple models -------------------------------------------------
 def _with_terms(df: DataFrame) -> DataFrame:
     return df.withColumn("terms", terms("main"))

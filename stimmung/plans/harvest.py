@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stimmung.functions.calendar import month_name
@@ -20,6 +20,8 @@ from stimmung.sources.tables import SOURCES, country_aliases, harvest, read_tabl
 
 COUNTED_LANGS = ("en", "fr", "de")
 DAY_COUNTS = ("positive", "negative")
+# Harvest files name no year; February has 29 days.
+LEAP_YEAR = 2020
 
 
 def given_counts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,3 +252,21 @@ def city_calendar_rollup(spark: SparkSession, tables_dir: str, out: str | None =
     t = C.filter_language(tweets(spark, tables_dir), COUNTED_LANGS)
     store_day_counts(t, country_aliases(spark, tables_dir), path)
     return read_calendar(spark, path)
+
+
+def mood_swings(spark: SparkSession, tables_dir: str, days: int = 28, least_z: float = 3.0) -> DataFrame:
+    """Days on which the posts of a language were much happier or unhappier than over the ``days`` before.
+
+    ``z`` measures the positive posts of a day in standard deviations from what ``usual_share``, the pooled share of the days
+    before, lets expect. Posts are counted per day first, so the window sorts a year of days per language at most."""
+    t = P.keep_polar(C.filter_language(tweets(spark, tables_dir), COUNTED_LANGS))
+    count = [F.count(F.when(F.col("sentiment") == c.upper(), 1)).alias(c) for c in DAY_COUNTS]
+    daily = t.groupBy("lang", *[F.col(c).cast("int").alias(c) for c in ("month_num", "day")]).agg(*count)
+    place = F.datediff(F.make_date(F.lit(LEAP_YEAR), "month_num", "day"), F.make_date(F.lit(LEAP_YEAR), F.lit(1), F.lit(1)))
+    before = Window.partitionBy("lang").orderBy("place").rangeBetween(-days, -1)
+    n, p = F.col("positive") + F.col("negative"), F.col("usual_share")
+    shares = daily.withColumn("place", place).withColumn("usual_share", F.sum("positive").over(before) / F.sum(n).over(before))
+    z = F.when((p > 0) & (p < 1), (F.col("positive") - n * p) / F.sqrt(n * p * (1 - p)))
+    swing = F.when(F.col("z") >= least_z, "up").when(F.col("z") <= -least_z, "down")
+    return shares.withColumn("z", z).select("lang", "month_num", "day", "positive", "negative", "usual_share", "z",
+                                            swing.alias("swing"))

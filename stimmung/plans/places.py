@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stimmung.functions.places import city_key, city_key_dotted, display_name, sentiment_colour
+from stimmung.functions.places import address_country, city_key, city_key_dotted, display_name, sentiment_colour
 from stimmung.operators import places as P
 from stimmung.operators.maps import positive_share
 from stimmung.session import scratch_path
@@ -13,6 +13,9 @@ from stimmung.sources import sinks
 from stimmung.sources.count_files import parsed_counts
 from stimmung.sources.tables import country_aliases, gazetteer, read_table, tweets
 
+# Where an address names the canton, counted from its end; the country's four names follow.
+CANTON_FIELD = -5
+
 
 def merge_count_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stack all count files into one combined counts table, one row per data line.
@@ -225,3 +228,36 @@ def pooled_coordinates(spark: SparkSession, tables_dir: str, out: str | None = N
     path = out or scratch_path(spark, "pooled-coordinates")
     pooled.write.mode("errorifexists").parquet(path)
     return spark.read.schema(pooled.schema).parquet(path)
+
+
+def place_misspelt_cities(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Places for city keys that the gazetteer lacks but for one letter, so that their posts reach the map.
+
+    The matches are written for map jobs to attach and returned as read back. Keys that the gazetteer has are not
+    touched."""
+    names = P.alias_table(country_aliases(spark, tables_dir))
+    located = parsed_counts(spark, tables_dir).groupBy("source_location").agg(F.sum("count").alias("count"))
+    weights = P.with_city_key(located).groupBy("city").agg(F.sum("count").alias("count"))
+    places = gazetteer(spark, tables_dir)
+    unknown = P.drop_blank_city(P.drop_country_names(weights, names)).join(places.select("city"), "city", "left_anti")
+    matches = P.match_misspelt(unknown, places, weights).select(
+        "city", "count", "candidates", "matched_city", "place_id", "latitude", "longitude", "country")
+    path = out or scratch_path(spark, "misspelt-cities")
+    matches.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(matches.schema).parquet(path)
+
+
+def canton_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative posts per canton, month and language, over all counts of its cities and not only winners.
+    Cities whose address names no canton form a group of their own."""
+    names = P.alias_table(country_aliases(spark, tables_dir))
+    counts = P.clean_city_counts(flagship_counts(parsed_counts(spark, tables_dir)), names)
+    chosen = P.chosen_gazetteer_rows(gazetteer(spark, tables_dir)).where(F.col("country") == P.SWISS)
+    canton = address_country("address", CANTON_FIELD)
+    cities = chosen.select("city", F.when(canton != "", canton).alias("canton"))
+    label = {c: F.coalesce(F.sum(F.when(F.col("sentiment") == c.upper(), F.col("count"))), F.lit(0)).cast("long").alias(c)
+             for c in ("positive", "negative")}
+    by_city = counts.groupBy("city", F.col("month_num").cast("int").alias("month_num"), "lang").agg(*label.values())
+    sums = P.attach_coordinates(by_city, cities).groupBy("canton", "month_num", "lang").agg(
+        F.count("*").alias("cities"), F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+    return sums.withColumn("positive_share", F.try_divide("positive", F.col("positive") + F.col("negative")))

@@ -59,7 +59,7 @@ def test_quoted_csv_round_trip(spark, rows):
     path = os.path.join(tempfile.mkdtemp(prefix="stimmung-prop-"), "q")
     sinks.write_quoted_csv(df, path)
     back = sorted((tuple(r) for r in sinks.read_quoted_csv(spark, path, df.schema).collect()), key=repr)
-    expected = sorted(((None if a == "None" else a, None if b == "None" else b) for a, b in rows), key=repr)
+    expected = sorted(rows, key=repr)
     assert back == expected
 
 
