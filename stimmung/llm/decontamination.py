@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from math import ceil, log
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stimmung.llm.text_arrays import LETTERS, Block, blocks, distinct_sorted, find, map_blocks, ngram_hashes
+from stimmung.llm.text_arrays import LETTERS, Block, blocks, distinct_sorted, find, map_blocks, ngram_hashes, plain_marks
 
 THRESHOLD = 0.5
 LEAST_OVERLAP = 0.5
@@ -32,10 +33,29 @@ _TERMS = LETTERS.copy()
 _TERMS[48:58] = 1
 
 
+@dataclass
+class BenchmarkStatistics:
+    """What term weights and passages depend on, over a whole benchmark: how many ``items`` have a word, their ``average`` and
+    ``longest`` length in words, and how many ``holders`` each of the ascending ``terms`` has."""
+
+    items: int
+    average: float
+    longest: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[np.ndarray]) -> BenchmarkStatistics:
+        terms, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, items)]), return_counts=True)
+        lengths = [len(words) for words in items if len(words)]
+        return cls(len(lengths), sum(lengths) / max(len(lengths), 1), max(lengths, default=1), terms, holders)
+
+
 class BenchmarkIndex:
-    """Postings of the items' terms with block maxima, and the items' word runs for verification."""
+    """Postings of the items' terms with block maxima, and the items' word runs for verification. ``statistics`` are those
+    of the whole benchmark, where these items are only a part of it."""
 
-    def __init__(self, ids: list, questions: list[str], answers: list[str]):
+    def __init__(self, ids: list, questions: list[str], answers: list[str], statistics: BenchmarkStatistics | None = None):
         sides = [self._words(questions), self._words(answers)]
         items = [np.concatenate(both) for both in zip(*sides, strict=True)]
         used = [i for i, words in enumerate(items) if len(words)]
@@ -44,15 +64,16 @@ class BenchmarkIndex:
         self.run_words = [[min(len(side[i]), RUN_WORDS) for side in sides] for i in used]
         self.runs = [[self._runs(side[i], RUN_WORDS) for side in sides] for i in used]
         items = [items[i] for i in used]
-        self.longest = max(map(len, items), default=1)
-        average = sum(map(len, items)) / max(len(items), 1)
+        whole_benchmark = statistics or BenchmarkStatistics.of(items)
+        self.longest = whole_benchmark.longest
         counts = [Counter(words.tolist()) for words in items]
-        holders = Counter(term for c in counts for term in c)
+        used_terms = np.array(sorted({term for c in counts for term in c}), np.uint64)
+        holders = whole_benchmark.holders[find(whole_benchmark.terms, used_terms)]
+        rarity = dict(zip(used_terms.tolist(), np.log1p((whole_benchmark.items - holders + 0.5) / (holders + 0.5)).tolist(), strict=True))
         postings = defaultdict(list)
         for item, (words, c) in enumerate(zip(items, counts, strict=True)):
-            damp = K1 * (1 - B + B * len(words) / average)
-            impact = {t: log(1 + (len(items) - holders[t] + 0.5) / (holders[t] + 0.5)) * n * (K1 + 1) / (n + damp)
-                      for t, n in c.items()}
+            damp = K1 * (1 - B + B * len(words) / whole_benchmark.average)
+            impact = {t: rarity[t] * n * (K1 + 1) / (n + damp) for t, n in c.items()}
             whole = sum(impact.values())
             for term, value in impact.items():
                 postings[term].append((item, value / whole))
@@ -180,16 +201,32 @@ class BenchmarkIndex:
         return leaks
 
 
+def benchmark_statistics(items: DataFrame) -> BenchmarkStatistics:
+    """The statistics of ``items (item_id, question, answer)``. The table of terms has the size of the benchmark's vocabulary."""
+    def work(block: Block) -> list:
+        terms, bounds = distinct_sorted(block.hashes(lower=True), block.word_offsets)
+        return [np.diff(block.word_offsets), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(terms.view(np.int64)))]
+
+    whole = items.select("item_id", F.concat_ws(" ", "question", "answer").alias("text"))
+    words = map_blocks(whole, "words long, terms array<bigint>", work, id_col="item_id", kinds=_TERMS)
+    size = words.filter("words > 0").agg(F.count("*"), F.avg("words"), F.max("words")).first()
+    held = words.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("holders")).toPandas()
+    terms = held["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    return BenchmarkStatistics(size[0], size[1] or 1.0, size[2] or 1, terms[order], held["holders"].to_numpy(np.int64)[order])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               question_col: str = "text", answer_col: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+               question_col: str = "text", answer_col: str | None = None, carry: tuple[str, ...] = (),
+               items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``carry`` columns, and ``leaks``, an array of ``(item_id, score,
     question_overlap, answer_overlap)`` for the benchmark items that its text repeats.
 
     Without ``answer_col`` the second half of an item's words stands for its answer. Null and empty texts
     repeat nothing, and null or empty items are repeated by nothing. The index is sent to the tasks; a
-    benchmark of over ``ITEMS_PER_INDEX`` items is worked through in as many passes as it needs."""
+    benchmark of over ``items_per_index`` items is worked through in as many passes as it needs, with the same result."""
     # Capitals on both sides: unlike lower case, they also unite ß with SS and both forms of the small sigma.
-    capitals = lambda name: F.upper(F.col(name).cast("string"))
+    capitals = lambda name: plain_marks(F.upper(F.col(name).cast("string")), r"\p{L}\p{M}\p{N}")
     question = F.coalesce(capitals(question_col), F.lit(""))
     if answer_col:
         sides = [question, F.coalesce(capitals(answer_col), F.lit(""))]
@@ -198,14 +235,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
         half = F.ceil(F.size(words) / 2).cast("int")
         sides = [F.array_join(F.slice(words, 1, half), " "), F.array_join(F.slice(words, half + 1, F.size(words)), " ")]
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), sides[0].alias("question"), sides[1].alias("answer"))
-    passes = max(ceil(items.count() / ITEMS_PER_INDEX), 1)
+    passes = max(ceil(items.count() / items_per_index), 1)
+    statistics = benchmark_statistics(items) if passes > 1 else None
     body = [capitals(text_col).alias("_body")] if passes > 1 else []
     found = docs.select(F.col(id_col).alias("_id"), capitals(text_col).alias("_text"), *carry, *body,
                         F.expr(f"cast(array() as {_LEAKS})").alias("_earlier"))
     kept = (*carry, "_body") if body else carry
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == k).orderBy("item_id", "question").toPandas()
-        index = BenchmarkIndex(part["item_id"].tolist(), part["question"].tolist(), part["answer"].tolist())
+        index = BenchmarkIndex(part["item_id"].tolist(), part["question"].tolist(), part["answer"].tolist(), statistics)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         more = map_blocks(found, f"_leaks {_LEAKS}", _finder(shared), id_col="_id", text_col="_body" if k else "_text",
                           carry=(*kept, "_earlier"), kinds=_TERMS)

@@ -54,7 +54,7 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document with a model learned from documents that state theirs."""
     docs = read_table(spark, tables_dir, "documents")
-    return identify_languages(docs, learn_languages(training_rows_per_label(docs, docs, "lang", LANGUAGE_ROWS)))
+    return identify_languages(docs, learn_languages(training_rows_per_label(docs, "lang", LANGUAGE_ROWS)))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

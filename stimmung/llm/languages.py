@@ -2,7 +2,7 @@
 
 A word that the model knows votes with its log frequency in each language. An unseen word backs off to
 its longest character n-grams that the model knows, from ``LONGEST`` characters down to one. Words are
-runs of letters in lower case.
+runs of letters in lower case, in training and in scoring.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stimmung.llm.text_arrays import LETTERS, Block, character_ngrams, find, hash_words, map_blocks
+from stimmung.llm.text_arrays import LETTERS, Block, character_ngrams, find, hash_words, map_blocks, plain_marks
 from stimmung.llm.training_rows import held_out
 
 LONGEST = 5
@@ -59,7 +59,8 @@ def learn_languages(rows: DataFrame, *, most_words: int = 50_000, most_grams: in
     language has in all, its share of them is its prior, else its share of the words.
 
     Counts are taken by Spark over all given rows; the ``most_words`` commonest words and ``most_grams``
-    commonest n-grams of each length come to the Python side."""
+    commonest n-grams of each length come to the Python side. Words that a language has only once are left to their
+    n-grams."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")
     size = F.col("label_rows") if "label_rows" in rows.columns else F.lit(None).cast("long")
     counts = rows.select(words, "label", size.alias("size")).filter("word <> ''").groupBy("word", "label", "size").count()
@@ -115,6 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "
         names = [model.languages[k] if known else UNDETERMINED for k, known in zip(best, lettered, strict=True)]
         return [pa.array(names, pa.string()), np.where(lettered, score, 0.0)]
 
-    found = map_blocks(docs, "lang_pred string, score double", work, id_col=id_col, text_col=text_col, carry=carry,
+    letters = plain_marks(F.col(text_col).cast("string"), r"\p{L}\p{M}").alias("_letters")
+    source = docs.select(F.col(id_col).alias("_id"), *carry, letters)
+    found = map_blocks(source, "lang_pred string, score double", work, id_col="_id", text_col="_letters", carry=carry,
                        kinds=LETTERS, lower=True)
     return found.select("doc_id", *carry, held_out().alias("held_out"), "lang_pred", "score")

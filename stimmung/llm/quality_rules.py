@@ -33,6 +33,9 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), np.arange(65, 91))
 _CHARACTER_STARTS = (np.arange(256) & 0xC0) != 0x80
 
+# What a verdict rests on comes first; statistics that only learned rules use follow.
+LEADING_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+
 
 def text_statistics(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                     carry: tuple[str, ...] = ()) -> DataFrame:
@@ -192,6 +195,7 @@ def _prune(rule: Rule, rows: dict[str, np.ndarray], bad: np.ndarray, among: np.n
 def apply_quality_rules(docs: DataFrame, rules: list[Rule], *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The statistics of each document with ``base_failed`` and ``kept``: false if the base rules fail, else
     the decision list's verdict. Null and empty texts fail for being short; ids may be null or repeat."""
-    return (text_statistics(docs, id_col=id_col, text_col=text_col)
-            .withColumn("base_failed", base_failed())
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(verdict(rules))))
+    judged = (text_statistics(docs, id_col=id_col, text_col=text_col)
+              .withColumn("base_failed", base_failed())
+              .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(verdict(rules))))
+    return judged.select(*LEADING_COLUMNS, *[c for c in judged.columns if c not in LEADING_COLUMNS])

@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,12 @@ class Block:
         return range_sums(per_byte, self.offsets)
 
 
+def plain_marks(text: Column, kept: str) -> Column:
+    """``text`` with a space for each run of characters beyond ASCII that are not of the Unicode classes ``kept``. Typographic
+    quotes and dashes then end words here as their plain forms do; bytes alone could not tell them from letters."""
+    return F.regexp_replace(text, rf"[^\p{{ASCII}}{kept}]+", " ")
+
+
 def blocks(texts: pa.Array | pa.ChunkedArray, kinds: np.ndarray = WORDS, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow string column in blocks of about ``limit`` bytes; null reads as empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -189,7 +189,7 @@ def test_rare_languages_are_learned(spark, labelled):
     rare = spark.createDataFrame([(i, " ".join(f"zyq{chr(97 + (i + k) % 26)}esh" for k in range(60)), "cc") for i in range(1_000, 1_012)],
                                  "doc_id long, text string, lang string")
     docs = labelled.select("doc_id", "text", "lang").union(rare)
-    drawn = training_rows_per_label(docs, docs, "lang", 50).cache()
+    drawn = training_rows_per_label(docs, "lang", 50).cache()
     teaching = {r.lang: r["count"] for r in docs.filter(~held_out()).groupBy("lang").count().collect()}
     assert {(r.label, r.label_rows) for r in drawn.collect()} == set(teaching.items())
     counts = {r.label: r["count"] for r in drawn.groupBy("label").count().collect()}
@@ -248,5 +248,54 @@ def test_leaks_of_short_questions_and_answers(spark):
     assert found == {1: [], 2: [], 3: [1], 4: [2], 5: [], 6: []}
 
 
+def test_typographic_marks_hide_no_leak(spark):
+    texts = ["the capital of france is “Paris”", "the capital of france is —Paris—", "the capital of france is „Lyon“"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "«The capital of France is…»", "‘Paris’")], "item_id long, text string, answer string")
+    found = {r.doc_id: [m.item_id for m in r.leaks] for r in find_leaks(docs, benchmark, answer_col="answer").collect()}
+    assert found == {0: [1], 1: [1], 2: []}
+
+
+def test_leaks_do_not_depend_on_the_number_of_indexes_and_none_is_missed(spark):
+    def word(k):
+        return "".join(chr(97 + k // 26 ** i % 26) for i in range(3)) + "o"
+
+    items = [[word((i * 37 + k * k * 11) % 700) for k in range(12 + i % 9)] for i in range(120)]
+    texts = []
+    for i in range(90):
+        leaked = [w if (i + k) % 11 else "changed" for k, w in enumerate(items[i])]
+        texts.append(" ".join([*(word(900 + (i + k) % 300) for k in range(40)), *leaked, *items[(i + 50) % 120][:i % 12]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+
+    def leaks(items_per_index):
+        rows = find_leaks(docs, benchmark, items_per_index=items_per_index).collect()
+        return {(r.doc_id, m[0]): [round(x, 9) for x in m[1:]] for r in rows for m in r.leaks}
+
+    assert leaks(1_000) == leaks(15)
+
+    def runs(words):
+        return {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
+
+    def repeated(text, item):
+        half, held = -(-len(item) // 2), runs(text.split())
+        return all(len(runs(side) & held) >= 0.5 * len(runs(side)) for side in (item[:half], item[half:]))
+
+    found = set(leaks(1_000))
+    wanted = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if repeated(text, item)}
+    assert wanted and wanted <= found
+
+
+def test_languages_learn_each_row_once_and_score_the_words_they_learned(spark):
+    docs = spark.createDataFrame([(2, "l’eau «haus» —mot—", "fr")] * 30, "doc_id long, text string, lang string")
+    rows = training_rows_per_label(docs, "lang", 1_000)
+    assert rows.count() == (0 if zlib.crc32(b"2") % 3 == 1 else 30)
+    both = docs.union(spark.createDataFrame([(2, "das boot", "de")] * 30, docs.schema))
+    model = learn_languages(both.select("doc_id", "text", F.col("lang").alias("label")))
+    plain = spark.createDataFrame([(1, "l eau haus mot"), (2, "l’eau «haus» —mot—"), (3, "’—»")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(plain, model).collect()}
+    assert found[1] == found[2] and found[1][0] == "fr" and found[3] == ("und", 0.0)
+
+
 def test_vocabularies_are_found_by_environment():
     assert os.path.dirname(default_vocabulary("x.json")) == os.environ["TOKENIZER_DIR"].rstrip("/")
