@@ -26,7 +26,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that fit none of the learned languages better than the
     others together. The model learns from the documents that state their language."""
-    model = learn_languages(training_rows_per_label(docs, docs, "lang", LANGUAGE_ROWS))
+    model = learn_languages(training_rows_per_label(docs, "lang", LANGUAGE_ROWS))
     judged = identify_languages(_packed(docs), model, carry=("row",))
     return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
