@@ -32,11 +32,11 @@ def training_rows_per_label(docs: DataFrame, label: str, per_label: int, *, id_c
     of all where there are no more. The label is a column of ``docs``, so each row teaches once. ``label_rows`` counts the label's documents before any were left out.
 
     Rare labels are thus learned as well. Rows are drawn by a hash of the id alone, so reruns agree, and
-    no label is sorted or gathered in one place."""
+    no label is sorted or gathered in one place. What is broadcast is one number for each label."""
     known = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                          F.col(label).alias("label"))
              .filter(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()))
     sizes = known.groupBy("label").agg(F.count("*").alias("label_rows"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    chosen = known.join(sizes, "label").filter(place * F.col("label_rows") < per_label)
+    chosen = known.join(F.broadcast(sizes), "label").filter(place * F.col("label_rows") < per_label)
     return chosen.select("doc_id", "text", "label", "label_rows")
