@@ -12,9 +12,9 @@ when their sets' Jaccard similarity reaches the threshold; a group is everything
 3. **Hubs.** Comparing all pairs of a bucket would be quadratic in a large family of copies. Instead
    each bucket names its most central member as hub, and all others are compared with the hub
    on their full sets.
-4. **The rest.** Two members not yet connected can only be similar if they share shingles that the
-   hub lacks, or if both lie almost wholly inside the hub's set. Both kinds of pair are found by
-   joins, bounded by the overlaps already known, and are verified on full sets as well.
+4. **The rest.** Two members that no hub connects meet again in the buckets they share. The overlaps
+   already known bound their similarity, and only pairs that may reach the threshold are verified on full
+   sets. Excerpts of one long text share a hub but hardly a bucket, so they are not compared with each other.
 
 No cap limits buckets, hubs or candidates. A linked pair is missed only if it agrees in no band:
 with 24 bands of 4 coordinates this has a probability of 2 in 10^8 at similarity 0.85 and 3 in 10^6
@@ -36,6 +36,8 @@ from stimmung.session import cut_lineage
 
 BANDS = 24
 BAND_ROWS = 4
+# Members of one hub that are compared with it in one group; the hub's set is copied once for each such group.
+HUB_SHARE = 256
 
 
 def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -56,28 +58,32 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                .agg(F.min("id").alias("first_id"), F.min_by("bands", "id").alias("bands")))
     classes = cut_lineage(classes)
 
-    pairs = cut_lineage(_hub_pairs(classes))
+    members = cut_lineage(_bucket_members(classes))
+    pairs = cut_lineage(_shared_out(members.select("hub", "id").distinct()))
     involved = pairs.select(F.col("hub").alias("id")).union(pairs.select("id")).distinct()
     sets = cut_lineage(source.join(involved, "id", "left_semi")
                        .mapInArrow(_shingle_sets(words), "id long, shingles array<long>"))
+    hub_sets = (pairs.select("hub", "share").distinct()
+                .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub"))
     stars = cut_lineage(
-        pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+        pairs.join(sets, "id").join(hub_sets, ["hub", "share"])
         .select("hub", "id", F.size("hub_shingles").alias("n_hub"), F.size("shingles").alias("n"),
                 F.size(F.array_intersect("shingles", "hub_shingles")).alias("common"),
                 F.array_except("shingles", "hub_shingles").alias("extra")))
     linked = stars.filter(_similar("common", F.col("n") + F.col("n_hub"), percent))
     groups = cut_lineage(connected_components(linked.select(F.col("hub").alias("a"), F.col("id").alias("b"))))
 
-    rest = _remaining_pairs(stars, groups, percent)
+    rest = _remaining_pairs(stars, members, groups, percent)
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_shingles"))
     late = (rest.join(sets.withColumnRenamed("id", "a"), "a").join(other, "b")
             .filter(_similar(F.size(F.array_intersect("shingles", "b_shingles")),
                              F.size("shingles") + F.size("b_shingles"), percent)))
-    wider = connected_components(late.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-
     first = classes.select(*prints, "first_id").join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-    by_print = (first.select(*prints, F.coalesce("component", "first_id").alias("id"))
-                .join(wider, "id", "left").select(*prints, F.coalesce("component", "id").alias("component")))
+    first = cut_lineage(first.select(*prints, F.coalesce("component", "first_id").alias("id")))
+    links = late.select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    wider = connected_components(links.union(_links_by_id(signs, first, prints)))
+
+    by_print = first.join(wider, "id", "left").select(*prints, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return (signs.select("id", *prints).join(by_print, prints, "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -91,8 +97,18 @@ def _similar(common, total, percent: int):
     return common * (100 + percent) >= total * percent
 
 
-def _hub_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct ``(hub, id)``: every member of a bucket beside the bucket's hub. The hub is the member
+def _links_by_id(signs: DataFrame, placed: DataFrame, prints: list[str]) -> DataFrame:
+    """Links ``(a, b)`` between the groups in ``placed`` that hold different texts of one id."""
+    texts = signs.filter("n > 0 and id is not null").select("id", F.struct(*prints).alias("print"))
+    repeated = texts.groupBy("id").agg(F.min("print").alias("low"), F.max("print").alias("high")).filter("low <> high")
+    found = (texts.join(repeated.select("id", "low"), "id").select("low", "print.*").distinct()
+             .join(placed.withColumnRenamed("id", "b"), prints))
+    low = placed.select(F.struct(*prints).alias("low"), F.col("id").alias("a"))
+    return found.join(low, "low").select("a", "b")
+
+
+def _bucket_members(classes: DataFrame) -> DataFrame:
+    """``(bucket, hub, id)``: every member of a shared bucket beside the bucket's hub. The hub is the member
     whose buckets are fullest in sum, which in a family of edited copies is the text they stem from."""
     rows = classes.select(F.col("first_id").alias("id"), "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
@@ -100,52 +116,46 @@ def _hub_pairs(classes: DataFrame) -> DataFrame:
     weight = shared.groupBy("id").agg(F.sum("members").alias("weight"))
     best = F.max(F.struct("weight", "n", (-F.col("id")).alias("minus"))).alias("best")
     hubs = shared.join(weight, "id").groupBy("bucket").agg(best).select("bucket", (-F.col("best.minus")).alias("hub"))
-    return shared.join(hubs, "bucket").filter("id <> hub").select("hub", "id").distinct()
+    return shared.join(hubs, "bucket").filter("id <> hub").select("bucket", "hub", "id").distinct()
 
 
-def _remaining_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b, a_group, b_group)`` of one hub's members that are in different groups and may still
-    be similar, judged by what is known of their overlap with the hub."""
+def _shared_out(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``share``: a hub's members are dealt into groups of about ``HUB_SHARE``."""
+    sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).alias("shares"))
+    return pairs.join(sizes, "hub").select("hub", "id", F.pmod(F.xxhash64("id"), "shares").alias("share"))
+
+
+def _remaining_pairs(stars: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b, a_group, b_group)`` that share a bucket, are in different groups and may still be
+    similar: they have at most the smaller of their overlaps with the bucket's hub in common, and the smaller
+    of their numbers of shingles that the hub lacks and another of its members holds."""
     of_hub = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_group"))
-    placed = (stars.join(groups, "id", "left").join(of_hub, "hub", "left")
-              .select("hub", "id", "n", "common", "extra", F.coalesce("component", "id").alias("grp"),
-                      F.coalesce("hub_group", "hub").alias("hub_group")))
-    split = (placed.groupBy("hub").agg(F.min("n").alias("least_n"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-             .filter("low <> high"))
-    open_stars = cut_lineage(placed.join(split.select("hub", "least_n"), "hub"))
+    placed = cut_lineage(
+        stars.join(groups, "id", "left").join(of_hub, "hub", "left")
+        .select("hub", "id", "n", "common", "extra", F.coalesce("component", "id").alias("grp"),
+                F.coalesce("hub_group", "hub").alias("hub_group")))
+    split = placed.filter("grp <> hub_group").select("hub").distinct()
+    open_stars = placed.join(split, "hub", "left_semi")
 
     extras = open_stars.select("hub", "id", F.explode("extra").alias("shingle"))
     twice = extras.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
-    extras = extras.join(twice.select("hub", "shingle"), ["hub", "shingle"])
-    shared = extras.groupBy("hub", "id").agg(F.collect_set("shingle").alias("shingles"))
-    able = (open_stars.drop("extra").join(shared, ["hub", "id"])
-            .filter((F.col("common") + F.size("shingles")) * 100 >= F.col("n") * percent))
-    keyed = able.select("hub", F.explode("shingles").alias("shingle"), "id", "n", "common",
-                        F.size("shingles").alias("more"), "grp")
-    through_extras = _cross_group_pairs(
-        keyed, keyed, ["hub", "shingle"], F.least("common", "b_common") + F.least("more", "b_more"), percent)
-
-    inside = open_stars.withColumn("more", F.lit(0)).filter(
-        _similar("common", F.col("n") + F.col("least_n"), percent)).drop("extra", "least_n")
-    unlinked = inside.filter("grp <> hub_group")
-    within_hub = _cross_group_pairs(unlinked.drop("hub_group"), inside.drop("hub_group"), ["hub"],
-                                    F.least("common", "b_common"), percent)
-    ordered = through_extras.union(within_hub).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-        F.when(F.col("a") < F.col("b"), F.col("a_group")).otherwise(F.col("b_group")).alias("a_group"),
-        F.when(F.col("a") < F.col("b"), F.col("b_group")).otherwise(F.col("a_group")).alias("b_group"))
+    more = extras.join(twice, ["hub", "shingle"]).groupBy("hub", "id").agg(F.count("*").alias("more"))
+    able = (open_stars.drop("extra").join(more, ["hub", "id"], "left").fillna(0, ["more"])
+            .filter((F.col("common") + F.col("more")) * 100 >= F.col("n") * percent))
+
+    met = cut_lineage(members.join(able, ["hub", "id"]).drop("hub"))
+    other = met.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "common", "more", "grp")])
+    most_common = F.least("common", "b_common") + F.least("more", "b_more")
+    pairs = met.filter("grp <> hub_group").join(other, "bucket").filter(
+        (F.col("grp") != F.col("b_grp")) & _similar(most_common, F.col("n") + F.col("b_n"), percent))
+    first = F.col("id") < F.col("b_id")
+    ordered = pairs.select(
+        F.least("id", "b_id").alias("a"), F.greatest("id", "b_id").alias("b"),
+        F.when(first, F.col("grp")).otherwise(F.col("b_grp")).alias("a_group"),
+        F.when(first, F.col("b_grp")).otherwise(F.col("grp")).alias("b_group"))
     return cut_lineage(ordered.distinct())
 
 
-def _cross_group_pairs(left: DataFrame, right: DataFrame, keys: list[str], most_common, percent: int) -> DataFrame:
-    renamed = right.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "common", "more", "grp")])
-    once = (F.col("id") < F.col("b_id")) if left is right else F.lit(True)
-    pairs = left.join(renamed, keys).filter(
-        once & (F.col("grp") != F.col("b_grp")) & _similar(most_common, F.col("n") + F.col("b_n"), percent))
-    return pairs.select(F.col("id").alias("a"), F.col("b_id").alias("b"),
-                        F.col("grp").alias("a_group"), F.col("b_grp").alias("b_group"))
-
-
 def sketch(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """``size`` sketch coordinates for each set of 64-bit hashes ``values[bounds[i]:bounds[i + 1]]``."""
     sets = len(bounds) - 1

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from stimmung.llm import near_duplicates
 from stimmung.llm.chat_logs import collapse_snapshots, render_conversations
 from stimmung.llm.components import connected_components
 from stimmung.llm.near_duplicates import near_duplicate_groups
@@ -59,6 +60,31 @@ def test_near_duplicates_equal_all_pairs(spark, words, percent):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_of_one_id_share_a_group(spark):
+    docs = spark.createDataFrame([(5, "one text of five words"), (5, "quite another text than that"), (1, "one text of five words"),
+                                  (9, "quite another text than that"), (7, "nothing like the other texts")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()} == {(1, 1), (5, 1), (9, 1), (7, 7)}
+
+
+def test_excerpts_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """Excerpts that overlap by a third share a hub, the whole text, but are not verified pair by pair."""
+    compared = []
+    pairs_of = near_duplicates._remaining_pairs
+
+    def counting(*args):
+        found = pairs_of(*args)
+        compared.append(found.count())
+        return found
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counting)
+    words = [f"w{i}" for i in range(6_000)]
+    for parts in (60, 120):
+        size = 6_000 * 3 // (2 * parts)
+        rows = [(k + 1, " ".join(words[k * 6_000 // parts:][:size])) for k in range(parts)] + [(0, " ".join(words))]
+        got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), bands=200, band_rows=1)
+        assert got.filter("kept").count() == parts + 1
+    assert compared[1] <= 2.5 * max(compared[0], 60)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(300, 340)] + [(7, 7), (1, None), (3, 2), (2, 3)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
