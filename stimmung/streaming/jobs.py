@@ -2,16 +2,13 @@
 
 Every job keeps its progress in a checkpoint folder: a stop and a restart with the same
 checkpoint resume after the last committed micro-batch, so no file is processed twice.
-Running totals live in Spark's state store; each micro-batch writes the groups it changed
-to an epoch folder of a change log, and the current table is the latest row per key. A batch
-replayed after a failure rewrites its own epoch folder, so the log stays exact.
+Running totals live in Spark's state store, inside that folder, and are read from there: no second
+copy or change log exists that could grow or fall behind, and a replayed batch counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +19,7 @@ from stimmung.sources.count_files import parse_count_lines
 from stimmung.sources.harvest_files import ANY_AGE, stream_harvest
 
 INGEST_COLUMNS = ["month_num", "day", "file_part", "id", "source_location", "lang", "main", "sentiment"]
+COUNTED_LANGS = ("en", "fr", "de")
 COUNT_LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
@@ -43,22 +41,23 @@ def ingest_new_files(spark: SparkSession, landing: str, out: str, checkpoint: st
     return q
 
 
-def _changelog_writer(path: str, transform=None):
-    def write(batch: DataFrame, epoch: int) -> None:
-        b = transform(batch) if transform else batch
-        (b.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
-    return write
+def _keep_totals(totals: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Bring ``totals``, an aggregation of a stream, up to date with all files present."""
+    q = (totals.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    _run(q)
+    return q
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change log: for each key, its row from the latest epoch."""
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "epoch")
+def stored_totals(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
+    """The groups of a running aggregation after its last finished batch: the grouping columns and the
+    only aggregate, as ``name``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    (value,) = state.schema["value"].dataType.fieldNames()
+    return state.select("key.*", F.col("value")[value].alias(name))
 
 
-def streaming_given_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def streaming_given_counts(spark: SparkSession, landing: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running supplied-label counts per language, month, raw location and raw label."""
     rows = stream_harvest(spark, landing, "twitter", max_files_per_trigger)
@@ -66,19 +65,44 @@ def streaming_given_counts(spark: SparkSession, landing: str, out: str, checkpoi
     t = rows.select(F.col("_source.lang").alias("lang"), f["month_num"].alias("month_num"),
                     F.col("_source.source_location").alias("source_location"),
                     F.col("_source.sentiment").alias("sentiment"))
-    counts = t.where(F.col("lang").isin("en", "fr", "de")).groupBy(
-        "lang", "month_num", "source_location", "sentiment").agg(F.count("*").alias("count"))
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_changelog_writer(out)).trigger(availableNow=True).start())
-    _run(q)
-    return q
+    return _keep_totals(t.where(F.col("lang").isin(*COUNTED_LANGS)).groupBy(
+        "lang", "month_num", "source_location", "sentiment").agg(F.count("*").alias("count")), checkpoint)
 
 
-def read_given_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["lang", "month_num", "source_location", "sentiment"]).select(
+def read_given_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return stored_totals(spark, checkpoint, "count").select(
         "lang", F.col("month_num").cast("int"), "source_location", "sentiment", "count")
 
 
+def track_posts(spark: SparkSession, landing: str, checkpoint: str,
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Remember each positive or negative post with a location once, with the earliest month of its deliveries.
+
+    Rows with the same id and the same content are deliveries of one post. The state holds a digest of both,
+    so a post delivered again, in a later or an earlier file, is recognised for as long as the checkpoint lives."""
+    rows = stream_harvest(spark, landing, "twitter", max_files_per_trigger)
+    content = F.to_json(F.struct("_id", "_source"), {"ignoreNullFields": "false"})
+    t = rows.select(F.unhex(F.sha2(content, 256)).alias("post"), F.col("_source.lang").alias("lang"),
+                    F.col("_source.source_location").alias("source_location"), F.col("_source.sentiment").alias("sentiment"),
+                    harvest_file_fields("file_name")["month_num"].cast("int").alias("month_num"))
+    used = P.keep_polar(t.where(F.col("lang").isin(*COUNTED_LANGS) & F.col("source_location").isNotNull()))
+    return _keep_totals(used.groupBy("post", "source_location", "sentiment").agg(F.min("month_num").alias("month_num")),
+                        checkpoint)
+
+
+def live_city_map(spark: SparkSession, checkpoint: str, aliases: DataFrame, coords: DataFrame) -> DataFrame:
+    """The monthly city map of all posts tracked so far: positive and negative posts per Swiss city, each post in
+    the month of its earliest delivery."""
+    posts = stored_totals(spark, checkpoint, "month_num").groupBy("month_num", "source_location", "sentiment").agg(
+        F.count("*").alias("count"))
+    cleaned = P.clean_city_counts(posts, P.alias_table(aliases))
+    sums = cleaned.groupBy("month_num", "city").agg(*[
+        F.sum(F.when(F.col("sentiment") == x.upper(), F.col("count")).otherwise(0)).alias(x) for x in ("positive", "negative")])
+    shared = sums.withColumn("positive_share", F.col("positive") / (F.col("positive") + F.col("negative")))
+    return P.attach_coordinates(shared, coords.select("city", "latitude", "longitude")).select(
+        "month_num", "city", "positive", "negative", "positive_share", "latitude", "longitude")
+
+
 def stream_count_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Count-file lines arriving as files of ``(file_name, line_no, line)`` JSON records."""
     reader = spark.readStream.schema(COUNT_LINE_SCHEMA).options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
@@ -87,35 +111,19 @@ def stream_count_lines(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.json(landing)
 
 
-def streaming_city_month_sentiment(spark: SparkSession, landing: str, aliases: DataFrame, coords: DataFrame,
-                                   out: str, checkpoint: str,
+def streaming_city_month_sentiment(spark: SparkSession, landing: str, aliases: DataFrame, checkpoint: str,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running POSITIVE and NEGATIVE sums per city, month and language from arriving count
-    files (model counts of every language, supplied counts of English); each micro-batch
-    writes the changed groups with their current winner and Swiss coordinates."""
-    names = P.alias_table(aliases)
-    coords = coords.select("city", "latitude", "longitude")
+    files (model counts of every language, supplied counts of English)."""
     counts = parse_count_lines(stream_count_lines(spark, landing, max_files_per_trigger))
     counts = counts.where((F.col("method") == "bayes") | ((F.col("method") == "given") & (F.col("lang") == "en")))
-    cleaned = P.clean_city_counts(counts, names)
-    pos, neg = F.col("sentiment") == "POSITIVE", F.col("sentiment") == "NEGATIVE"
-    sums = cleaned.groupBy("city", "month_num", "month", "lang").agg(
-        F.sum(F.when(pos, F.col("count"))).alias("_pos"), F.sum(F.when(neg, F.col("count"))).alias("_neg"),
-        F.max(pos).alias("_has_pos"), F.max(neg).alias("_has_neg"))
-
-    def winners(batch: DataFrame) -> DataFrame:
-        pos_wins = F.col("_has_pos") & (~F.col("_has_neg") | (F.coalesce("_pos", F.lit(0)) > F.coalesce("_neg", F.lit(0))))
-        w = batch.select("city", "month", F.col("month_num").cast("int"), "lang",
-                         F.when(pos_wins, "POSITIVE").otherwise("NEGATIVE").alias("sentiment"),
-                         F.when(pos_wins, F.col("_pos")).otherwise(F.col("_neg")).alias("count"))
-        return P.attach_coordinates(w, coords)
-
-    q = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_changelog_writer(out, winners)).trigger(availableNow=True).start())
-    _run(q)
-    return q
+    cleaned = P.clean_city_counts(counts, P.alias_table(aliases))
+    return _keep_totals(cleaned.groupBy("city", "month_num", "month", "lang", "sentiment").agg(
+        F.sum("count").alias("count")), checkpoint)
 
 
-def read_city_month_sentiment(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["city", "month_num", "lang"]).select(
+def read_city_month_sentiment(spark: SparkSession, checkpoint: str, coords: DataFrame) -> DataFrame:
+    """The current winner of each city, month and language, with its Swiss coordinates."""
+    winners = P.polar_winner(stored_totals(spark, checkpoint, "count"), ["city", "month", "month_num", "lang"])
+    return P.attach_coordinates(winners, coords.select("city", "latitude", "longitude")).select(
         "city", "month", F.col("month_num").cast("int"), "lang", "sentiment", "count", "latitude", "longitude")
