@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stimmung.operators.features import KEY, gram_frequencies
@@ -230,50 +231,59 @@ class ModelSearch:
         return b.select("lang", "max_n", "use_idf", "alpha", "alpha_idx", "cv_accuracy", "train_rows")
 
     @cached_property
-    def refit(self) -> dict[str, DataFrame]:
-        """The chosen candidate of each language refitted on all training rows: idf and summed
-        weights per gram, and class statistics."""
+    def model(self) -> Model:
+        """The chosen candidate of each language, refitted on all training rows."""
         b = F.broadcast(self.best.select("lang", "max_n", "use_idf", "alpha"))
-        idf = (self.doc_freq.where(F.col("fold_out") == REFIT).join(b, "lang")
-               .where(F.col("n") <= F.col("max_n")).select("lang", "n", "gram", "use_idf", "alpha", "idf"))
-        terms = (self.term_sums.where(F.col("fold_out") == REFIT).join(b, ["lang", "max_n", "use_idf"])
-                 .select("lang", "gram", *[f"S_{x}" for x in LABELS]))
-        stats = self.class_stats.where(F.col("fold_out") == REFIT).join(b, ["lang", "max_n", "use_idf"])
-        return {"grams": cut_lineage(idf.join(terms, ["lang", "gram"])), "stats": cut_lineage(stats)}
-
-    def model_tables(self) -> dict[str, DataFrame]:
-        """The refitted model of each language's chosen candidate, as tables."""
-        r = self.refit
-        stats = r["stats"]
-        terms = r["grams"].join(stats.select("lang", "V", *[f"Sc_{x}" for x in LABELS]), "lang")
-        log_prob = terms.select("lang", "gram", F.explode(F.array(*[
-            F.struct(F.lit(x).alias("label"),
-                     F.ln((F.col(f"S_{x}") + F.col("alpha")) / (F.col(f"Sc_{x}") + F.col("alpha") * F.col("V")))
-                     .alias("log_prob")) for x in LABELS])).alias("t")).select("lang", "t.label", "gram", "t.log_prob")
-        priors = stats.select("lang", F.explode(F.array(*[
-            F.struct(F.lit(x).alias("label"), F.col(f"prior_{x}").alias("log_prior")) for x in LABELS])).alias("p")
-        ).select("lang", "p.label", "p.log_prior")
-        return {"settings": self.best, "log_prob": log_prob, "idf": r["grams"].select("lang", "n", "gram", "idf"), "priors": priors}
+        idf = self.doc_freq.where(F.col("fold_out") == REFIT).join(b, "lang").where(F.col("n") <= F.col("max_n"))
+        sums = self.term_sums.where(F.col("fold_out") == REFIT).drop("fold_out")
+        stats = cut_lineage(self.class_stats.where(F.col("fold_out") == REFIT).drop("fold_out").join(
+            self.best, ["lang", "max_n", "use_idf"]))
+        grams = idf.join(sums, ["lang", "max_n", "use_idf", "gram"]).join(
+            F.broadcast(stats.select("lang", "V", *[f"Sc_{x}" for x in LABELS])), "lang")
+        log_prob = {x: F.ln((F.col(f"S_{x}") + F.col("alpha")) / (F.col(f"Sc_{x}") + F.col("alpha") * F.col("V")))
+                    for x in LABELS}
+        weight = F.when(F.col("use_idf"), F.col("idf")).otherwise(F.lit(1.0))
+        return Model(
+            stats.select(*self.best.columns, *[f"prior_{x}" for x in LABELS]),
+            cut_lineage(grams.select("lang", "n", "gram", weight.alias("weight"),
+                                     *[log_prob[x].alias(f"log_prob_{x}") for x in LABELS])))
+
+
+class Model(NamedTuple):
+    """A tuned model as two tables: ``settings``, one row per language with the chosen candidate and the log-priors, and
+    ``grams``, the weight and the log-probabilities of each n-gram."""
+
+    settings: DataFrame
+    grams: DataFrame
+
+    def store(self, path: str) -> None:
+        for name, table in self._asdict().items():
+            table.write.mode("errorifexists").partitionBy("lang").parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        logs = ", ".join(f"log_prob_{x} double" for x in LABELS)
+        priors = ", ".join(f"prior_{x} double" for x in LABELS)
+        return cls(
+            spark.read.schema("max_n int, use_idf boolean, alpha double, alpha_idx int, cv_accuracy double, train_rows long, "
+                              f"{priors}, lang string").parquet(f"{path}/settings"),
+            spark.read.schema(f"n int, gram string, weight double, {logs}, lang string").parquet(f"{path}/grams"))
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Predict with the refitted model. ``posts``: ``key, lang, terms`` (cleaned text terms) and any columns
-        to carry along.
+        """``posts``: a key, ``lang``, ``terms`` (cleaned text terms) and any columns to carry along.
 
         Adds ``predicted`` (POSITIVE or NEGATIVE) and ``known`` (a unigram of the post occurs in
         the training rows). Each post's n-grams meet the model in one join and are summed by post.
         """
-        r = self.refit
-        max_n = max([row["max_n"] for row in self.best.select("max_n").collect()] or [1])
+        max_n = self.settings.agg(F.max("max_n")).first()[0] or 1
         keep = [c for c in posts.columns if c != "terms"]
-        rows = gram_frequencies(posts, keep, max_n, key=(), outer=True).join(r["grams"], ["lang", "n", "gram"], "left")
-        raw = F.col("tf") * F.when(F.col("use_idf"), F.col("idf")).when(F.col("idf").isNotNull(), F.lit(1.0))
+        rows = gram_frequencies(posts, keep, max_n, key=(), outer=True).join(self.grams, ["lang", "n", "gram"], "left")
+        raw = F.col("tf") * F.col("weight")
         agg = rows.withColumn("raw", raw).groupBy(*keep).agg(
-            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"), F.sum("raw").alias("sw"),
+            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"),
             F.max((F.col("n") == 1) & F.col("raw").isNotNull()).alias("known"),
-            *[F.sum(F.col("raw") * F.ln(F.col(f"S_{x}") + F.col("alpha"))).alias(f"lp_{x}") for x in LABELS])
-        scored = agg.join(F.broadcast(r["stats"]), "lang")
-        score = {x: F.col(f"prior_{x}") + F.coalesce(
-            (F.col(f"lp_{x}") - F.col("sw") * F.ln(F.col(f"Sc_{x}") + F.col("alpha") * F.col("V"))) / F.col("norm"),
-            F.lit(0.0)) for x in LABELS}
+            *[F.sum(F.col("raw") * F.col(f"log_prob_{x}")).alias(f"lp_{x}") for x in LABELS])
+        scored = agg.join(F.broadcast(self.settings.select("lang", *[f"prior_{x}" for x in LABELS])), "lang")
+        score = {x: F.col(f"prior_{x}") + F.coalesce(F.col(f"lp_{x}") / F.col("norm"), F.lit(0.0)) for x in LABELS}
         return scored.select(*keep, decide(score["POSITIVE"], score["NEGATIVE"]).alias("predicted"),
                              F.coalesce("known", F.lit(False)).alias("known"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stimmung.functions.text import is_url_with_path, remove_handles, tweet_tokens, whitespace_tokens
 
 CLEANED_LANGS = ("fr", "de")
+SPLIT = "_candidates"
 
 
 def tokenize(df: DataFrame, text: str = "main", out: str = "tokens") -> DataFrame:
@@ -37,11 +38,18 @@ def plain_word(token: str | Column) -> Column:
     return F.lower(F.replace(F.col(token) if isinstance(token, str) else token, F.lit("#"), F.lit("")))
 
 
+def split_posts(posts: DataFrame, text: str = "main") -> DataFrame:
+    """``posts`` with their text replaced by the tokens that only stop words can still remove. The functions below take
+    such posts as well, so a job that reads the words more than once splits the texts only once."""
+    tokens = F.filter(whitespace_tokens(remove_handles(text)), lambda t: (F.length(t) > 1) & ~is_url_with_path(t))
+    return posts.withColumn(SPLIT, tokens).drop(text)
+
+
 def _words(posts: DataFrame, words: DataFrame, keep: Sequence[str], text: str) -> DataFrame:
     """``keep, at, token``: each token that stays, by place; one row with a null token for each token that goes
     and for posts without any, so no post is lost."""
-    candidates = F.filter(whitespace_tokens(remove_handles(text)), lambda t: (F.length(t) > 1) & ~is_url_with_path(t))
-    rows = posts.select(*keep, F.posexplode_outer(candidates).alias("at", "token"))
+    split = posts if SPLIT in posts.columns else split_posts(posts, text)
+    rows = split.select(*keep, F.posexplode_outer(SPLIT).alias("at", "token"))
     marked = rows.join(words.select("token", F.lit(True).alias("_stop")), "token", "left")
     return marked.select(*keep, "at", F.when(F.col("_stop").isNull(), F.col("token")).alias("token"))
 

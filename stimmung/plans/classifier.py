@@ -21,7 +21,7 @@ from stimmung.operators import features as FT
 from stimmung.operators import naive_bayes as NB
 from stimmung.operators import text as TX
 from stimmung.operators.counting import count_location_sentiment
-from stimmung.operators.model_search import ModelSearch, held_out_flag
+from stimmung.operators.model_search import Model, ModelSearch, held_out_flag
 from stimmung.operators.ranking import ordinal
 from stimmung.operators.snowball import snowball_stems
 from stimmung.schemas import LOCATION_COUNT
@@ -50,13 +50,19 @@ def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned(spark: SparkSession, tables_dir: str, p: DataFrame, keep, stems: DataFrame | None = None) -> DataFrame:
     """Posts cleaned with the project's stop words and with ``stems``, or else with its suffix rules.
 
-    Whole posts are shuffled by their key before they are split into words, so the words need no shuffle to meet
-    again while the word tables are small."""
+    Whole posts are spread by their key before they are split into words. A post's words stay in one task while the word
+    tables are small, and only whole posts are shuffled. The rules need all distinct words first; for them the split
+    posts are stored, so that no text is read or split twice. Their stems are stored too, which tells Spark whether
+    the table is small enough to broadcast."""
     words = stop_words(spark, tables_dir)
+    split = TX.split_posts(p.repartition(*KEY)).select(*keep, TX.SPLIT)
     if stems is None:
-        rules = read_table(spark, tables_dir, "stem_rules")
-        stems = TX.rule_stems(TX.word_counts(p, words).select("lang", "word"), rules)
-    return TX.clean_posts(p.repartition(*KEY), words, stems, keep)
+        split = cut_lineage(split)
+        found = TX.rule_stems(TX.word_counts(split, words).select("lang", "word"), read_table(spark, tables_dir, "stem_rules"))
+        path = scratch_path(spark, "rule-stems")
+        found.write.parquet(path)
+        stems = spark.read.schema(found.schema).parquet(path)
+    return TX.clean_posts(split, words, stems, keep)
 
 
 # ---- text -------------------------------------------------------------------------------
@@ -241,25 +247,36 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 
 # ---- tuned relabeller ----------------------------------------------------------------------
 class Relabeller:
-    """The tuned relabelling job: clean once, balance, split, search, refit, relabel."""
+    """The tuned relabelling job: clean once, balance, split, search, refit, relabel. With ``stored``, a folder that
+    ``train_sentiment_model`` wrote, the model is loaded from there and nothing is trained."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 42):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, tables_dir: str, seed: int = 42, stored: str | None = None):
+        self.spark, self.seed, self.stored = spark, seed, stored
         p = posts(spark, tables_dir).where(F.col("sentiment").isin(*LABELS)).withColumn(
             "has_terms", F.size(terms("main")) > 0)
         # the post text is not needed after cleaning; keep it out of the materialised table
         clean = cleaned(spark, tables_dir, p, [c for c in p.columns if c != "main"])
         self.cleaned = cut_lineage(clean.withColumn("clean_terms", terms("text")).drop("text", "tokens", "stems"))
-        balanced = balanced_rows(self.cleaned, "has_terms").withColumn("is_test", held_out_flag(F.col("_id"), seed))
-        self.balanced = cut_lineage(balanced.withColumn("label", F.col("sentiment")).select(
+
+    @cached_property
+    def balanced(self) -> DataFrame:
+        rows = balanced_rows(self.cleaned, "has_terms").withColumn("is_test", held_out_flag(F.col("_id"), self.seed))
+        return cut_lineage(rows.withColumn("label", F.col("sentiment")).select(
             *KEY, "_id", "file_name", "lang", "label", "is_test", F.col("clean_terms").alias("terms")))
-        self.search = ModelSearch(self.balanced.where(~F.col("is_test")).drop("is_test"), seed=seed)
+
+    @cached_property
+    def search(self) -> ModelSearch:
+        return ModelSearch(self.balanced.where(~F.col("is_test")).drop("is_test"), seed=self.seed)
+
+    @cached_property
+    def model(self) -> Model:
+        return Model.load(self.spark, self.stored) if self.stored else self.search.model
 
     @cached_property
     def neutral_predictions(self) -> DataFrame:
         neutral = self.cleaned.where(F.col("sentiment") == "NEUTRAL").select(
             *KEY, "_id", "file_name", "lang", F.col("clean_terms").alias("terms"))
-        pred = self.search.predict(neutral)
+        pred = self.model.predict(neutral)
         relabel = F.when(F.col("known"), F.col("predicted")).otherwise(F.lit("NEUTRAL"))
         return cut_lineage(pred.withColumn("sentiment", relabel).select(*KEY, "_id", "file_name", "lang", "known",
                                                                          "sentiment"))
@@ -272,9 +289,9 @@ class Relabeller:
 
     def confusion(self) -> DataFrame:
         held = self.balanced.where(F.col("is_test")).select(*KEY, "lang", "label", "terms")
-        pred = self.search.predict(held)
+        pred = self.model.predict(held)
         counts = pred.groupBy("lang", F.col("label").alias("actual"), "predicted").agg(F.count("*").alias("count"))
-        cells = self.search.best.select("lang", F.explode(F.array(*[
+        cells = self.model.settings.select("lang", F.explode(F.array(*[
             F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted")) for a in NB.LABELS[::-1]
             for p in NB.LABELS[::-1]])).alias("c")).select("lang", "c.actual", "c.predicted")
         return cells.join(counts, ["lang", "actual", "predicted"], "left").select(
@@ -282,8 +299,7 @@ class Relabeller:
 
     def persist_model(self, out: str | None = None) -> str:
         path = out or scratch_path(self.spark, "relabel-model")
-        for name, table in self.search.model_tables().items():
-            table.write.mode("errorifexists").partitionBy("lang").parquet(f"{path}/{name}")
+        self.model.store(path)
         return path
 
 
@@ -304,19 +320,19 @@ def grid_search_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("lang", "max_n", "use_idf", "alpha", "cv_accuracy", "fold_min", "fold_max", "rank")
 
 
-def evaluate_held_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_held_out(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Confusion matrix of the refitted model on the held-out 10%, all four cells per language."""
-    return Relabeller(spark, tables_dir).confusion()
+    return Relabeller(spark, tables_dir, stored=stored).confusion()
 
 
-def relabel_neutral_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relabel_neutral_posts(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """NEUTRAL posts with the model's label when they have a known unigram, else NEUTRAL."""
-    return Relabeller(spark, tables_dir).neutral_predictions.select("_id", "file_name", "lang", "known", "sentiment")
+    return Relabeller(spark, tables_dir, stored=stored).neutral_predictions.select("_id", "file_name", "lang", "known", "sentiment")
 
 
-def relabel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relabel_report(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Label counts before and after relabelling per language and month."""
-    r = Relabeller(spark, tables_dir).relabelled_posts()
+    r = Relabeller(spark, tables_dir, stored=stored).relabelled_posts()
     agg = r.groupBy("lang", "month_num").agg(
         *[F.count_if(F.col("sentiment") == x).alias(f"{x.lower()}_before") for x in LABELS],
         *[F.count_if(F.col("relabelled") == x).alias(f"{x.lower()}_after") for x in LABELS])
@@ -324,13 +340,14 @@ def relabel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "neutral_before", "positive_after", "negative_after", "neutral_after")
 
 
-def model_sentiment_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Location counts after relabelling NEUTRAL posts with the tuned model.
+def model_sentiment_counts(spark: SparkSession, tables_dir: str, out: str | None = None,
+                           stored: str | None = None) -> DataFrame:
+    """Location counts after relabelling NEUTRAL posts with the tuned model, trained here or ``stored`` earlier.
 
     Also persists the model, writes the held-out confusion matrix and accuracy report, and
     writes one headered, sorted count file per language and month; the counts are returned as
     read back from those files."""
-    r = Relabeller(spark, tables_dir)
+    r = Relabeller(spark, tables_dir, stored=stored)
     run = r.persist_model(out)
     conf = r.confusion()
     conf.write.mode("errorifexists").parquet(f"{run}/confusion")

@@ -139,6 +139,14 @@ def flatten_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.flatten_envelope(read_table(spark, tables_dir, "news_harvest"))
 
 
+def harvest_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` records of each source by file and id, as JSON text: a quick look at what was delivered."""
+    def first_of(source: str) -> DataFrame:
+        rows = harvest(spark, tables_dir, source).select("source", "file_name", "_id", F.to_json("_source").alias("record"))
+        return PR.preview(rows, ["file_name", "_id", "record"], n)
+    return reduce(lambda a, b: a.unionByName(b), [first_of(s) for s in SOURCES])
+
+
 def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct raw locations per language and month."""
     t = tweets(spark, tables_dir).where(F.col("lang").isNotNull() & F.col("source_location").isNotNull())

@@ -14,6 +14,7 @@ from stimmung.operators import features as FT
 from stimmung.operators import maps as M
 from stimmung.operators import naive_bayes as NB
 from stimmung.operators import places as P
+from stimmung.operators.model_search import Model, held_out_flag
 from stimmung.plans import classifier as CL
 from stimmung.session import cut_lineage, scratch_path
 from stimmung.sources import sinks
@@ -84,6 +85,27 @@ def score_with_stored_model(spark: SparkSession, tables_dir: str, model_path: st
     return spark.read.schema(rows.schema).parquet(path).where(F.col("month_num").isin(*months)).select(*rows.columns)
 
 
+def evaluate_stored_model(spark: SparkSession, tables_dir: str, model_path: str, seed: int = 42) -> DataFrame:
+    """How well the tuned model stored at ``model_path`` labels French and German posts of each source that it was not
+    trained on: the held-out tweets, and all labelled Instagram posts and news. Nothing is trained."""
+    def rows(source: str) -> DataFrame:
+        text = F.concat_ws(" ", "_source.title", "_source.extract") if source == "news" else F.col("_source.main")
+        return read_table(spark, tables_dir, HARVEST_TABLES[source]).select(
+            F.xxhash64(F.col("_metadata.file_path")).alias("pf"), F.col("_metadata.row_index").alias("pr"),
+            F.lit(source).alias("source"), "_id", F.col("_source.lang").alias("lang"),
+            F.col("_source.sentiment").alias("label"), text.alias("main"))
+    posts = reduce(lambda a, b: a.unionByName(b), [rows(s) for s in HARVEST_TABLES])
+    unseen = (F.col("source") != "twitter") | held_out_flag(F.col("_id"), seed)
+    posts = posts.where(F.col("lang").isin(*CL.LANGS) & F.col("label").isin(*CL.POLAR) & unseen & (F.size(terms("main")) > 0))
+    keep = [*POST_KEY, "source", "lang", "label"]
+    clean = CL.cleaned(spark, tables_dir, posts, keep).select(*keep, terms("text").alias("terms"))
+    right = F.col("predicted") == F.col("label")
+    per_label = [F.count_if((F.col("label") == x) & ok).alias(f"{x.lower()}_{name}")
+                 for x in CL.POLAR for name, ok in (("posts", F.lit(True)), ("right", right))]
+    return Model.load(spark, model_path).predict(clean).groupBy("source", "lang").agg(
+        *per_label, F.count_if(~F.col("known")).alias("unknown"), F.avg(right.cast("double")).alias("accuracy"))
+
+
 def model_month_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a model trained on all earlier months labels each month's posts, per language.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stimmung.plans import city_reports, classifier, harvest, maps, places, stored_model
 from stimmung.schemas import harvest_record
+from stimmung.sources.tables import HARVEST_TABLES
 
 SWISS = "X, Region, Schweiz, Suisse, Svizzera, Svizra"
 PLACES = [(1, "bern", 46.9, 7.4, "Bern, Schweiz, Suisse, Svizzera, Svizra", 1),
@@ -183,3 +184,10 @@ def test_methods_compared_equal_the_single_jobs(spark, tables_dir):
         c = supplied.get((r.lang, r.city), Counter())
         assert r.supplied == (None if not c else "POSITIVE" if c["POSITIVE"] > c["NEGATIVE"] else "NEGATIVE")
         assert 0 <= r.same <= r.relabelled
+
+
+def test_preview_shows_the_first_records_of_each_source(spark, tables_dir):
+    got = harvest.harvest_preview(spark, tables_dir, n=3).collect()
+    for source, table in HARVEST_TABLES.items():
+        ids = sorted((r.file_name, r["_id"]) for r in spark.read.parquet(f"{tables_dir}/{table}.parquet").collect())
+        assert sorted((r.file_name, r["_id"]) for r in got if r.source == source) == ids[:3]

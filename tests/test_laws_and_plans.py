@@ -1,8 +1,9 @@
 """Laws the jobs promise on the project tables, and the shape of their physical plans."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from stimmung.plans import classifier, harvest, places
+from stimmung.plans import classifier, harvest, places, stored_model
 
 
 def plan_text(df):
@@ -50,6 +51,30 @@ def test_grid_search_rank_one_is_the_chosen_model(spark, tables_dir):
     assert len(cells) == 4 * len(best)
 
 
+def test_a_stored_model_labels_posts_like_the_trained_one(spark, tables_dir, tmp_dir):
+    trained = classifier.Relabeller(spark, tables_dir)
+    stored = classifier.Relabeller(spark, tables_dir, stored=trained.persist_model(f"{tmp_dir}/model"))
+    for results in (lambda r: r.neutral_predictions, lambda r: r.confusion()):
+        assert sorted(results(stored).collect(), key=repr) == sorted(results(trained).collect(), key=repr)
+    assert "search" not in vars(stored)
+    report = stored_model.evaluate_stored_model(spark, tables_dir, stored.stored).collect()
+    held_out = {x.lang: x for x in report if x.source == "twitter"}
+    cells = trained.confusion().collect()
+    assert {x.source for x in report} == {"twitter", "instagram", "news"} and set(held_out) == {c.lang for c in cells}
+    for x in report:
+        right = x.positive_right + x.negative_right
+        assert x.accuracy == pytest.approx(right / (x.positive_posts + x.negative_posts))
+        assert x.positive_right <= x.positive_posts and x.negative_right <= x.negative_posts
+    for c in cells:  # the held-out tweets of the training set are among those judged, with the same labels
+        if c.actual == c.predicted:
+            assert c["count"] <= held_out[c.lang][f"{c.actual.lower()}_right"]
+
+
+def test_cleaning_reads_and_splits_posts_once(spark, tables_dir):
+    plan = plan_text(classifier.clean_posts(spark, tables_dir))
+    assert "_source" not in plan and "regexp" not in plan and "split(" not in plan
+
+
 def test_held_out_accuracy_on_the_largest_scale(spark):
     import os
     relabeller = classifier.Relabeller(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))

@@ -149,7 +149,7 @@ def test_grid_search_matches_brute_force(spark):
         new_terms = [["super"], ["mauvais", "alpa"], ["alpa", "bero", "super"], [], ["inconnu"]]
         new = spark.createDataFrame([(5000 + i, 0, lang, t) for i, t in enumerate(new_terms)],
                                     "pf long, pr long, lang string, terms array<string>")
-        got = {r.pf: (r.predicted, r.known) for r in search.predict(new).collect()}
+        got = {r.pf: (r.predicted, r.known) for r in search.model.predict(new).collect()}
         for i, t in enumerate(new_terms):
             assert got[5000 + i][0] == brute_predict(m, t)
             assert got[5000 + i][1] == any(w in m["idf"] for w in t)
