@@ -18,7 +18,7 @@ from stimmung.operators.ranking import ordinal
 from stimmung.session import cut_lineage
 
 CHUNK_TURNS = 256
-PART_TURNS = 256
+PART_TURNS = 65_536
 
 
 def rolling_hashes(turns: DataFrame) -> DataFrame:
@@ -55,13 +55,14 @@ def collapse_snapshots(conversations: DataFrame) -> DataFrame:
     return hashed.join(kept, "conv_id").select("conv_id", "place", "role", "text")
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def render_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Training texts from ``turns(conv_id, place, role, text)``: ``conv_id``, ``part``, ``n_turns`` and ``text``, each turn headed by
-    its role. A conversation of over ``PART_TURNS`` turns continues in further parts. Markers that occur in
+    its role. A conversation is one text. Only one of over ``part_turns`` turns continues in further parts, so that a log
+    that never ends, as of a bot, is not gathered in one row. Markers that occur in
     a turn's own text are broken up, so no text can pose as another speaker."""
     role = F.when(F.col("role") == "", "unknown").otherwise(F.col("role"))
     safe = lambda c: F.regexp_replace(c, r"<\|", "< |")
     turn = F.concat(F.lit("<|"), safe(role), F.lit("|>\n"), safe(F.col("text")), F.lit("\n"))
-    parts = turns.select("conv_id", F.floor((F.col("place") - 1) / PART_TURNS).alias("part"), F.struct("place", turn.alias("text")).alias("turn"))
+    parts = turns.select("conv_id", F.floor((F.col("place") - 1) / part_turns).alias("part"), F.struct("place", turn.alias("text")).alias("turn"))
     gathered = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return gathered.select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.text", "").alias("text"))

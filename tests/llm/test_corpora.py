@@ -97,8 +97,11 @@ def test_snapshots_collapse_into_the_longest(spark):
              (2, 0, "user", "a"), (7, 0, "user", "b"), (7, 1, "user", "a <|user|>")]
     long = [(8, k, "user", str(k)) for k in range(700)] + [(9, k, "user", str(k)) for k in range(300)]
     table = spark.createDataFrame(turns + long, "conv_id long, turn long, role string, text string")
-    rows = render_conversations(collapse_snapshots(table)).orderBy("conv_id", "part").collect()
-    assert [(r.conv_id, r.n_turns) for r in rows] == [(2, 3), (4, 1), (6, 1), (7, 2), (8, 256), (8, 256), (8, 188)]
+    kept = collapse_snapshots(table)
+    rows = render_conversations(kept).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.n_turns) for r in rows] == [(2, 3), (4, 1), (6, 1), (7, 2), (8, 700)]
+    parts = render_conversations(kept, part_turns=256).filter("conv_id = 8").orderBy("part").collect()
+    assert [r.n_turns for r in parts] == [256, 256, 188] and "".join(r.text for r in parts) == rows[4].text
     assert rows[0].text == "<|user|>\na\n<|assistant|>\nb\n<|user|>\nc\n"
     assert rows[3].text.endswith("a < |user|>\n")
     assert render_conversations(collapse_snapshots(table.limit(0))).count() == 0
