@@ -12,9 +12,10 @@ when their sets' Jaccard similarity reaches the threshold; a group is everything
 3. **Hubs.** Comparing all pairs of a bucket would be quadratic in a large family of copies. Instead
    each bucket names its most central member as hub, and all others are compared with the hub
    on their full sets.
-4. **The rest.** Two members that no hub connects meet again in the buckets they share. The overlaps
-   already known bound their similarity, and only pairs that may reach the threshold are verified on full
-   sets. Excerpts of one long text share a hub but hardly a bucket, so they are not compared with each other.
+4. **The rest.** Two members not yet connected can only be similar if they share shingles that the
+   hub lacks, or if both lie almost wholly inside the hub's set. The first meet by such a shingle, the others
+   in the buckets they share. The overlaps already known bound their similarity, and only pairs that may reach
+   the threshold are verified on full sets. Excerpts of one long text hardly share a bucket and are not compared.
 
 No cap limits buckets, hubs or candidates. A linked pair is missed only if it agrees in no band:
 with 24 bands of 4 coordinates this has a probability of 2 in 10^8 at similarity 0.85 and 3 in 10^6
@@ -126,9 +127,11 @@ def _shared_out(pairs: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(stars: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b, a_group, b_group)`` that share a bucket, are in different groups and may still be
-    similar: they have at most the smaller of their overlaps with the bucket's hub in common, and the smaller
-    of their numbers of shingles that the hub lacks and another of its members holds."""
+    """Pairs ``(a, b, a_group, b_group)`` of one hub's members that are in different groups and may still
+    be similar, judged by what is known of their overlap with the hub.
+
+    Members that share a shingle which the hub lacks are joined by it. All others have at most the smaller of
+    their overlaps with the hub in common; they are joined by the buckets they share, each pair in the first."""
     of_hub = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_group"))
     placed = cut_lineage(
         stars.join(groups, "id", "left").join(of_hub, "hub", "left")
@@ -139,23 +142,39 @@ def _remaining_pairs(stars: DataFrame, members: DataFrame, groups: DataFrame, pe
 
     extras = open_stars.select("hub", "id", F.explode("extra").alias("shingle"))
     twice = extras.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
-    more = extras.join(twice, ["hub", "shingle"]).groupBy("hub", "id").agg(F.count("*").alias("more"))
-    able = (open_stars.drop("extra").join(more, ["hub", "id"], "left").fillna(0, ["more"])
-            .filter((F.col("common") + F.col("more")) * 100 >= F.col("n") * percent))
-
-    met = cut_lineage(members.join(able, ["hub", "id"]).drop("hub"))
-    other = met.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "common", "more", "grp")])
-    most_common = F.least("common", "b_common") + F.least("more", "b_more")
-    pairs = met.filter("grp <> hub_group").join(other, "bucket").filter(
-        (F.col("grp") != F.col("b_grp")) & _similar(most_common, F.col("n") + F.col("b_n"), percent))
-    first = F.col("id") < F.col("b_id")
-    ordered = pairs.select(
-        F.least("id", "b_id").alias("a"), F.greatest("id", "b_id").alias("b"),
-        F.when(first, F.col("grp")).otherwise(F.col("b_grp")).alias("a_group"),
-        F.when(first, F.col("b_grp")).otherwise(F.col("grp")).alias("b_group"))
+    extras = extras.join(twice.select("hub", "shingle"), ["hub", "shingle"])
+    shared = extras.groupBy("hub", "id").agg(F.collect_set("shingle").alias("shingles"))
+    able = (open_stars.drop("extra").join(shared, ["hub", "id"])
+            .filter((F.col("common") + F.size("shingles")) * 100 >= F.col("n") * percent))
+    keyed = able.select("hub", F.explode("shingles").alias("shingle"), "id", "n", "common",
+                        F.size("shingles").alias("more"), "grp")
+    through_extras = _cross_group_pairs(
+        keyed, ["hub", "shingle"], F.least("common", "b_common") + F.least("more", "b_more"), F.col("id") < F.col("b_id"), percent)
+
+    buckets = members.groupBy("hub", "id").agg(F.collect_set("bucket").alias("buckets"))
+    inside = open_stars.drop("extra").filter(F.col("common") * 100 >= F.col("n") * percent).join(buckets, ["hub", "id"])
+    met = cut_lineage(inside.withColumn("bucket", F.explode("buckets")))
+    once = (((F.col("grp") != F.col("hub_group")) & (F.col("b_grp") == F.col("hub_group"))) | (F.col("id") < F.col("b_id")))
+    first_met = F.array_min(F.array_intersect("buckets", "b_buckets")) == F.col("bucket")
+    within_hub = _cross_group_pairs(met, ["bucket"], F.least("common", "b_common"), once & first_met, percent,
+                                    left=met.filter("grp <> hub_group"))
+    ordered = through_extras.union(within_hub).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+        F.when(F.col("a") < F.col("b"), F.col("a_group")).otherwise(F.col("b_group")).alias("a_group"),
+        F.when(F.col("a") < F.col("b"), F.col("b_group")).otherwise(F.col("a_group")).alias("b_group"))
     return cut_lineage(ordered.distinct())
 
 
+def _cross_group_pairs(rows: DataFrame, keys: list[str], most_common, once, percent: int,
+                       left: DataFrame | None = None) -> DataFrame:
+    """Pairs of ``left`` (or ``rows``) and ``rows`` that agree in ``keys`` and may be similar; ``once`` picks one of their repeats."""
+    other = rows.select(*keys, *[F.col(c).alias(f"b_{c}") for c in rows.columns if c not in keys])
+    pairs = (rows if left is None else left).join(other, keys).filter(
+        (F.col("grp") != F.col("b_grp")) & _similar(most_common, F.col("n") + F.col("b_n"), percent) & once)
+    return pairs.select(F.col("id").alias("a"), F.col("b_id").alias("b"),
+                        F.col("grp").alias("a_group"), F.col("b_grp").alias("b_group"))
+
+
 def sketch(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """``size`` sketch coordinates for each set of 64-bit hashes ``values[bounds[i]:bounds[i + 1]]``."""
     sets = len(bounds) - 1
