@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stimmung.functions.text import bound, counted, ngrams
+from stimmung.operators.term_joins import join_terms
 from stimmung.sources.tables import POST_KEY
 
 KEY = POST_KEY
@@ -56,6 +57,12 @@ def l2_normalise(rows: DataFrame, value: str, out: str = "w", key: Sequence[str]
     return rows.withColumn(out, F.col(value) / norm)
 
 
+def vocabulary(posts: DataFrame) -> DataFrame:
+    """``lang, term, posts``: the terms of each language and how many posts hold them."""
+    ex = posts.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
+    return ex.groupBy("lang", "term").agg(F.count("*").alias("posts"))
+
+
 def sentiment_vocabulary(polar: DataFrame) -> DataFrame:
     """Per language and term: whether it occurs in a POSITIVE and in a NEGATIVE post."""
     ex = polar.select("lang", "sentiment", F.explode(F.array_distinct("terms")).alias("term"))
@@ -88,20 +95,20 @@ def tfidf_weights(posts: DataFrame) -> DataFrame:
     dfreq = tf.groupBy("lang", "term").agg(F.count("*").alias("_df"))
     idf = dfreq.join(n_posts, "lang").select(
         "lang", "term", (F.ln((F.col("_N") + 1) / (F.col("_df") + 1)) + 1).alias("idf"))
-    raw = tf.join(idf, ["lang", "term"]).withColumn("raw", F.col("tf") * F.col("idf"))
+    raw = join_terms(tf, idf, ["lang", "term"], F.negative("idf")).withColumn("raw", F.col("tf") * F.col("idf"))
     return l2_normalise(raw, "raw", "weight").select("_id", "file_name", "lang", "term", "weight")
 
 
 def presence_features(posts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """One row per post and distinct vocabulary term present in it; repeated posts repeat."""
+    """One row per post and distinct term of ``vocab`` (from :func:`vocabulary`) present in it; repeated posts repeat."""
     ex = posts.select("_id", "file_name", "lang", F.explode(F.array_distinct("terms")).alias("term"))
-    return ex.join(vocab, ["lang", "term"], "left_semi").select("_id", "file_name", "lang", "term")
+    return join_terms(ex, vocab, ["lang", "term"], F.col("posts")).select("_id", "file_name", "lang", "term")
 
 
 def known_term_flags(posts: DataFrame, vocab: DataFrame, keep: Sequence[str] = ("_id", "file_name"),
                      key: Sequence[str] = KEY) -> DataFrame:
-    """``key, keep..., lang, known``: whether a post has at least one vocabulary term of its language."""
+    """``key, keep..., lang, known``: whether a post has at least one term of ``vocab`` (from :func:`vocabulary`)."""
     group = [*key, *keep, "lang"]
     ex = posts.select(*group, F.explode_outer(F.array_distinct("terms")).alias("term"))
-    hits = ex.join(vocab.select("lang", "term", F.lit(True).alias("_hit")), ["lang", "term"], "left")
-    return hits.groupBy(*group).agg((F.count("_hit") > 0).alias("known"))
+    hits = join_terms(ex, vocab, ["lang", "term"], F.col("posts"), "left")
+    return hits.groupBy(*group).agg((F.count("posts") > 0).alias("known"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stimmung.operators.features import KEY, gram_frequencies
 from stimmung.operators.naive_bayes import LABELS, NO_PRIOR, decide
 from stimmung.operators.ranking import ordinal
+from stimmung.operators.term_joins import join_terms
 from stimmung.session import cut_lineage
 
 ALPHAS = (1.0, 0.1, 0.01, 0.001)
@@ -277,7 +278,9 @@ class Model(NamedTuple):
         """
         max_n = self.settings.agg(F.max("max_n")).first()[0] or 1
         keep = [c for c in posts.columns if c != "terms"]
-        rows = gram_frequencies(posts, keep, max_n, key=(), outer=True).join(self.grams, ["lang", "n", "gram"], "left")
+        often = F.greatest(*[f"log_prob_{x}" for x in LABELS])
+        rows = join_terms(gram_frequencies(posts, keep, max_n, key=(), outer=True), self.grams, ["lang", "n", "gram"], often,
+                          "left")
         raw = F.col("tf") * F.col("weight")
         agg = rows.withColumn("raw", raw).groupBy(*keep).agg(
             F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"),

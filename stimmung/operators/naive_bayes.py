@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stimmung.functions.text import counted
+from stimmung.operators.term_joins import join_terms
 
 LABELS = ("NEGATIVE", "POSITIVE")
 TIE_MARGIN = 1e-9
@@ -81,7 +82,8 @@ def score_multinomial(posts: DataFrame, model: DataFrame, keep: Sequence[str],
     by = list(by)
     logs = _per_label(model, [*by, "term"], F.col("log_prob"), "lp")
     priors = _per_label(model, by, F.col("log_prior"), "prior")
-    rows = posts.select(*keep, F.inline_outer(counted("terms"))).join(logs, [*by, "term"], "left")
+    often = F.greatest(*[f"lp_{x}" for x in LABELS])
+    rows = join_terms(posts.select(*keep, F.inline_outer(counted("terms"))), logs, [*by, "term"], often, "left")
     squares = F.sum(F.when(F.col("lp_POSITIVE").isNotNull(), F.col("tf") * F.col("tf")))
     sums = rows.groupBy(*keep).agg(squares.alias("_squares"),
                                    *[F.sum(F.col("tf") * F.col(f"lp_{x}")).alias(f"_s_{x}") for x in LABELS])
@@ -123,7 +125,8 @@ def predict_bernoulli(posts: DataFrame, model: DataFrame, keep: Sequence[str]) -
         *[(F.max(F.when(F.col("label") == x, F.col("log_prior")))
            + F.sum(F.when(F.col("label") == x, F.col("log_not_p")))).alias(f"b_{x}") for x in LABELS])
     rows = posts.select(*keep, F.explode_outer(F.array_distinct("terms")).alias("term"))
-    sums = rows.join(present, ["lang", "term"], "left").groupBy(*keep).agg(
+    often = F.greatest(*[f"d_{x}" for x in LABELS])
+    sums = join_terms(rows, present, ["lang", "term"], often, "left").groupBy(*keep).agg(
         *[F.sum(f"d_{x}").alias(f"_s_{x}") for x in LABELS])
     winner = decide(F.col("b_POSITIVE") + F.col("_s_POSITIVE"), F.col("b_NEGATIVE") + F.col("_s_NEGATIVE"))
     return sums.join(base, "lang", "left").select(

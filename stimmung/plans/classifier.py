@@ -138,7 +138,7 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _with_terms(posts(spark, tables_dir)).where(F.col("sentiment").isin(*POLAR))
-    return p.select("lang", F.explode("terms").alias("term")).distinct()
+    return FT.vocabulary(p)
 
 
 def presence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
