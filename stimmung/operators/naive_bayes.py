@@ -50,11 +50,16 @@ def fit_multinomial(weights: DataFrame, posts: DataFrame, alpha: float = 1.0,
     ``posts`` holds one row per training post (``by, label``) for the priors. One output
     row per group, label and vocabulary term, including terms absent from that label.
     """
+    return multinomial_of(weights, class_sizes(posts, by), alpha, by)
+
+
+def multinomial_of(weights: DataFrame, sizes: DataFrame, alpha: float = 1.0, by: Sequence[str] = ("lang",)) -> DataFrame:
+    """The same from ``sizes (by, label, n_c, N)``, as :func:`class_sizes` gives them; posts may count in parts."""
     by = list(by)
     s_ct = weights.groupBy(*by, "term").agg(
         *[F.coalesce(F.sum(F.when(F.col("label") == x, F.col("w"))), F.lit(0.0)).alias(x) for x in LABELS])
     totals = s_ct.groupBy(*by).agg(F.count("*").alias("V"), *[F.sum(x).alias(f"all_{x}") for x in LABELS])
-    stats = class_sizes(posts, by).join(totals, by)
+    stats = sizes.join(totals, by)
     s_c = F.when(F.col("label") == LABELS[0], F.col(f"all_{LABELS[0]}")).otherwise(F.col(f"all_{LABELS[1]}"))
     stats = stats.select(*by, "label", "V", s_c.alias("S_c"), _safe_ln(F.col("n_c") / F.col("N")).alias("log_prior"))
     sums = s_ct.select(*by, "term", F.explode(F.array(*[

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stimmung.functions.places import city_key
 from stimmung.functions.text import terms
 from stimmung.operators import features as FT
 from stimmung.operators import maps as M
@@ -21,6 +22,8 @@ from stimmung.sources import sinks
 from stimmung.sources.tables import HARVEST_TABLES, POST_KEY, country_aliases, gazetteer, read_table, tweets, with_file_dates
 
 MONTHS = tuple(range(1, 11))
+# A hashtag in a text, without its sign.
+HASHTAG = r"#([\p{L}\p{M}\p{Nd}_]+)"
 
 
 def train_map_model(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
@@ -85,6 +88,39 @@ def score_with_stored_model(spark: SparkSession, tables_dir: str, model_path: st
     return spark.read.schema(rows.schema).parquet(path).where(F.col("month_num").isin(*months)).select(*rows.columns)
 
 
+def instagram_to_map(spark: SparkSession, tables_dir: str, model_path: str, out: str | None = None) -> DataFrame:
+    """Instagram posts on the monthly city map. They have no location, so a post belongs to every Swiss city that one of its
+    tags, or a hashtag in its text, names.
+
+    Posts without a supplied label get that of the stored model, if it knows their language and a term; nothing is trained.
+    Each city's winner of the month is written to ``{out}`` in the form of the tweet map."""
+    posts = with_file_dates(read_table(spark, tables_dir, HARVEST_TABLES["instagram"]).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("pf"), F.col("_metadata.row_index").alias("pr"), "file_name",
+        F.col("_source.sentiment").alias("sentiment"), F.col("_source.tags").alias("tags"), F.col("_source.main").alias("main")))
+    none = F.array().cast("array<string>")
+    hashtags = F.regexp_extract_all("main", F.lit(HASHTAG), F.lit(1))
+    places = F.concat(F.coalesce("tags", none), F.coalesce(hashtags, none))
+    keys = F.array_distinct(F.transform(places, city_key))
+    cities = P.kept_swiss_cities(gazetteer(spark, tables_dir), country_aliases(spark, tables_dir))
+    named = cut_lineage(P.attach_coordinates(posts.select(
+        *POST_KEY, F.col("month_num").cast("int").alias("month_num"), "sentiment", F.explode(keys).alias("city")), cities))
+
+    open_posts = unclassified_posts(spark, tables_dir, MONTHS).where(F.col("source") == "instagram").join(
+        named.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
+    given = NB.score_multinomial(open_posts, CL.load_model(spark, model_path), [*POST_KEY, "lang"]).where("known").select(
+        *POST_KEY, "predicted")
+    label = F.when(F.col("sentiment").isin(*CL.POLAR), F.col("sentiment")).otherwise(F.col("predicted"))
+    where = ["month_num", "city", "latitude", "longitude"]
+    counts = cut_lineage(named.join(given, POST_KEY, "left").withColumn("label", label).groupBy(*where).agg(
+        *[F.count_if(F.col("label") == x).alias(x.lower()) for x in CL.POLAR],
+        F.count_if(F.col("label").isNull()).alias("unlabelled")))
+    per_label = F.array(*[F.struct(F.lit(x).alias("sentiment"), F.col(x.lower()).alias("count")) for x in CL.POLAR])
+    polar = counts.select(*where, F.inline(per_label)).where(F.col("count") > 0)
+    document = M.month_keyed_document(P.polar_winner(polar, where))
+    sinks.write_text(document, out or scratch_path(spark, "instagram-map"), "payload")
+    return counts.select("month_num", "city", "positive", "negative", "unlabelled", "latitude", "longitude")
+
+
 def evaluate_stored_model(spark: SparkSession, tables_dir: str, model_path: str, seed: int = 42) -> DataFrame:
     """How well the tuned model stored at ``model_path`` labels French and German posts of each source that it was not
     trained on: the held-out tweets, and all labelled Instagram posts and news. Nothing is trained."""
