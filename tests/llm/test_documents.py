@@ -158,6 +158,18 @@ def test_quality_classifier(labelled, odd_docs, no_docs):
     assert {r.score for r in score_quality(odd_docs, nothing).collect()} == {0.5}
 
 
+def test_toxicity_adds_up_the_weights_of_distinct_ngrams(spark, labelled):
+    """Words without common n-grams add their parts to the intercept, each once however often it stands in the text."""
+    model = learn_toxicity(training_rows(labelled, labelled, "toxic", 500))
+    insult, other = "blockhead", labelled.filter("toxic = 0 and quality = 1").first().text.split()[0]
+    texts = ["", insult, other, f"{insult} {other}", f"{other} {insult.upper()} {other} {insult}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    margin = [math.log(score[i] / (1 - score[i])) for i in range(len(texts))]
+    assert margin[0] == pytest.approx(model.intercept) and margin[1] != pytest.approx(margin[0])
+    assert margin[3] == pytest.approx(margin[1] + margin[2] - margin[0]) == margin[4]
+
+
 def test_toxicity_classifier(labelled, odd_docs, no_docs):
     model = learn_toxicity(training_rows(labelled, labelled, "toxic", 500))
     assert held_out_share_right(score_toxicity(labelled, model), labelled, "toxic", "predicted") > 0.97
