@@ -25,7 +25,7 @@ from stimmung.operators.model_search import Model, ModelSearch, held_out_flag
 from stimmung.operators.ranking import ordinal
 from stimmung.operators.snowball import snowball_stems
 from stimmung.schemas import LOCATION_COUNT
-from stimmung.session import cut_lineage, scratch_path
+from stimmung.session import cut_lineage, scratch_path, store_table
 from stimmung.sources import sinks
 from stimmung.sources.tables import POST_KEY, read_table, tweets
 
@@ -50,18 +50,11 @@ def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned(spark: SparkSession, tables_dir: str, p: DataFrame, keep, stems: DataFrame | None = None) -> DataFrame:
     """Posts cleaned with the project's stop words and with ``stems``, or else with its suffix rules.
 
-    Whole posts are spread by their key before they are split into words. A post's words stay in one task while the word
-    tables are small, and only whole posts are shuffled. The rules need all distinct words first; for them the split
-    posts are stored, so that no text is read or split twice. Their stems are stored too, which tells Spark whether
-    the table is small enough to broadcast."""
+    Whole posts are spread by their key before they are split into words; with the rules nothing else is shuffled."""
     words = stop_words(spark, tables_dir)
     split = TX.split_posts(p.repartition(*KEY)).select(*keep, TX.SPLIT)
     if stems is None:
-        split = cut_lineage(split)
-        found = TX.rule_stems(TX.word_counts(split, words).select("lang", "word"), read_table(spark, tables_dir, "stem_rules"))
-        path = scratch_path(spark, "rule-stems")
-        found.write.parquet(path)
-        stems = spark.read.schema(found.schema).parquet(path)
+        return TX.clean_by_rules(split, words, read_table(spark, tables_dir, "stem_rules"), keep)
     return TX.clean_posts(split, words, stems, keep)
 
 
@@ -86,10 +79,10 @@ def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_posts(spark: SparkSession, tables_dir: str, stems: DataFrame | None = None) -> DataFrame:
-    """Every French and German post cleaned once: filtered tokens, stems and the joined text. A table
+    """Every French and German post cleaned once and stored: filtered tokens, stems and the joined text. A table
     ``stems (lang, word, stem)`` takes the place of the suffix rules."""
     c = cleaned(spark, tables_dir, posts(spark, tables_dir), [*POST, "sentiment", "month_num", "source_location"], stems)
-    return c.drop(*KEY)
+    return store_table(c.drop(*KEY), "clean-posts")
 
 
 def snowball_stem_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -256,7 +249,7 @@ class Relabeller:
             "has_terms", F.size(terms("main")) > 0)
         # the post text is not needed after cleaning; keep it out of the materialised table
         clean = cleaned(spark, tables_dir, p, [c for c in p.columns if c != "main"])
-        self.cleaned = cut_lineage(clean.withColumn("clean_terms", terms("text")).drop("text", "tokens", "stems"))
+        self.cleaned = store_table(clean.withColumn("clean_terms", terms("text")).drop("text", "tokens", "stems"), "clean-posts")
 
     @cached_property
     def balanced(self) -> DataFrame:

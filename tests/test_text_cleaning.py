@@ -38,3 +38,11 @@ def test_word_lists_of_any_size(spark):
     many = spark.range(150_000).selectExpr("concat('mot', id) token").unionByName(spark.createDataFrame([("lac",)], "token string"))
     got = {r.post: r.tokens for r in TX.filter_tokens(posts, many, KEEP).collect()}
     assert got[1] == ["Le", "le", "#Lac", "chantons"]
+
+
+def test_cleaning_by_rules_shuffles_no_words(spark):
+    posts, words, rules = frames(spark)
+    stems = TX.rule_stems(TX.word_counts(posts, words).select("lang", "word"), rules)
+    by_rules = TX.clean_by_rules(posts, words, rules, KEEP)
+    assert sorted(by_rules.collect()) == sorted(TX.clean_posts(posts, words, stems, KEEP).collect())
+    assert by_rules._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1  # the posts, joined with nothing
