@@ -56,3 +56,10 @@ def test_large_models_score_posts_alike(spark, monkeypatch):
     whole = results()
     monkeypatch.setattr(term_joins, "COMMON_TERMS", 2)
     assert results() == whole
+
+
+def test_terms_that_the_table_lacks_are_not_shuffled(spark):
+    posts = spark.range(20_000).selectExpr("'fr' lang", "concat('mot', id) term")
+    table = spark.range(5_000).selectExpr("'fr' lang", "concat('mot', id * 3) term")
+    possible = term_joins.mark_possible(posts, table, ["lang", "term"]).where("_possible")
+    assert possible.join(table, ["lang", "term"]).count() == 5_000 and possible.count() < 5_200
