@@ -65,11 +65,12 @@ def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 def duplicate_ids(df: DataFrame) -> DataFrame:
     """Ids on two or more rows of a source, with their rows, files and distinct versions.
 
-    A null ``_source`` counts as a version. Versions and files are made distinct apart from each other, so a
-    record's text is shuffled once, by its whole content, and an id on very many rows is no hot key.
+    A null ``_source`` counts as a version. Versions and files are made distinct apart from each other, so an id on
+    very many rows is no hot key. Versions are told apart by a SHA-256 digest: no text is shuffled or held in memory.
     """
     key = ["source", F.col("_id").alias("id")]
-    versions = df.groupBy(*key, "_source").agg(F.count("*").alias("rows")).select(
+    content = F.unhex(F.sha2(F.to_json("_source", {"ignoreNullFields": "false"}), 256))
+    versions = df.groupBy(*key, content.alias("version")).agg(F.count("*").alias("rows")).select(
         "source", "id", "rows", F.lit(0).alias("files"), F.lit(1).alias("versions"))
     files = df.select(*key, "file_name").distinct().select(
         "source", "id", F.lit(0).alias("rows"), F.lit(1).alias("files"), F.lit(0).alias("versions"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stimmung.operators.profiling import duplicate_ids
 from stimmung.plans import classifier, harvest, places, stored_model
 
 
@@ -109,3 +110,13 @@ def test_the_winners_are_aggregated_before_the_single_writer(spark, tables_dir):
     plan = plan_text(places.city_month_sentiment_frame(spark, tables_dir).repartition(1))
     assert plan.index("Exchange SinglePartition") < plan.index("HashAggregate")
     assert "Coalesce" not in plan
+
+
+def test_versions_of_repeated_ids_are_told_apart_without_shuffling_texts(spark):
+    # made-up deliveries: a repeats itself, b comes with a null, the text "null" and no content at all, c comes once
+    rows = [("a", ("x", "fr"), "f1"), ("a", ("x", "fr"), "f2"), ("b", ("x", None), "f1"), ("b", ("x", "null"), "f1"),
+            ("b", None, "f1"), ("b", (None, "x"), "f2"), ("b", (None, None), "f2"), ("c", ("x", "fr"), "f1")]
+    df = spark.createDataFrame([("news", *r) for r in rows], "source string, _id string, _source struct<main string, lang string>, file_name string")
+    got = duplicate_ids(df)
+    assert {tuple(r) for r in got.collect()} == {("news", "a", 2, 2, 1), ("news", "b", 5, 2, 5)}
+    assert not any("_source" in line for line in plan_text(got).splitlines() if "hashpartitioning" in line)
