@@ -2,7 +2,9 @@ import json
 import os
 import time
 
-from stimmung.plans.extract import compact_dataset, extract_posts
+from pyspark.sql import functions as F
+
+from stimmung.plans.extract import compact_dataset, extract_posts, numbered_by_file
 from stimmung.streaming import jobs as S
 
 
@@ -155,3 +157,13 @@ def test_streams_read_late_files_with_old_time_stamps(spark, tmp_dir):
     os.utime(f"{landing}/{place.format(2)}", (old, old))
     S.ingest_new_files(spark, landing, out, checkpoint)
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == sorted(r["_id"] for r in (tweet(1), tweet(2)))
+
+
+def test_rows_are_numbered_by_file_without_a_shuffle(spark, tmp_dir):
+    spark.range(100).selectExpr("id", "id % 3 month_num").repartition(4).write.partitionBy("month_num").parquet(f"{tmp_dir}/rows")
+    df = spark.read.parquet(f"{tmp_dir}/rows").withColumn("_file", F.col("_metadata.file_path"))
+    numbered = numbered_by_file(df, ["month_num"])
+    got = sorted((r.month_num, r._ord) for r in numbered.collect())
+    assert got == [(m, k) for m, n in ((0, 34), (1, 33), (2, 33)) for k in range(1, n + 1)]
+    rows_side = numbered._jdf.queryExecution().optimizedPlan().children().head().children().head().toString()
+    assert "Relation" in rows_side and "Window" not in rows_side
