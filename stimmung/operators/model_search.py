@@ -4,16 +4,14 @@ Grid: ``max_n`` 1..4 (all 1..max_n-grams), ``use_idf`` off/on, smoothing ``alpha
 1, 0.1, 0.01, 0.001 -- 32 candidates per language, scored by mean accuracy over 5 folds
 stratified by label, then refitted on all training rows (fold ``-1`` below).
 
-Nothing is fitted 160 times. N-grams are counted once with ``n`` as a column; a fold's
-document frequencies are the total minus that fold's own; weights depend only on
-(held-out fold, max_n, use_idf) -- and without idf not even on the fold, so those sums are
-totals minus the fold's own part -- and ``alpha`` only enters when scoring, where all four
-values are summed in the same aggregate.
+Nothing is fitted 160 times. What differs between folds and settings stands side by side in one row and is never a
+reason to repeat rows: an n-gram of a training post has one document frequency for each fold left out, a post has one
+length for each fold and ``max_n``, and ``alpha`` only enters when scoring, where all four values are summed in the same
+aggregate. An idf is the same for all posts that hold the n-gram, so it is multiplied in after summing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,7 +22,7 @@ from stimmung.operators.features import KEY, gram_frequencies
 from stimmung.operators.naive_bayes import LABELS, NO_PRIOR, decide
 from stimmung.operators.ranking import ordinal
 from stimmung.operators.term_joins import join_terms
-from stimmung.session import cut_lineage
+from stimmung.session import cut_lineage, store_table
 
 ALPHAS = (1.0, 0.1, 0.01, 0.001)
 MAX_NS = (1, 2, 3, 4)
@@ -57,10 +55,8 @@ def candidate_index(max_n: Column, use_idf: Column, alpha_idx: Column) -> Column
     return (max_n - 1) * 8 + use_idf.cast("int") * 4 + alpha_idx
 
 
-def _settings_literal(fold_outs: Sequence[int]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(f).alias("fold_out"), F.lit(m).alias("max_n"), F.lit(i).alias("use_idf"))
-        for f in fold_outs for m in MAX_NS for i in USE_IDF])
+def _idf(posts: Column, df: Column) -> Column:
+    return F.ln((posts + 1).cast("double") / (df + 1).cast("double")) + 1
 
 
 class ModelSearch:
@@ -69,148 +65,131 @@ class ModelSearch:
 
     def __init__(self, train: DataFrame, folds: int = FOLDS, seed: int = 42):
         self.folds = folds
-        self.train = cut_lineage(assign_folds(train, folds, seed))
+        # Models that leave out each fold in turn, and last the one that leaves out none.
+        self.outs = [*range(folds), REFIT]
+        # Few posts make many n-grams, so the posts are spread over all tasks however small their table is.
+        tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.train = cut_lineage(assign_folds(train, folds, seed).repartition(tasks, *KEY))
 
     # ---- training side -------------------------------------------------------------------
-    @cached_property
-    def grams(self) -> DataFrame:
-        """``key, lang, label, fold, n, gram, tf`` over training posts."""
-        g = gram_frequencies(self.train, ["lang", "label", "fold"], max(MAX_NS))
-        return cut_lineage(g)
-
     @cached_property
     def post_counts(self) -> DataFrame:
         """Training posts per ``lang, fold_out, label`` (fold ``-1``: all of them)."""
-        per = self.train.groupBy("lang", "label").agg(
-            F.count("*").alias("_all"), *[F.count_if(F.col("fold") == k).alias(f"_f{k}") for k in range(self.folds)])
-        parts = [F.struct(F.lit(REFIT).alias("fold_out"), F.col("_all").alias("n_c"))] + [
-            F.struct(F.lit(k).alias("fold_out"), (F.col("_all") - F.col(f"_f{k}")).alias("n_c"))
-            for k in range(self.folds)]
-        out = per.select("lang", "label", F.explode(F.array(*parts)).alias("p"))
-        return out.select("lang", "label", "p.fold_out", "p.n_c")
+        per = self.train.groupBy("lang", "label").agg(*[F.count_if(F.col("fold") != k).alias(f"_{k}") for k in self.outs])
+        parts = [F.struct(F.lit(k).alias("fold_out"), F.col(f"_{k}").alias("n_c")) for k in self.outs]
+        return cut_lineage(per.select("lang", "label", F.inline(F.array(*parts))))
+
+    def _posts_per_model(self) -> DataFrame:
+        """``lang`` and the training posts of each model in the order of ``outs``, as an array ``posts``."""
+        return self.post_counts.groupBy("lang").agg(F.array(*[
+            F.sum(F.when(F.col("fold_out") == k, F.col("n_c"))) for k in self.outs]).alias("posts"))
 
     @cached_property
-    def doc_freq(self) -> DataFrame:
-        """``lang, fold_out, n, gram, idf`` for grams seen in each fold's training part."""
-        per = self.grams.groupBy("lang", "n", "gram").agg(
-            F.count("*").alias("_all"), *[F.count_if(F.col("fold") == k).alias(f"_f{k}") for k in range(self.folds)])
-        parts = [F.struct(F.lit(REFIT).alias("fold_out"), F.col("_all").alias("df"))] + [
-            F.struct(F.lit(k).alias("fold_out"), (F.col("_all") - F.col(f"_f{k}")).alias("df"))
-            for k in range(self.folds)]
-        d = per.select("lang", "n", "gram", F.explode(F.array(*parts)).alias("p")).select(
-            "lang", "n", "gram", "p.fold_out", "p.df").where(F.col("df") > 0)
-        n_docs = self.post_counts.groupBy("lang", "fold_out").agg(F.sum("n_c").alias("_docs"))
-        d = d.join(F.broadcast(n_docs), ["lang", "fold_out"])
-        idf = F.ln((F.col("_docs") + 1).cast("double") / (F.col("df") + 1).cast("double")) + 1
-        return cut_lineage(d.select("lang", "fold_out", "n", "gram", idf.alias("idf")))
-
-    def _weights(self, rows: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-        """Join idf, weight ``tf * idf`` (or ``tf``) and L2-normalise per post and setting.
-
-        Grams missing from the setting's vocabulary are dropped before normalising."""
-        j = rows.join(self.doc_freq, ["lang", "fold_out", "n", "gram"])
-        raw = F.col("tf") * F.when(F.col("use_idf"), F.col("idf")).otherwise(F.lit(1.0))
-        j = j.withColumn("raw", raw)
-        norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*key_cols, *SETTING[1:])))
-        return j.withColumn("w", F.col("raw") / norm)
+    def measured(self) -> DataFrame:
+        """``train`` with ``lengths``: for each ``max_n`` the lengths of a post's vector of ``tf * idf`` in the models it
+        trains, in the order of ``outs``, and after them the length of its vector of ``tf``."""
+        grams = gram_frequencies(self.train, ["lang", "fold"], max(MAX_NS))
+        df = F.array(*[F.count_if(F.col("fold") != k) for k in self.outs])
+        # most n-grams occur in one post only; those need no table
+        shared = grams.groupBy("lang", "n", "gram").agg(df.alias("df"), F.count("*").alias("_posts")).where("_posts > 1")
+        rows = join_terms(grams, shared, ["lang", "n", "gram"], F.col("_posts"), "left").join(
+            F.broadcast(self._posts_per_model()), "lang")
+        values = [F.when(F.col("fold") != k, F.col("tf") * _idf(F.get("posts", F.lit(i)), F.coalesce(F.get("df", F.lit(i)), F.lit(1))))
+                  for i, k in enumerate(self.outs)] + [F.col("tf").cast("double")]
+        squares = [f"_{i}" for i in range(len(values))]
+        sums = rows.select(*KEY, "n", *[(v * v).alias(c) for v, c in zip(values, squares)]).groupBy(*KEY).agg(F.array(*[
+            F.array(*[F.sqrt(F.sum(F.when(F.col("n") <= m, F.col(c)))) for c in squares]) for m in MAX_NS]).alias("lengths"))
+        return self.train.join(sums, KEY)
 
     @cached_property
     def term_sums(self) -> DataFrame:
-        """``lang, fold_out, max_n, use_idf, gram, S_POSITIVE, S_NEGATIVE``: summed weights.
-
-        With idf, a training post's weights depend on the held-out fold through the idf, so each
-        gram is weighted once per fold it trains. Without idf they do not: every gram of a
-        training post is in the vocabulary of every fold it trains, so weights are computed once
-        per ``max_n``, summed per own fold, and a fold's sums are the totals minus its own part.
-        """
-        with_idf = F.filter(_settings_literal([REFIT, *range(self.folds)]),
-                            lambda s: (s["fold_out"] != F.col("fold")) & (s["max_n"] >= F.col("n")) & s["use_idf"])
-        rows = self.grams.select(*KEY, "lang", "label", "n", "gram", "tf", F.explode(with_idf).alias("s"))
-        rows = rows.select(*KEY, "lang", "label", "n", "gram", "tf", "s.fold_out", "s.max_n", "s.use_idf")
-        w = self._weights(rows, KEY)
-        idf_sums = w.groupBy(*SETTING, "gram").agg(
-            *[F.coalesce(F.sum(F.when(F.col("label") == x, F.col("w"))), F.lit(0.0)).alias(f"S_{x}") for x in LABELS])
-
-        max_ns = F.filter(F.array(*[F.lit(m) for m in MAX_NS]), lambda m: m >= F.col("n"))
-        tf_rows = self.grams.select(*KEY, "lang", "label", "fold", "n", "gram", "tf", F.explode(max_ns).alias("max_n"))
-        norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(*KEY, "max_n")))
-        tf_rows = tf_rows.withColumn("w", F.col("tf") / norm)
-        parts = tf_rows.groupBy("lang", "max_n", "n", "gram").agg(*[
-            F.coalesce(F.sum(F.when((F.col("label") == x) & (F.col("fold") == k), F.col("w"))), F.lit(0.0))
-            .alias(f"S_{x}_{k}") for x in LABELS for k in range(self.folds)])
-        total = {x: sum(F.col(f"S_{x}_{k}") for k in range(self.folds)) for x in LABELS}
-        per_fold = [F.struct(F.lit(REFIT).alias("fold_out"), *[total[x].alias(f"S_{x}") for x in LABELS])] + [
-            F.struct(F.lit(k).alias("fold_out"),
-                     *[F.greatest(total[x] - F.col(f"S_{x}_{k}"), F.lit(0.0)).alias(f"S_{x}") for x in LABELS])
-            for k in range(self.folds)]
-        plain = parts.select("lang", "max_n", "n", "gram", F.explode(F.array(*per_fold)).alias("f")).select(
-            "lang", "f.fold_out", "max_n", F.lit(False).alias("use_idf"), "n", "gram",
-            *[f"f.S_{x}" for x in LABELS])
-        # keep only grams seen in the fold's training part
-        plain = plain.join(self.doc_freq.select("lang", "fold_out", "n", "gram"), ["lang", "fold_out", "n", "gram"],
-                           "left_semi").drop("n")
-        return cut_lineage(idf_sums.unionByName(plain.select(*SETTING, "gram", *[f"S_{x}" for x in LABELS])))
+        """``lang, max_n, n, gram, posts, models``: summed weights of an n-gram that ``posts`` training posts hold.
+
+        ``models`` follows ``outs``. Each has the n-gram's ``idf``, null if no post of the model holds it, and the sums per
+        label with idf (``idf_POSITIVE``, ``idf_NEGATIVE``) and without (``tf_POSITIVE``, ``tf_NEGATIVE``)."""
+        rows = gram_frequencies(self.measured, ["lang", "label", "fold", "lengths"], max(MAX_NS), key=())
+        rows = rows.withColumn("max_n", F.explode(F.sequence("n", F.lit(max(MAX_NS))))).withColumn(
+            "_lengths", F.get("lengths", F.col("max_n") - 1))
+        plain = F.col("tf") / F.get("_lengths", F.lit(len(self.outs)))
+        sums = [F.count("*").alias("posts")]
+        for i, k in enumerate(self.outs):
+            sums.append(F.count_if(F.col("fold") != k).alias(f"df_{i}"))
+            for x in LABELS:
+                trains = (F.col("fold") != k) & (F.col("label") == x)
+                sums += [F.sum(F.when(trains, w)).alias(f"{name}_{x}_{i}")
+                         for name, w in (("idf", F.col("tf") / F.get("_lengths", F.lit(i))), ("tf", plain))]
+        summed = rows.groupBy("lang", "max_n", "n", "gram").agg(*sums).join(
+            F.broadcast(self._posts_per_model().withColumnRenamed("posts", "_all")), "lang")
+
+        def model(i: int) -> Column:
+            idf = F.when(F.col(f"df_{i}") > 0, _idf(F.get("_all", F.lit(i)), F.col(f"df_{i}")))
+            factor = {"idf": idf, "tf": F.lit(1.0)}
+            return F.struct(idf.alias("idf"), *[F.coalesce(factor[name] * F.col(f"{name}_{x}_{i}"), F.lit(0.0)).alias(f"{name}_{x}")
+                                                for name in factor for x in LABELS])
+        return store_table(summed.select("lang", "max_n", "n", "gram", "posts", F.array(*[
+            model(i) for i in range(len(self.outs))]).alias("models")), "term-sums")
 
     @cached_property
     def class_stats(self) -> DataFrame:
         """Per setting: class weight totals, vocabulary size and log-priors of both labels."""
-        m = self.term_sums.groupBy(*SETTING).agg(
-            F.count("*").alias("V"), *[F.sum(f"S_{x}").alias(f"Sc_{x}") for x in LABELS])
+        def of(i: int, field: str) -> Column:
+            return F.get("models", F.lit(i))[field]
+        parts = range(len(self.outs))
+        sums = self.term_sums.groupBy("lang", "max_n").agg(
+            *[F.count(of(i, "idf")).alias(f"V_{i}") for i in parts],
+            *[F.sum(of(i, f"{name}_{x}")).alias(f"{name}_{x}_{i}") for i in parts for name in ("idf", "tf") for x in LABELS])
+        m = sums.select("lang", "max_n", F.inline(F.array(*[
+            F.struct(F.lit(k).alias("fold_out"), F.lit(name == "idf").alias("use_idf"), F.col(f"V_{i}").alias("V"),
+                     *[F.col(f"{name}_{x}_{i}").alias(f"Sc_{x}") for x in LABELS])
+            for i, k in enumerate(self.outs) for name in ("idf", "tf")])))
         pc = self.post_counts.groupBy("lang", "fold_out").agg(
             *[F.sum(F.when(F.col("label") == x, F.col("n_c"))).alias(f"n_{x}") for x in LABELS])
-        pc = pc.withColumn("_N", sum(F.col(f"n_{x}") for x in LABELS))
+        pc = pc.withColumn("_N", sum(F.coalesce(f"n_{x}", F.lit(0)) for x in LABELS))
         for x in LABELS:
             pc = pc.withColumn(f"prior_{x}", F.coalesce(
                 F.when(F.col(f"n_{x}") > 0, F.ln(F.col(f"n_{x}") / F.col("_N"))), F.lit(NO_PRIOR)))
         grid = pc.select("lang", "fold_out", *[f"prior_{x}" for x in LABELS],
-                         F.explode(F.array(*[F.struct(F.lit(m).alias("max_n"), F.lit(i).alias("use_idf"))
-                                             for m in MAX_NS for i in USE_IDF])).alias("s"))
-        grid = grid.select("lang", "fold_out", "s.max_n", "s.use_idf", *[f"prior_{x}" for x in LABELS])
+                         F.inline(F.array(*[F.struct(F.lit(m).alias("max_n"), F.lit(i).alias("use_idf"))
+                                            for m in MAX_NS for i in USE_IDF])))
         out = grid.join(m, SETTING, "left").fillna(0, subset=["V"]).fillna(0.0, subset=[f"Sc_{x}" for x in LABELS])
         return cut_lineage(out)
 
     # ---- scoring ---------------------------------------------------------------------------
-    def margins(self, gram_rows: DataFrame, base: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-        """Score margins (POSITIVE minus NEGATIVE) for every alpha.
-
-        ``gram_rows``: ``key, lang, n, gram, tf, fold_out, max_n, use_idf``; ``base``: one row
-        per post and setting (``key, lang, fold_out, max_n, use_idf`` and any extra columns).
-        Returns ``base`` plus ``margin_0..3`` in the order of ``ALPHAS``.
-        """
-        w = self._weights(gram_rows, key_cols)
-        j = w.join(self.term_sums, [*SETTING, "gram"])
-        sums = [F.sum("w").alias("sw")]
-        for i, a in enumerate(ALPHAS):
-            for x in LABELS:
-                sums.append(F.sum(F.col("w") * F.ln(F.col(f"S_{x}") + F.lit(a))).alias(f"lp_{x}_{i}"))
-        agg = j.groupBy(*key_cols, *SETTING).agg(*sums)
-        scored = base.join(agg, [*key_cols, *SETTING], "left").fillna(0.0).join(
-            F.broadcast(self.class_stats), SETTING)
-        cols = {}
-        for i, a in enumerate(ALPHAS):
-            score = {x: F.col(f"prior_{x}") + F.col(f"lp_{x}_{i}")
-                     - F.col("sw") * F.ln(F.col(f"Sc_{x}") + F.lit(a) * F.col("V")) for x in LABELS}
-            cols[f"margin_{i}"] = score["POSITIVE"] - score["NEGATIVE"]
-        keep = list(base.columns)
-        return scored.withColumns(cols).select(*keep, *cols)
+    @cached_property
+    def margins(self) -> DataFrame:
+        """Score margins (POSITIVE minus NEGATIVE) of each training post in the models that leave out its fold: one row per
+        post and setting, with ``margin_0..3`` in the order of ``ALPHAS``."""
+        post = [*KEY, "lang", "label", "fold", "max_n"]
+        rows = gram_frequencies(self.train, ["lang", "label", "fold"], max(MAX_NS), outer=True).withColumn(
+            "max_n", F.explode(F.sequence(F.coalesce("n", F.lit(1)), F.lit(max(MAX_NS)))))
+        # an n-gram that one post holds is unknown to the models without that post
+        shared = self.term_sums.where("posts > 1")
+        rows = join_terms(rows, shared, ["lang", "max_n", "n", "gram"], F.col("posts"), "left").withColumn(
+            "model", F.get("models", F.col("fold")))
+        raw = {"idf": F.col("tf") * F.col("model.idf"), "tf": F.when(F.col("model.idf").isNotNull(), F.col("tf").cast("double"))}
+        sums = []
+        for name, value in raw.items():
+            sums += [F.sqrt(F.sum(value * value)).alias(f"{name}_length"), F.sum(value).alias(f"{name}_sum")]
+            sums += [F.sum(value * (F.ln(F.col(f"model.{name}_POSITIVE") + a) - F.ln(F.col(f"model.{name}_NEGATIVE") + a)))
+                     .alias(f"{name}_{i}") for i, a in enumerate(ALPHAS)]
+        scored = rows.groupBy(*post).agg(*sums).select(*post[:-2], F.col("fold").alias("fold_out"), "max_n", F.inline(F.array(*[
+            F.struct(F.lit(name == "idf").alias("use_idf"), *[
+                F.coalesce(F.col(f"{name}_{part}") / F.col(f"{name}_length"), F.lit(0.0)).alias(f"_{part}")
+                for part in ("sum", *range(len(ALPHAS)))]) for name in raw])))
+        scored = scored.join(F.broadcast(self.class_stats), SETTING)
+        totals = [F.ln(F.col("Sc_POSITIVE") + a * F.col("V")) - F.ln(F.col("Sc_NEGATIVE") + a * F.col("V")) for a in ALPHAS]
+        return scored.select(*KEY, *SETTING, "label", *[
+            (F.col("prior_POSITIVE") - F.col("prior_NEGATIVE") + F.col(f"_{i}") - F.col("_sum") * total).alias(f"margin_{i}")
+            for i, total in enumerate(totals)])
 
     @cached_property
     def fold_scores(self) -> DataFrame:
         """Accuracy per language, held-out fold and candidate."""
-        settings = F.filter(_settings_literal(list(range(self.folds))),
-                            lambda s: (s["fold_out"] == F.col("fold")) & (s["max_n"] >= F.col("n")))
-        rows = self.grams.select(*KEY, "lang", "n", "gram", "tf", F.explode(settings).alias("s"))
-        rows = rows.select(*KEY, "lang", "n", "gram", "tf", "s.fold_out", "s.max_n", "s.use_idf")
-        base_settings = F.filter(_settings_literal(list(range(self.folds))), lambda s: s["fold_out"] == F.col("fold"))
-        base = self.train.select(*KEY, "lang", "label", F.explode(base_settings).alias("s")).select(
-            *KEY, "lang", "label", "s.fold_out", "s.max_n", "s.use_idf")
-        m = self.margins(rows, base, KEY)
-        per_alpha = m.select(*SETTING, "label", F.explode(F.array(*[
-            F.struct(F.lit(i).alias("alpha_idx"), F.lit(a).alias("alpha"),
-                     (decide(F.col(f"margin_{i}"), F.lit(0.0)) == F.col("label")).alias("correct"))
-            for i, a in enumerate(ALPHAS)])).alias("a")).select(*SETTING, "a.alpha_idx", "a.alpha", "a.correct")
-        return per_alpha.groupBy(*SETTING, "alpha_idx", "alpha").agg(
-            F.avg(F.col("correct").cast("double")).alias("accuracy"))
+        right = [F.avg((decide(F.col(f"margin_{i}"), F.lit(0.0)) == F.col("label")).cast("double")).alias(f"_{i}")
+                 for i in range(len(ALPHAS))]
+        return self.margins.groupBy(*SETTING).agg(*right).select(*SETTING, F.inline(F.array(*[
+            F.struct(F.lit(i).alias("alpha_idx"), F.lit(a).alias("alpha"), F.col(f"_{i}").alias("accuracy"))
+            for i, a in enumerate(ALPHAS)])))
 
     @cached_property
     def grid_scores(self) -> DataFrame:
@@ -234,13 +213,12 @@ class ModelSearch:
     @cached_property
     def model(self) -> Model:
         """The chosen candidate of each language, refitted on all training rows."""
-        b = F.broadcast(self.best.select("lang", "max_n", "use_idf", "alpha"))
-        idf = self.doc_freq.where(F.col("fold_out") == REFIT).join(b, "lang").where(F.col("n") <= F.col("max_n"))
-        sums = self.term_sums.where(F.col("fold_out") == REFIT).drop("fold_out")
         stats = cut_lineage(self.class_stats.where(F.col("fold_out") == REFIT).drop("fold_out").join(
             self.best, ["lang", "max_n", "use_idf"]))
-        grams = idf.join(sums, ["lang", "max_n", "use_idf", "gram"]).join(
-            F.broadcast(stats.select("lang", "V", *[f"Sc_{x}" for x in LABELS])), "lang")
+        chosen = F.broadcast(stats.select("lang", "max_n", "use_idf", "alpha", "V", *[f"Sc_{x}" for x in LABELS]))
+        grams = self.term_sums.join(chosen, ["lang", "max_n"]).withColumn("model", F.get("models", F.lit(len(self.outs) - 1)))
+        grams = grams.withColumns({"idf": F.col("model.idf")} | {
+            f"S_{x}": F.when(F.col("use_idf"), F.col(f"model.idf_{x}")).otherwise(F.col(f"model.tf_{x}")) for x in LABELS})
         log_prob = {x: F.ln((F.col(f"S_{x}") + F.col("alpha")) / (F.col(f"Sc_{x}") + F.col("alpha") * F.col("V")))
                     for x in LABELS}
         weight = F.when(F.col("use_idf"), F.col("idf")).otherwise(F.lit(1.0))

@@ -120,3 +120,12 @@ def test_versions_of_repeated_ids_are_told_apart_without_shuffling_texts(spark):
     got = duplicate_ids(df)
     assert {tuple(r) for r in got.collect()} == {("news", "a", 2, 2, 1), ("news", "b", 5, 2, 5)}
     assert not any("_source" in line for line in plan_text(got).splitlines() if "hashpartitioning" in line)
+
+
+def test_the_model_search_keeps_one_row_per_ngram_for_all_folds(spark):
+    from tests.test_models import SCHEMA, grams, made_up_posts
+    from stimmung.operators.model_search import ModelSearch
+    rows = made_up_posts()
+    search = ModelSearch(spark.createDataFrame(rows, SCHEMA))
+    assert search.term_sums.count() == sum(len({(r[4], g) for r in rows for g in grams(r[6], n)}) for n in range(1, 5))
+    assert "Window" not in plan_text(search.term_sums) + plan_text(search.measured) + plan_text(search.margins)
