@@ -267,12 +267,10 @@ class Relabeller:
 
     @cached_property
     def neutral_predictions(self) -> DataFrame:
-        neutral = self.cleaned.where(F.col("sentiment") == "NEUTRAL").select(
-            *KEY, "_id", "file_name", "lang", F.col("clean_terms").alias("terms"))
-        pred = self.model.predict(neutral)
+        """``key, known, sentiment`` of the NEUTRAL posts. Words of posts may travel, so only the key goes with them."""
+        neutral = self.cleaned.where(F.col("sentiment") == "NEUTRAL").select(*KEY, "lang", F.col("clean_terms").alias("terms"))
         relabel = F.when(F.col("known"), F.col("predicted")).otherwise(F.lit("NEUTRAL"))
-        return cut_lineage(pred.withColumn("sentiment", relabel).select(*KEY, "_id", "file_name", "lang", "known",
-                                                                         "sentiment"))
+        return store_table(self.model.predict(neutral).select(*KEY, "known", relabel.alias("sentiment")), "neutral-predictions")
 
     def relabelled_posts(self) -> DataFrame:
         """Every post with its label after relabelling (labelled posts unchanged)."""
@@ -320,7 +318,9 @@ def evaluate_held_out(spark: SparkSession, tables_dir: str, stored: str | None =
 
 def relabel_neutral_posts(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """NEUTRAL posts with the model's label when they have a known unigram, else NEUTRAL."""
-    return Relabeller(spark, tables_dir, stored=stored).neutral_predictions.select("_id", "file_name", "lang", "known", "sentiment")
+    r = Relabeller(spark, tables_dir, stored=stored)
+    neutral = r.cleaned.where(F.col("sentiment") == "NEUTRAL").select(*KEY, "_id", "file_name", "lang")
+    return neutral.join(r.neutral_predictions, KEY).select("_id", "file_name", "lang", "known", "sentiment")
 
 
 def relabel_report(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:

@@ -129,3 +129,11 @@ def test_the_model_search_keeps_one_row_per_ngram_for_all_folds(spark):
     search = ModelSearch(spark.createDataFrame(rows, SCHEMA))
     assert search.term_sums.count() == sum(len({(r[4], g) for r in rows for g in grams(r[6], n)}) for n in range(1, 5))
     assert "Window" not in plan_text(search.term_sums) + plan_text(search.measured) + plan_text(search.margins)
+
+
+def test_only_keys_of_neutral_posts_travel_with_their_words(spark, tables_dir):
+    relabeller = classifier.Relabeller(spark, tables_dir)
+    assert relabeller.neutral_predictions.columns == ["pf", "pr", "known", "sentiment"]
+    report = {(r.lang, r.known): r["count"] for r in relabeller.neutral_predictions.join(
+        relabeller.cleaned.select("pf", "pr", "lang"), ["pf", "pr"]).groupBy("lang", "known").count().collect()}
+    assert sum(report.values()) == relabeller.cleaned.where("sentiment = 'NEUTRAL'").count()
