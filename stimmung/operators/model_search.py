@@ -68,8 +68,8 @@ class ModelSearch:
         # Models that leave out each fold in turn, and last the one that leaves out none.
         self.outs = [*range(folds), REFIT]
         # Few posts make many n-grams, so the posts are spread over all tasks however small their table is.
-        tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.train = cut_lineage(assign_folds(train, folds, seed).repartition(tasks, *KEY))
+        self.tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.train = cut_lineage(assign_folds(train, folds, seed).repartition(self.tasks, *KEY))
 
     # ---- training side -------------------------------------------------------------------
     @cached_property
@@ -99,7 +99,7 @@ class ModelSearch:
         squares = [f"_{i}" for i in range(len(values))]
         sums = rows.select(*KEY, "n", *[(v * v).alias(c) for v, c in zip(values, squares)]).groupBy(*KEY).agg(F.array(*[
             F.array(*[F.sqrt(F.sum(F.when(F.col("n") <= m, F.col(c)))) for c in squares]) for m in MAX_NS]).alias("lengths"))
-        return self.train.join(sums, KEY)
+        return self.train.join(sums, KEY).repartition(self.tasks, *KEY)
 
     @cached_property
     def term_sums(self) -> DataFrame:
