@@ -117,7 +117,7 @@ def streaming_city_month_sentiment(spark: SparkSession, landing: str, aliases: D
     files (model counts of every language, supplied counts of English)."""
     counts = parse_count_lines(stream_count_lines(spark, landing, max_files_per_trigger))
     counts = counts.where((F.col("method") == "bayes") | ((F.col("method") == "given") & (F.col("lang") == "en")))
-    cleaned = P.clean_city_counts(counts, P.alias_table(aliases))
+    cleaned = P.clean_city_counts(counts, P.alias_list(aliases))
     return _keep_totals(cleaned.groupBy("city", "month_num", "month", "lang", "sentiment").agg(
         F.sum("count").alias("count")), checkpoint)
 

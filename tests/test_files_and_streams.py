@@ -4,6 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from stimmung.operators import places as P
 from stimmung.plans.extract import compact_dataset, extract_posts, numbered_by_file
 from stimmung.streaming import jobs as S
 
@@ -94,6 +95,17 @@ def test_streaming_winners_change_when_later_files_add_counts(spark, tmp_dir):
     assert [(r.city, r.month_num, r.lang, r.sentiment, r["count"]) for r in now] == [("bern", 4, "fr", "NEGATIVE", 7)]
 
 
+def test_country_names_reach_a_stream_without_a_broadcast(spark):
+    aliases = spark.createDataFrame([("schweiz", True), ("suisse", False), ("suisse", True), (None, True)],
+                                    "name string, in_dotted boolean")
+    counts = spark.createDataFrame([("Bern, BE", "POSITIVE", 1), ("Schweiz", "POSITIVE", 2), ("Suisse", "NEGATIVE", 3),
+                                    (None, "NEGATIVE", 4)], "source_location string, sentiment string, count long")
+    cleaned = P.clean_city_counts(counts, P.alias_list(aliases))
+    assert [(r.city, r["count"]) for r in cleaned.collect()] == [("bern", 1)]
+    assert P.clean_city_counts(counts, P.alias_list(aliases.limit(0))).count() == 3
+    assert "Join" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_live_map_counts_a_post_once_in_its_earliest_month(spark, tmp_dir):
     """Made-up posts, some delivered again: in the same file, in a later one, and in one of an earlier month."""
     landing, ckpt = (os.path.join(tmp_dir, p) for p in ("landing", "ckpt"))
